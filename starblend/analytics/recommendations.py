@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import comparable
+from starblend.functions.numeric import comparable, share
 from starblend.functions.ratings import clip_to_stars
 from starblend.models.factorization import FactorModel
 from starblend.models.matrix import PAIR, USER
@@ -13,7 +13,8 @@ from starblend.operators.joins import Facts, fits_broadcast
 from starblend.operators.ranking import first_rows, top_per_group
 from starblend.operators.unseen import first_unseen
 from starblend.operators.vector_search import best_matches, explode_matches
-from starblend.settings import DEFAULT_LIST_LENGTH
+from starblend.reporting import report
+from starblend.settings import DEFAULT_LIST_LENGTH, require_count
 from starblend.sources.scratch import materialize
 
 SHORTLIST_LENGTH = 100
@@ -50,24 +51,48 @@ def recommend(
     return _as_rows(best_products(model, users, history, count))
 
 
+def _favourites(
+    model: FactorModel, history: DataFrame, count: int, scouts: int, depth: int, miss_rate: float
+) -> DataFrame:
+    """Stored: the vectors of the products that a large enough random set of users would be shown.
+
+    A pick that no second scout came close to is one that the other scouts would have missed, so the
+    share of such picks estimates the share that is missed for any further user.
+    """
+    while True:
+        at_random = [F.xxhash64("user_id"), "user_id"]
+        chosen = materialize(first_rows(model.users.select("user_id"), at_random, scouts), "scouts")
+        found = recommend(model, chosen, history, count * depth)
+        tally = found.groupBy(F.col("product_id").alias("parent_asin")).agg(
+            F.count("*").alias("finders"), F.count_if(F.col("rank") <= count).alias("picks")
+        )
+        favourites = materialize(model.products.join(tally, "parent_asin"), "favourites")
+        lone_picks = F.sum(F.when(F.col("finders") == 1, F.col("picks")))
+        missed = favourites.agg(share(lone_picks, F.sum("picks"))).first()[0]
+        # By the rule of three, a taste that no scout has may be that of 3 / scouts of all users.
+        if min(missed + 3 / scouts, 1) <= miss_rate or chosen.count() < scouts:
+            report("approximate search", scouts=scouts, estimated_miss_rate=missed)
+            return favourites.select("parent_asin", "factors")
+        scouts *= 4
+
+
 def recommend_approximately(
     model: FactorModel,
     history: DataFrame,
     count: int = DEFAULT_LIST_LENGTH,
     scouts: int = 2000,
     depth: int = 4,
+    miss_rate: float = 0.01,
 ) -> DataFrame:
-    """Nearly the best products for every trained user, at a cost per user that does not grow.
+    """Nearly the best products for every trained user, each scored against only a few products.
 
     Few products are anyone's favourite. A random set of ``scouts`` users is searched exactly, to
-    ``depth`` times the list length, and everyone is then scored against the products found. A user
-    who has reviewed so many of those that the list would fall short is searched exactly instead.
+    ``depth`` times the list length, and enlarged until the products found leave out no more than an
+    estimated ``miss_rate`` of all picks. Everyone is then scored against those. A user who has
+    reviewed so many of them that the list would fall short is searched exactly instead.
     """
-    chosen = first_rows(model.users.select("user_id"), [F.xxhash64("user_id"), "user_id"], scouts)
-    found = best_products(model, materialize(chosen, "scouts"), history, count * depth)
-    favourites = found.select(F.explode("matches.id").alias("parent_asin")).distinct()
-    shortlist = materialize(model.products.join(favourites, "parent_asin"), "favourites")
-
+    require_count("scouts", scouts)
+    shortlist = _favourites(model, history, count, scouts, depth, miss_rate)
     lists = materialize(best_matches(model.users, shortlist, history.select(*PAIR), count), "lists")
     is_full = F.size("matches") == count
     exhausted = lists.where(~is_full).select(F.col("query_id").alias("user_id"))
