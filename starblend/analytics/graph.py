@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.models.matrix import ENTITY, PAIR, PRODUCT, USER, as_kind
+from starblend.models.matrix import (
+    ENTITY,
+    ID_COLUMNS,
+    PAIR,
+    PRODUCT,
+    USER,
+    as_kind,
+    of_kind,
+    review_counts,
+)
 from starblend.operators.components import connected_components
 from starblend.operators.joins import lookup
 from starblend.settings import require_count
 from starblend.sources.scratch import IterationState, materialize
 
 MIN_RATINGS = 3
+# Ordinary data settles in fewer passes than this and never pays for the search.
+_PASSES_PER_CHAIN_SEARCH = 6
 
 
 def drop_sparse(
@@ -23,19 +34,50 @@ def drop_sparse(
     kept = ratings
     for key, minimum in zip(PAIR, (min_per_user, min_per_product)):
         frequent = kept.groupBy(key).count().where(F.col("count") >= minimum).select(key)
-        kept = lookup(kept, {key: frequent}, "left_semi", costly=kept is not ratings)
+        kept = lookup(kept, {key: frequent}, "left_semi")
     return kept.select(*ratings.columns)
 
 
 def dense_core(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The largest subset in which every user and every product has ``min_ratings`` rows."""
     states = IterationState(ratings.sparkSession, "rating-core")
-    size = None
+    size, passes = None, 0
     while True:
         ratings = states.store(drop_sparse(ratings, min_ratings, min_ratings))
         previous_size, size = size, ratings.count()
         if size in (0, previous_size):
             return ratings
+        passes += 1
+        if passes % _PASSES_PER_CHAIN_SEARCH == 0:
+            ratings = states.store(_drop_chains(ratings, min_ratings))
+
+
+def _drop_chains(ratings: DataFrame, min_ratings: int) -> DataFrame:
+    """Drop at once the chains that plain passes would shorten by only one link each.
+
+    A link is vital if both its user and its product would be too sparse without it. When one node
+    falls, so does every node that vital links connect it to.
+    """
+
+    def node(kind: Column, key: str) -> Column:
+        return F.concat_ws(":", kind, key)
+
+    counts = review_counts(ratings).withColumn("node", node(F.col("kind"), "id"))
+    counts = materialize(counts, "rating-counts")
+    sizes = {
+        "user_id": of_kind(counts, USER, of_user="review_count"),
+        "parent_asin": of_kind(counts, PRODUCT, of_product="review_count"),
+    }
+    vital = (
+        lookup(ratings.groupBy(*PAIR).count(), sizes, row_key=PAIR, costly=True)
+        .where(F.greatest("of_user", "of_product") - F.col("count") < min_ratings)
+        .select(*(node(F.lit(kind), column) for kind, column in ID_COLUMNS.items()))
+    )
+    chained = counts.join(connected_components(vital), "node")
+    falling = chained.where(F.col("review_count") < min_ratings).select("root").distinct()
+    doomed = materialize(lookup(chained, {"root": falling}, row_key=["node"]), "doomed")
+    dropped = {column: of_kind(doomed, kind) for kind, column in ID_COLUMNS.items()}
+    return lookup(ratings, dropped, "left_anti").select(*ratings.columns)
 
 
 def rating_components(reviews: DataFrame) -> DataFrame:

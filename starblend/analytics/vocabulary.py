@@ -64,7 +64,8 @@ def term_buckets(reviews: DataFrame, num_features: int) -> DataFrame:
     """Each term with its ``occurrences`` and the ``bucket`` that it is hashed to."""
     terms = _uses(reviews).groupBy("term").agg(F.count("*").alias("occurrences"))
     hashed = hash_tokens(terms.withColumn("alone", F.array("term")), "alone", num_features)
-    bucket = bucket_counts(F.col("term_counts"))[0]["bucket"]
+    # If the bucket could be null, a later join would push that test down to every single use.
+    bucket = F.coalesce(bucket_counts(F.col("term_counts"))[0]["bucket"], F.lit(0))
     return hashed.select("term", "occurrences", bucket.alias("bucket"))
 
 

@@ -1,4 +1,4 @@
-"""Linear algebra on one bounded batch of vectors, for use inside Spark tasks."""
+"""NumPy routines over one bounded batch of rows, for use inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -36,6 +36,19 @@ def tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, TILE) for start in range(0, batch.num_rows, TILE))
 
 
+def chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into non-empty tables of about the given number of rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lengths and unit directions of the rows. A zero row keeps a zero direction."""
     lengths = np.linalg.norm(vectors, axis=1)
@@ -117,6 +130,16 @@ class ItemBlock:
         best_score[touched], best_item[touched] = scores[winners], items[winners]
 
 
+def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that a two-row array of edges connects each to."""
+    lowest = np.arange(node_count)
+    while (lowest[ends[0]] != lowest[ends[1]]).any():
+        np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def solve_non_negative(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Minimise ``x'Ax - 2b'x`` over ``x >= 0`` for a stack of positive definite systems.
 

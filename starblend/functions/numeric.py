@@ -23,8 +23,8 @@ def is_finite(value: Column) -> Column:
 
 
 def comparable(score: str) -> Column:
-    """A score without the last digits, which depend on the order of summation."""
-    return F.round(score, RANKING_DECIMALS)
+    """A sort key for a score that ignores its last digits, without slow decimal rounding."""
+    return F.rint(F.col(score) * 10.0**RANKING_DECIMALS)
 
 
 def root_mean_square(value: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.models.matrix import PAIR, PRODUCT, USER, as_kind
-from starblend.operators.joins import Facts, lookup
+from starblend.operators.joins import Facts, PinnedFacts, lookup
 from starblend.reporting import report
 from starblend.sources.scratch import IterationState, materialize
 
@@ -41,12 +41,13 @@ def fit_biases(reviews: DataFrame, penalty: float = 10.0, tolerance: float = 1e-
         (F.sum("n") + penalty).alias("user_scale"), F.sum(excess).alias("user_excess")
     )
     linked = lookup(cells, {"user_id": per_user}, row_key=PAIR).withColumn("excess", excess)
-    links = Facts(materialize(linked.drop("total"), "bias-links"), PAIR)
+    links = materialize(linked.drop("total"), "bias-links")
 
-    products = _solve_product_biases(links, penalty, tolerance)
+    with PinnedFacts(links, PAIR) as pinned:
+        products = _solve_product_biases(pinned, penalty, tolerance)
     user_bias = F.sum(F.col("excess") - F.col("n") * F.col("bias")) / (F.sum("n") + penalty)
     users = (
-        links.lookup({"parent_asin": products.select("parent_asin", "bias")})
+        lookup(links, {"parent_asin": products.select("parent_asin", "bias")}, row_key=PAIR)
         .groupBy("user_id")
         .agg(F.sum("n").alias("review_count"), user_bias.alias("bias"))
     )

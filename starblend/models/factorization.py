@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starblend.functions.numeric import array_literal, dot, is_finite
 from starblend.functions.splits import TEST, train_or_test
 from starblend.models.matrix import ID_COLUMNS, PRODUCT, USER, as_kind, of_kind, review_counts
-from starblend.operators.joins import Facts
+from starblend.operators.joins import Facts, PinnedFacts
 from starblend.operators.layout import canonical_layout, small_table, training_blocks
 from starblend.operators.least_squares import non_negative_solution, normal_equations
 from starblend.settings import SEED, FactorSettings
@@ -190,11 +190,10 @@ def continue_fit(model: FactorModel, ratings: DataFrame, iterations: int) -> Fac
 
     ``ratings`` may hold new users and products; a new product starts as the typical one.
     """
-    facts = Facts(ratings)
     states = {kind: IterationState(ratings.sparkSession, f"{kind}-factors") for kind in ID_COLUMNS}
     stand_in = model.typical_product()
-    for _ in range(iterations):
-        for kind in (USER, PRODUCT):
+    with PinnedFacts(ratings.select("review_id", *ID_COLUMNS.values(), "enhanced_rating")) as facts:
+        for kind in (USER, PRODUCT) * iterations:
             model = model.with_vectors(kind, states[kind].store(model.solve(kind, facts, stand_in)))
             stand_in = None
     return model

@@ -2,44 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starblend.functions.kernels import chunks, lowest_connected
 from starblend.operators.joins import lookup
 from starblend.sources.scratch import IterationState, materialize
 
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    edges = edges.toDF("a", "b").where("a != b")
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
-    """Each node picks the first among itself and its neighbours, in a new random order."""
-
-    def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(level), node).alias("draw"), F.col(node).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
-    )
-    return ends.groupBy("node").agg(F.min("lot")["node"].alias("root"))
+# Edges that a task holds in memory at a time.
+CHUNK_SIZE = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Give each ``node`` with an edge to another node the ``root`` that its component shares.
 
-    Every pass merges each node into a neighbour, which shrinks the graph by a constant factor, so
-    the number of passes is logarithmic even for long chains. A hub costs no more than any node,
-    because its neighbours are reduced to a minimum before the shuffle. See Boegeholz, Brand and
-    Todor, "In-database connected component analysis" (ICDE 2020).
+    In every pass the nodes draw lots, and each merges into the winner among those it is seen to be
+    connected to. That shrinks the graph by a constant factor, so even long chains take a
+    logarithmic number of passes; see Boegeholz, Brand and Todor, "In-database connected component
+    analysis" (ICDE 2020). A hub sends only one row per chunk of edges into the shuffle.
     """
     graph = IterationState(edges.sparkSession, "contracted-edges")
     edges = graph.store(_simple(edges))
     levels = []
     while True:
-        leaders = materialize(_choose_leaders(edges, len(levels)), "leaders")
+        leaders = materialize(_choose_leaders(edges, len(levels), chunk_size), "leaders")
         levels.append(leaders)
         ends = {end: leaders.toDF(end, f"{end}_root") for end in ("a", "b")}
         merged = lookup(edges, ends, row_key=["a", "b"]).select("a_root", "b_root")
@@ -55,3 +45,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
         root = F.coalesce("final_root", "root").alias("root")
         roots = labels.store(followed.select("node", root))
     return roots
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, without loops."""
+    edges = edges.toDF("a", "b").where("a != b")
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _choose_leaders(edges: DataFrame, level: int, chunk_size: int) -> DataFrame:
+    """Each node's ``root``: the node of lowest lot that any one chunk of edges connects it to."""
+
+    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_size):
+            ends = pa.concat_arrays(chunk["a"].chunks + chunk["b"].chunks).dictionary_encode()
+            codes = ends.indices.to_numpy().reshape(2, -1)
+            lots = np.empty(len(ends.dictionary), np.int64)
+            lots[codes] = chunk["a_lot"].to_numpy(), chunk["b_lot"].to_numpy()
+            by_lot = np.argsort(lots)
+            place = np.argsort(by_lot)
+            winners = by_lot[lowest_connected(place[codes], len(lots))[place]]
+            roots = ends.dictionary.take(winners)
+            yield pa.record_batch({"node": ends.dictionary, "lot": lots[winners], "root": roots})
+
+    lots = {f"{end}_lot": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
+    votes = edges.withColumns(lots).mapInArrow(elect, "node string, lot bigint, root string")
+    return votes.groupBy("node").agg(F.min(F.struct("lot", "root"))["root"].alias("root"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starblend.functions.numeric import share
 from starblend.operators.joins import lookup
 from starblend.operators.ranking import first_per_group
 from starblend.session import task_count
@@ -12,6 +13,8 @@ from starblend.sources.scratch import materialize
 
 TILE_SIZE = 256
 LARGE_GROUP = 1024
+# The share of all meetings that large groups must cause to repay the extra joins that avoid them.
+_WORTH_WITHHOLDING = 0.5
 
 
 def meetings(rows: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -85,32 +88,38 @@ def repeated_cooccurrences(
     from its largest group without losing a pair, and a group that dwarfs all others is never
     expanded. What the withheld rows add is looked up afterwards, for the pairs found.
     """
-    sizes = rows.groupBy("group").count().where(F.col("count") > large_group)
-    if sizes.isEmpty():
+    sizes = rows.groupBy("group").count()
+    is_large, pair_count = F.col("count") > large_group, F.col("count") ** 2
+    from_large = share(F.sum(F.when(is_large, pair_count)), F.sum(pair_count))
+    if sizes.agg(from_large).first()[0] < _WORTH_WITHHOLDING:
         return _pair_sums(rows, tile_size).where("shared >= 2")
 
-    in_large = materialize(lookup(rows, {"group": sizes}, row_key=["member"]), "large-groups")
+    in_large = lookup(rows, {"group": sizes.where(is_large)}, row_key=["member"])
+    in_large = materialize(in_large, "large-groups")
     largest = first_per_group(in_large, ["member"], [F.desc("count"), "group"])
     withheld = materialize(largest.select("member", "group", "weight"), "withheld")
     marks = {"member": withheld.select("member", F.col("group").alias("withheld_from"))}
     expanded = lookup(rows, marks, "left", row_key=["group"]).where("NOT group <=> withheld_from")
     found = materialize(_pair_sums(materialize(expanded, "expanded"), tile_size), "found-pairs")
-
-    partners = in_large.select(
-        "group", F.col("member").alias("partner"), F.col("weight").alias("partner_weight")
-    )
-    sides = both_ways(found.select("low", "high"))
-    missed = (
-        lookup(sides, {"member": withheld}, row_key=["partner"])
-        .join(partners, ["group", "partner"])
-        # A group from which both members were withheld is reached from either side.
-        .groupBy("low", "high", "group")
-        .agg(F.max(F.col("weight") * F.col("partner_weight")).alias("product"))
-        .select("low", "high", F.lit(1).alias("shared"), "product")
-    )
-    return (
-        found.unionByName(missed)
-        .groupBy("low", "high")
-        .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
-        .where("shared >= 2")
-    )
+    return _add_withheld(found, withheld, in_large).where("shared >= 2")
+
+
+def _add_withheld(found: DataFrame, withheld: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Complete each pair's sums with the one or two groups that its members were withheld from."""
+    ends = {end: withheld.toDF(end, f"{end}_group", f"{end}_weight") for end in ("low", "high")}
+    pairs = lookup(found, ends, "left", row_key=["low", "high"])
+
+    def add(rows: DataFrame, term: Column) -> DataFrame:
+        shared = F.col("shared") + term.isNotNull().cast("int")
+        product = F.col("product") + F.zeroifnull(term)
+        return rows.withColumns({"shared": shared, "product": product})
+
+    same_group = F.col("low_group").eqNullSafe(F.col("high_group"))
+    together = add(pairs.where(same_group), F.col("low_weight") * F.col("high_weight"))
+    apart = pairs.where(~same_group)
+    for end, other in (("low", "high"), ("high", "low")):
+        key = [f"{end}_group", other]
+        weights = in_large.select("group", "member", "weight").toDF(*key, "other_weight")
+        term = F.col(f"{end}_weight") * F.col("other_weight")
+        apart = add(apart.join(weights, key, "left"), term).drop("other_weight")
+    return together.unionByName(apart).select(*found.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 class Facts:
-    """The many side of such joins. It measures each key's skew once, so loops should reuse it.
+    """The many side of such joins. It measures the skew of each key only once.
 
     Args:
         rows: The rows to attach something to.
@@ -50,11 +51,11 @@ class Facts:
         shuffled = {key for key, dimension in dimensions.items() if not fits_broadcast(dimension)}
         joined = self._rereadable if shuffled else self.rows
         for key, dimension in dimensions.items():
-            hot = self._hot(key) if key in shuffled else None
-            if hot is None:
-                joined = joined.join(dimension, key, how)
+            if key in shuffled:
+                facts, dimension, on = self._shuffle_sides(joined, dimension, key)
+                joined = facts.join(dimension, on, how).drop("_salt")
             else:
-                joined = self._salted_join(joined, dimension, hot, key, how)
+                joined = joined.join(dimension, key, how)
         return joined
 
     @cached_property
@@ -72,19 +73,55 @@ class Facts:
             self._hot_keys[key] = small_table(spark, found, hot.schema) if found else None
         return self._hot_keys[key]
 
-    def _salted_join(
-        self, facts: DataFrame, dimension: DataFrame, hot: DataFrame, key: str, how: str
-    ) -> DataFrame:
+    def _shuffle_sides(
+        self, facts: DataFrame, dimension: DataFrame, key: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and their join columns: a hot fact gets one salt, its dimension row all."""
+        hot = self._hot(key)
+        if hot is None:
+            return facts, dimension, [key]
         salts = F.coalesce("_salts", F.lit(1))
         one_salt = F.pmod(F.xxhash64(*self._row_key), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        left, right = (
+        facts, dimension = (
             side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
             .withColumn("_salt", salt)
             .drop("_hot_key", "_salts")
             for side, salt in ((facts, one_salt), (dimension, every_salt))
         )
-        return left.join(right, [key, "_salt"], how).drop("_salt")
+        return facts, dimension, [key, "_salt"]
+
+
+class PinnedFacts(Facts):
+    """Stored facts for a loop, as a context manager. Each iteration shuffles only its dimension.
+
+    The rows are partitioned, sorted and cached once for each key that they are joined on. A cached
+    block that is lost with its executor is rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, row_key: Sequence[str] = ("review_id",)):
+        super().__init__(rows, row_key)
+        self._pinned: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> PinnedFacts:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._pinned:
+            self._pinned.popitem()[1].unpersist()
+
+    def _shuffle_sides(
+        self, facts: DataFrame, dimension: DataFrame, key: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        salted, dimension, on = super()._shuffle_sides(facts, dimension, key)
+        if facts is not self.rows:
+            return salted, dimension, on
+        if key not in self._pinned:
+            placed = salted.repartition(task_count(facts.sparkSession), *on)
+            self._pinned[key] = placed.sortWithinPartitions(*on).persist(StorageLevel.DISK_ONLY)
+            # Spark plans with a cache's partitioning only once the cache is filled.
+            self._pinned[key].count()
+        return self._pinned[key], dimension, on
 
 
 def lookup(

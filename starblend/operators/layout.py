@@ -33,10 +33,11 @@ def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
 def training_blocks(row_count: int) -> int:
     """Number of blocks for an iterative fit, in which both tasks and their size grow with the data.
 
-    It does not depend on the cluster, because block boundaries affect the fitted values.
+    Block boundaries affect the fitted values, so the number does not depend on the cluster, and as
+    a power of two it seldom changes while the data grows.
     """
-    balanced = math.ceil(math.sqrt(row_count / MIN_TRAINING_BLOCK))
-    return max(2, balanced, math.ceil(row_count / MAX_TRAINING_BLOCK))
+    balanced = math.sqrt(row_count / MIN_TRAINING_BLOCK)
+    return 2 ** round(math.log2(max(2, balanced, row_count / MAX_TRAINING_BLOCK)))
 
 
 def canonical_layout(rows: DataFrame, blocks: int, key: str = "review_id") -> DataFrame:

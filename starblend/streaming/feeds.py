@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starblend.settings import require_count
-from starblend.sources.files import Location
+from starblend.sources.files import Journal, Location, unique_name
 from starblend.sources.inputs import Inputs
-from starblend.sources.tables import StoredTable
 
-# The column that tells in which order a table's rows arrived.
-ARRIVAL_ORDER = {"reviews": "review_id", "new_reviews": "received_at", "rec_requests": "request_id"}
+_FILES_PER_BATCH = 4
 
 
 def read_feed(
@@ -31,24 +29,28 @@ def read_feed(
 def table_feed(inputs: Inputs, name: str, work_dir: str, batches: int = 3) -> DataFrame:
     """Stream an input table, with its declared schema, in about ``batches`` batches.
 
-    A table of enough files is streamed where it lies. Any other is first cut into one file per
-    batch under ``work_dir``, and a stream that is restarted there keeps reading that copy.
+    A table of enough files is streamed where it lies; any other is first cut into smaller files.
+    The choice is noted in ``work_dir``, so a stream restarted there reads the same folder.
     """
-    require_count("batches", batches)
-    rows = inputs.table(name)
-    copy = StoredTable(inputs.spark, f"{work_dir}/{name}_feed")
-    if not copy.exists():
-        file_count = len(rows.inputFiles())
-        if file_count >= max(batches, 2):
-            per_batch = math.ceil(file_count / batches)
-            return read_feed(inputs.spark, inputs.path(name), rows.schema, per_batch)
-        _date_in_order(copy.replace(rows.repartitionByRange(batches, ARRIVAL_ORDER[name])))
-    return read_feed(inputs.spark, copy.parts()[0], rows.schema, files_per_batch=1)
-
-
-def _date_in_order(written: DataFrame) -> None:
-    """Give files written side by side ascending times, by which a stream orders them."""
+    require_count("batches", batches, low=2)
+    spark, rows = inputs.spark, inputs.table(name)
+    choice = Journal(spark, f"{work_dir}/_feed_{name}")
+    if not len(choice):
+        in_place = len(rows.inputFiles()) >= batches
+        folder = inputs.path(name) if in_place else _cut(rows, work_dir, batches * _FILES_PER_BATCH)
+        choice.write(0, {"folder": folder})
+    folder = choice.read(0)["folder"]
+    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, rows.schema, math.ceil(file_count / batches))
+
+
+def _cut(rows: DataFrame, work_dir: str, files: int) -> str:
+    """Copy rows into about this many files, dated in stored order, and return their new folder."""
+    spark, folder = rows.sparkSession, f"{work_dir}/{unique_name('feed')}"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
+    newest_first = sorted(spark.read.schema(rows.schema).parquet(folder).inputFiles(), reverse=True)
     now = int(time.time())
-    for age, address in enumerate(sorted(written.inputFiles(), reverse=True)):
-        file = Location(written.sparkSession, unquote(address))
+    for age, address in enumerate(newest_first):
+        file = Location(spark, unquote(address))
         file.fs.setTimes(file.path, (now - age) * 1000, -1)
+    return folder

@@ -19,9 +19,11 @@ from starblend.streaming.job import StreamJob
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def first_deliveries(feed: DataFrame, keep_text: bool = True) -> DataFrame:
     """The complete reviews of a feed, each once. Without a watermark, no id is ever forgotten."""
-    return feed.where(is_complete()).dropDuplicates(["review_id"])
+    complete = feed.where(is_complete())
+    # Spark does not prune columns ahead of a stream's deduplication, so unused texts must go here.
+    return (complete if keep_text else complete.drop("text")).dropDuplicates(["review_id"])
 
 
 def base_reviews_job(feed: DataFrame, titles: DataFrame, path: str) -> StreamJob:
@@ -49,7 +51,7 @@ def daily_sentiment_job(feed: DataFrame, path: str) -> StreamJob:
     """Keep label counts per day of writing; a late review corrects its own day."""
     is_late = F.col("received_at") > F.col("reviewed_at") + F.expr(LATE_AFTER)
     days = (
-        first_deliveries(feed.where(F.isnotnull("reviewed_at")))
+        first_deliveries(feed.where(F.isnotnull("reviewed_at")), keep_text=False)
         .groupBy(F.col("reviewed_at").cast("date").alias("review_date"))
         .agg(
             F.count("*").alias("total_reviews"),

@@ -59,7 +59,7 @@ def chain(name, length):
 
 
 def test_dense_core_unravels_a_chain_but_keeps_a_ring(spark):
-    pairs = chain("ring", 9) + [("ring0", "ring8")] + chain("tail", 12) + [("tail0", "ring3")]
+    pairs = chain("ring", 9) + [("ring0", "ring8")] + chain("tail", 400) + [("tail0", "ring3")]
     rows = [(n, *pair, 4.0) for n, pair in enumerate(pairs)]
     ratings = pd.DataFrame(rows, columns=RATING_COLUMNS)
     core = graph.dense_core(spark.createDataFrame(ratings)).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starblend.operators.components import connected_components
 from starblend.operators.cooccurrence import meetings, repeated_cooccurrences
 from starblend.operators.histogram import histogram
-from starblend.operators.joins import lookup
+from starblend.operators.joins import PinnedFacts, lookup
 from starblend.operators.ranking import top_per_group, with_position
 from starblend.operators.set_similarity import similar_sets
 from starblend.operators.unseen import first_unseen
@@ -43,6 +43,16 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, without_broadcas
     assert max(Counter(task for task, _ in rows).values()) < 6000 / 12
 
 
+def test_pinned_facts_are_not_shuffled_again(spark, skewed, without_broadcasts, capsys):
+    dimension = spark.range(300).toDF("key")
+    with PinnedFacts(skewed) as facts:
+        joined = facts.lookup({"key": dimension})
+        joined.explain()
+        assert_same_rows(joined.collect(), skewed.join(dimension, "key").collect())
+    above_the_cache, _ = capsys.readouterr().out.split("InMemoryTableScan")
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_top_per_group_limits_each_group_before_the_shuffle(skewed, capsys):
     top_per_group(skewed, ["key"], ["review_id"], 3).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange")[1]
@@ -90,14 +100,16 @@ def test_first_unseen_matches_walking_down_the_ranking(spark, count, page_size):
     assert_same_rows(found.collect(), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("chunk_size", [1, 50, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, chunk_size):
     rng = random.Random(1)
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     edges += [("hub", f"spoke{n}") for n in range(200)] * 2
     edges += [(f"a{rng.randrange(80)}", f"b{rng.randrange(80)}") for _ in range(70)] + [("", " ")]
     groups = defaultdict(set)
-    for node, root in connected_components(spark.createDataFrame(edges)).collect():
-        groups[root].add(node)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(chunk_size)}):
+        for node, root in connected_components(spark.createDataFrame(edges), chunk_size).collect():
+            groups[root].add(node)
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
 
 

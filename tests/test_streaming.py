@@ -149,4 +149,4 @@ def test_a_table_of_many_files_is_streamed_in_place_and_followed(odd, tmp_path):
             write_table(data / "reviews.parquet" / f"{part}.parquet", "reviews", rows[part::4])
         table = streams.stream_product_ratings(odd.spark, str(data), str(output))
     assert_same_rows(table.collect(), odd.sql(streams.PRODUCT_RATINGS_SQL))
-    assert [path.name for path in output.iterdir()] == ["product_ratings"]
+    assert not list(output.glob("feed-*"))
