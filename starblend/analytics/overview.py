@@ -14,7 +14,6 @@ from starblend.functions.text import text_length
 from starblend.models.matrix import PAIR
 from starblend.operators.histogram import histogram
 from starblend.operators.joins import lookup
-from starblend.operators.ranking import top_ranked
 from starblend.settings import MIN_ACTIVE_REVIEWS
 from starblend.sources.schemas import require_columns
 from starblend.sources.scratch import materialize
@@ -82,13 +81,19 @@ def text_length_percentiles(
 
 
 def _most_reviews(reviews: DataFrame, key: str, count: int) -> DataFrame:
-    counts = reviews.groupBy(key).agg(F.count("*").alias("review_count"))
-    return top_ranked(counts, [F.desc("review_count"), key], count)
+    leaders = reviews.groupBy(key).count().orderBy(F.desc("count"), key).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), key, "count")))
+    return (
+        leaders.agg(in_order.alias("leaders"))
+        .select(F.posexplode("leaders").alias("offset", "leader"))
+        .select(F.col("offset") + 1, f"leader.{key}", "leader.count")
+        .toDF("rank", key, "review_count")
+    )
 
 
 def top_users(reviews: DataFrame, count: int = 10) -> DataFrame:
     """The users with the most reviews, ties by smaller id."""
-    return _most_reviews(reviews, "user_id", count).select("rank", "user_id", "review_count")
+    return _most_reviews(reviews, "user_id", count)
 
 
 def top_products(reviews: DataFrame, titles: DataFrame, count: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ from starblend.functions.ratings import clip_to_stars
 from starblend.models.factorization import FactorModel
 from starblend.operators.joins import lookup
 from starblend.operators.ranking import top_per_group
-from starblend.settings import DEFAULT_LIST_LENGTH, MAX_LIST_LENGTH
+from starblend.settings import DEFAULT_LIST_LENGTH, MAX_LIST_LENGTH, require_count
 from starblend.sources.scratch import materialize
 
 MAX_SHOWCASE_USERS = 10
@@ -83,10 +83,11 @@ def rating_history(ratings: DataFrame, length: int = HISTORY_LENGTH) -> DataFram
 
 def showcase(model: FactorModel, ratings: DataFrame, num_users: int, count: int) -> DataFrame:
     """A few active users, picked at random but repeatably, with history and recommendations."""
+    require_count("num_users", num_users, high=MAX_SHOWCASE_USERS)
     shuffled = active_users(ratings).select("user_id").orderBy(F.xxhash64("user_id"), "user_id")
     users = materialize(shuffled.limit(num_users), "showcase-users")
     history = (
-        rating_history(ratings.join(users, "user_id", "left_semi"))
+        rating_history(ratings.join(F.broadcast(users), "user_id", "left_semi"))
         .withColumnsRenamed({"parent_asin": "product_id", "enhanced_rating": "final_rating"})
         .withColumn("section", F.lit("history"))
     )

@@ -5,7 +5,7 @@ Tables that cover users and products together name each by ``kind`` and ``id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starblend.functions.ratings import enhanced_rating
@@ -47,10 +47,16 @@ def review_counts(reviews: DataFrame) -> DataFrame:
     return by_entity(reviews).agg(F.count("*").alias("review_count"))
 
 
+def _dense_index(position: Column) -> Column:
+    """MLlib takes 32-bit indexes, so a larger one is an error whatever the ANSI setting."""
+    too_many = F.raise_error("there are more users or products than 32-bit indexes")
+    return F.coalesce(position.try_cast("int"), too_many).alias("dense_index")
+
+
 def id_mappings(reviews: DataFrame) -> DataFrame:
     """Give users, and products, a ``dense_index`` from 0 in the order of their ids."""
     numbered = with_position(review_counts(reviews).select(*ENTITY), ["id"], restart_by="kind")
-    return numbered.select(*ENTITY, F.col("position").cast("int").alias("dense_index"))
+    return numbered.select(*ENTITY, _dense_index(F.col("position")))
 
 
 def new_id_mappings(mappings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def new_id_mappings(mappings: DataFrame, reviews: DataFrame) -> DataFrame:
     return (
         with_position(unseen, ["id"], restart_by="kind")
         .join(taken_per_kind, "kind", "left")
-        .select(*ENTITY, index.cast("int").alias("dense_index"))
+        .select(*ENTITY, _dense_index(index))
     )
 
 

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.operators.layout import small_table
-from starblend.session import task_count
+from starblend.session import planned_bytes, task_count
 from starblend.sources.scratch import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Facts:

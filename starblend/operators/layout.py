@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starblend.session import planned_bytes
+
+# By default Spark cuts files into no smaller pieces than this.
+MIN_SPLIT_BYTES = 4 * 2**20
 # Below the first size a task costs more to schedule than to run; above the second it may not fit.
 MIN_TRAINING_BLOCK = 10_000
 MAX_TRAINING_BLOCK = 5_000_000
@@ -25,9 +29,9 @@ def small_table(
 
 
 def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
-    """Give every core a share of a scan with few splits. A large scan is not shuffled."""
+    """Give every core a share of a scan too small to split well. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if planned_bytes(scan) > cores * MIN_SPLIT_BYTES else scan.repartition(cores, key)
 
 
 def training_blocks(row_count: int) -> int:

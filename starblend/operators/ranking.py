@@ -13,20 +13,13 @@ from starblend.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Partial lists that the last step of a global top-k merges at most.
-_MERGE_FAN_IN = 512
-
-
-def top_ranked(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows with their ``rank`` from 1, for short reports."""
-    # Only the rows that passed the limit reach the single window.
-    window = Window.partitionBy(F.spark_partition_id() * 0).orderBy(*order)
-    return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(window))
+# Rows of partial lists that the last task of a global top-k has to merge at most.
+_MERGED_ROWS = 10_000_000
 
 
 def first_rows(scan: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of a narrow scan, for counts in the thousands and more."""
-    return scan.coalesce(_MERGE_FAN_IN).orderBy(*order).limit(count)
+    return scan.coalesce(max(1, _MERGED_ROWS // count)).orderBy(*order).limit(count)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starblend.session import planned_bytes
 from starblend.sources.files import Journal, unique_name
 
 
@@ -45,12 +46,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content and return them as read back."""
-        self._commit(rows, keep_earlier=False, partition_by=partition_by)
+        self._commit(rows, keep=slice(0), partition_by=partition_by)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, noting the stream batch that they come from, if any."""
-        self._commit(rows, keep_earlier=True, batch_id=batch_id)
+        self._commit(rows, keep=slice(None), batch_id=batch_id)
 
     def compact(self) -> None:
         """Rewrite the content as a single part."""
@@ -69,13 +70,14 @@ class StoredTable:
     def _commit(
         self,
         rows: DataFrame,
-        keep_earlier: bool,
+        keep: slice,
         partition_by: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> None:
+        """Write a new part and make it, with the ``keep`` slice of the earlier ones, the table."""
         version = len(self._journal)
         earlier = self._journal.read(version - 1) if version else {}
-        kept = earlier.get("parts", []) if keep_earlier else []
+        kept = earlier.get("parts", [])[keep]
         if kept:
             columns = StructType.fromJson(earlier["schema"]).simpleString()
             if rows.schema.simpleString() != columns:
@@ -93,8 +95,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, in which newer rows replace older ones.
 
-    An upsert writes only the changed rows. Reading lays them over the first, large part, and after
-    ``max_parts`` upserts the table is compacted.
+    An upsert writes only the changed rows, and reading lays them over the first, large part. Beyond
+    ``max_parts`` the upserts are merged into one; the large part is rewritten only once they have
+    reached a quarter of its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
@@ -105,21 +108,34 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, of which no two may share a key."""
         self.append(rows, batch_id)
-        if len(self.parts()) > self._max_parts:
+        if len(self.parts()) <= self._max_parts:
+            return
+        base, *upserts = self._scans()
+        if 4 * sum(map(planned_bytes, upserts)) < planned_bytes(base):
+            self._commit(self._newest(upserts), keep=slice(1))
+        else:
             self.compact()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        schema, parts = self._current()
-        base, *upserts = [self.spark.read.schema(schema).parquet(part) for part in parts]
+        base, *upserts = self._scans()
         if not upserts:
             return base
-        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        newest = changes.withColumn("_age", age).where("_age = 1").select(*base.columns)
-        return newest.unionByName(base.join(changes.select(*self.key), self.key, "left_anti"))
+        changed = reduce(DataFrame.unionByName, upserts).select(*self.key)
+        return self._newest(upserts).unionByName(base.join(changed, self.key, "left_anti"))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``."""
         return self.read().join(keys.select(*self.key), self.key, "left_semi")
+
+    def _scans(self) -> list[DataFrame]:
+        schema, parts = self._current()
+        return [self.spark.read.schema(schema).parquet(part) for part in parts]
+
+    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
+        if len(upserts) == 1:
+            return upserts[0]
+        numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        aged = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
+        return aged.where("_age = 1").drop("_age", "_version")

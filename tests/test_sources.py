@@ -113,6 +113,17 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
         assert table.has_batch(batch) and not table.has_batch(batch + 1)
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=2)
+    table.replace(spark.range(100_000).withColumn("value", F.lit(0)))
+    (base,) = table.parts()
+    for value in (1, 2, 3):
+        table.upsert(spark.range(value, value + 2).withColumn("value", F.lit(value)))
+    assert len(table.parts()) == 2 and table.parts()[0] == base
+    assert table.read().count() == 100_000
+    assert_same_rows(table.read().where("value > 0").collect(), [(1, 1), (2, 2), (3, 3), (4, 3)])
+
+
 def test_journal_counts_its_records_and_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(9):
