@@ -33,8 +33,9 @@ def drop_sparse(
     require_count("min_per_product", min_per_product)
     kept = ratings
     for key, minimum in zip(PAIR, (min_per_user, min_per_product)):
-        frequent = kept.groupBy(key).count().where(F.col("count") >= minimum).select(key)
-        kept = lookup(kept, {key: frequent}, "left_semi")
+        # Stored, the sparse ids have a known size; while they are few, no rating is shuffled.
+        sparse = kept.groupBy(key).count().where(F.col("count") < minimum).select(key)
+        kept = lookup(kept, {key: materialize(sparse, "sparse-ids")}, "left_anti")
     return kept.select(*ratings.columns)
 
 

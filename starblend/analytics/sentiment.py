@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.ratings import enhanced_rating, is_negative, is_positive
+from starblend.functions.ratings import enhanced_rating, is_negative, is_positive, sentiment_label
 from starblend.operators.histogram import histogram
 
 
@@ -30,11 +30,15 @@ def rating_trend(scored: DataFrame) -> DataFrame:
     )
 
 
+def _score_bin(bins: int) -> Column:
+    index = F.least(F.floor(F.col("sentiment_score") * bins), F.lit(bins - 1))
+    return index.cast("int").alias("score_bin")
+
+
 def rating_grid(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Reviews per rating and tenth of the score range, empty cells included."""
-    score_bin = F.least(F.floor(F.col("sentiment_score") * bins), F.lit(bins - 1)).cast("int")
     figures = F.struct(F.count("*").alias("reviews"), F.avg("sentiment_score").alias("mean"))
-    cells = scored.groupBy("rating", score_bin.alias("score_bin")).agg(figures.alias("cell"))
+    cells = scored.groupBy("rating", _score_bin(bins)).agg(figures.alias("cell"))
     ratings = cells.groupBy("rating").agg(
         F.sum("cell.reviews").alias("rating_total"),
         F.map_from_entries(F.collect_list(F.struct("score_bin", "cell"))).alias("cells"),
@@ -75,6 +79,10 @@ def mismatches(scored: DataFrame, doubt: float = 0.1) -> DataFrame:
     return contradicting.withColumns({"enhanced_rating": enhanced_rating(), "mismatch": mismatch})
 
 
-def with_texts(chosen: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Fetch the ``text`` of some reviews by their unique id."""
-    return chosen.join(reviews.select("review_id", "text"), "review_id")
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per occupied tenth of the score range, the mean score beside the true positive share."""
+    return scored.groupBy(_score_bin(bins)).agg(
+        F.count("*").alias("review_count"),
+        F.avg("sentiment_score").alias("avg_score"),
+        F.avg(sentiment_label()).alias("positive_ratio"),
+    )

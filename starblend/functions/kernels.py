@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,15 @@ def as_lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into non-empty slices of at most ``TILE`` rows."""
-    return (batch.slice(start, TILE) for start in range(0, batch.num_rows, TILE))
+def tiles(batches: Iterable[pa.RecordBatch], width: int = TILE) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty slices small enough to score against ``width`` vectors."""
+    height = max(1, TILE * TILE // width)
+    for batch in batches:
+        for start in range(0, batch.num_rows, height):
+            yield batch.slice(start, height)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Gather batches into non-empty tables of about the given number of rows."""
     held, size = [], 0
     for batch in batches:

@@ -22,6 +22,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def floor_log2(count: Column) -> Column:
+    """How often a positive whole number can be halved, free of floating-point error."""
+    return F.length(F.bin(count)) - 1
+
+
 def comparable(score: str) -> Column:
     """A sort key for a score that ignores its last digits, without slow decimal rounding."""
     return F.rint(F.col(score) * 10.0**RANKING_DECIMALS)

@@ -8,8 +8,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import array_literal, array_sum, root_mean_square
+from starblend.functions.numeric import array_literal, array_sum, floor_log2, root_mean_square
 from starblend.functions.ratings import is_positive, sentiment_label
+from starblend.models.matrix import ENTITY, by_entity, review_counts
 from starblend.operators.layout import small_table
 
 
@@ -66,6 +67,26 @@ def prediction_errors(
     )
 
 
+def errors_by_activity(predicted: DataFrame, training: DataFrame) -> DataFrame:
+    """The error of predictions by the training ratings behind their user, and their product.
+
+    Bands double in width and are named by their lowest count: 1, 2, 4, 8 and so on.
+    """
+    error = F.col("prediction") - F.col("enhanced_rating")
+    per_entity = by_entity(predicted.where(F.isnotnull("prediction"))).agg(
+        F.count("*").alias("scored"), F.sum(error * error).alias("squares")
+    )
+    band = F.pow(2, floor_log2(F.col("review_count"))).cast("bigint")
+    return (
+        per_entity.join(review_counts(training), ENTITY)
+        .groupBy("kind", band.alias("min_train_ratings"))
+        .agg(
+            F.sum("scored").alias("scored_ratings"),
+            F.sqrt(F.sum("squares") / F.sum("scored")).alias("rmse"),
+        )
+    )
+
+
 def with_ranking_metrics(lists: DataFrame, length: int) -> DataFrame:
     """Add ``hits``, ``recall`` and ``ndcg`` from ``hit_ranks`` (from 1) and ``relevant_count``."""
 

@@ -34,9 +34,13 @@ class SentimentModel:
     coefficients: Sequence[float]
     intercept: float
 
+    def weights(self) -> Column:
+        """An array of what one token in each bucket adds to the log odds of a positive text."""
+        return array_literal([idf * slope for idf, slope in zip(self.idf, self.coefficients)])
+
     def probability(self, term_counts: str = "term_counts") -> Column:
         """The probability that a text with these bucket counts is positive; never null."""
-        weights = array_literal([idf * slope for idf, slope in zip(self.idf, self.coefficients)])
+        weights = self.weights()
         margin = F.aggregate(
             bucket_counts(F.col(term_counts)),
             F.lit(self.intercept),

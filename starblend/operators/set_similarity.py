@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starblend.functions.numeric import floor_log2
 from starblend.operators.cooccurrence import meetings
 from starblend.operators.joins import lookup
 from starblend.session import task_count
@@ -77,7 +78,7 @@ def _signatures(contents: DataFrame, threshold: float, min_size: int) -> DataFra
     smallest_partner = F.greatest(_at_least(size * threshold), F.lit(min_size))
 
     def level(of_size: Column) -> Column:
-        return F.length(F.bin(F.floor(of_size / min_size))) - 1
+        return floor_log2(F.floor(of_size / min_size))
 
     def overlap(one_size: Column, other_size: Column) -> Column:
         return _at_least((one_size + other_size) * threshold / (1 + threshold))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.kernels import SLACK, ItemBlock, as_matrix, polar, tiles
 from starblend.functions.numeric import norm
+from starblend.functions.splits import uniform_draw
 from starblend.operators.joins import lookup
 from starblend.operators.ranking import first_rows, in_rank_order, top_per_group
 from starblend.session import task_count
@@ -72,17 +73,17 @@ def best_matches(
     excluded = excluded.toDF("query_id", "id")
 
     item_count = items.count()
-    if item_count == 0:
-        return queries.select("query_id", F.array().cast(MATCHES).alias("matches"))
     if item_count <= limits.head:
         return _search_head(queries, items, excluded, k).drop("vector")
 
-    longest_first = [F.round(norm("vector"), 6).desc(), F.xxhash64("id"), "id"]
-    head = materialize(first_rows(items, longest_first, limits.head), "search-head")
-    tail = items.join(F.broadcast(head.select("id")), "id", "left_anti")
+    head, tail = _split_by_length(items, limits.head / item_count)
     so_far = materialize(_search_head(queries, head, excluded, k), "head-matches")
     cone_count = min(limits.cones, math.ceil((item_count - limits.head) / limits.cone))
-    return _merge(so_far, _search_tail(so_far, tail, excluded, k, cone_count, limits.block), k)
+    cones = _build_cones(tail, cone_count, limits.block)
+    visits = materialize(_plan_visits(so_far, cones, k), "cone-visits")
+    if visits.isEmpty():
+        return so_far.drop("vector")
+    return _merge(so_far, _search_cones(visits, cones, excluded, k, limits.block), k)
 
 
 def explode_matches(matches: DataFrame, query: str, item: str, score: str) -> DataFrame:
@@ -95,17 +96,27 @@ def explode_matches(matches: DataFrame, query: str, item: str, score: str) -> Da
     )
 
 
+def _split_by_length(items: DataFrame, head_share: float) -> tuple[DataFrame, DataFrame]:
+    """The longest items, from half of ``head_share`` up to all of it, and the others."""
+    # The jitter orders vectors of equal length at random, so that a tie cannot straddle the cut.
+    length = (norm("vector") + 1e-12) * (1 + 1e-6 * uniform_draw("head", "id"))
+    lengths = items.select(length.alias("length"))
+    (cut,) = lengths.approxQuantile("length", [1 - 0.75 * head_share], 0.25 * head_share)
+    return items.where(length > cut), items.where(length <= cut)
+
+
 def _search_head(queries: DataFrame, head: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """Search items whose number the caller has bounded; that also bounds each exclusion list."""
-    spark = queries.sparkSession
-    shared_head = spark.sparkContext.broadcast(head.toArrow())
+    spark, head_items = queries.sparkSession, head.toArrow()
+    if not head_items.num_rows:
+        return queries.withColumn("matches", F.array().cast(MATCHES))
+    shared_head = spark.sparkContext.broadcast(head_items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = ItemBlock(shared_head.value)
-        for batch in batches:
-            for tile in tiles(batch):
-                matches = block.search(tile, k)
-                yield tile.select(["query_id", "vector"]).append_column("matches", matches)
+        for tile in tiles(batches):
+            matches = block.search(tile, k)
+            yield tile.select(["query_id", "vector"]).append_column("matches", matches)
 
     barred = (
         excluded.join(F.broadcast(head.select("id")), "id", "left_semi")
@@ -121,24 +132,71 @@ def _search_head(queries: DataFrame, head: DataFrame, excluded: DataFrame, k: in
     )
 
 
-def _search_tail(
-    so_far: DataFrame, tail: DataFrame, excluded: DataFrame, k: int, cone_count: int, block: int
-) -> DataFrame:
-    """Matches outside the head that may improve a query's list, in several rows per query."""
-    sample = first_rows(tail, [F.xxhash64("id"), "id"], cone_count)
+@dataclass(frozen=True)
+class _Cones:
+    """Unit ``axes``, the ``members`` nearest to each, and one row of ``bounds`` per used axis."""
+
+    axes: np.ndarray
+    members: DataFrame
+    bounds: DataFrame
+
+
+def _build_cones(items: DataFrame, count: int, block: int) -> _Cones:
+    """Group items around the directions of a random ``count`` of them."""
+    sample = first_rows(items, [F.xxhash64("id"), "id"], count)
     _, axes = polar(as_matrix(sample.toArrow()["vector"]))
-    members = materialize(_assign_cones(tail, axes), "cone-members")
-    cones = materialize(
-        members.groupBy("cone").agg(
-            F.max("length").alias("length"),
-            F.min("cosine").alias("cosine"),
-            F.ceil(F.count("*") / block).alias("blocks"),
-        ),
-        "cones",
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles(batches, width=len(axes)):
+            lengths, directions = polar(as_matrix(tile["vector"]))
+            cosines = directions @ axes.T
+            added = [cosines.argmax(axis=1), cosines.max(axis=1), lengths]
+            names = [*tile.schema.names, "cone", "cosine", "length"]
+            yield pa.record_batch([*tile.columns, *added], names=names)
+
+    schema = "id string, vector array<double>, cone bigint, cosine double, length double"
+    members = materialize(items.mapInArrow(assign, schema), "cone-members")
+    bounds = members.groupBy("cone").agg(
+        F.max("length").alias("length"),
+        F.min("cosine").alias("cosine"),
+        F.ceil(F.count("*") / block).alias("blocks"),
+    )
+    return _Cones(axes, members, materialize(bounds, "cone-bounds"))
+
+
+def _plan_visits(so_far: DataFrame, cones: _Cones, k: int) -> DataFrame:
+    """One row per query and cone that may hold an item as good as the query's ``floor``."""
+    bounds = cones.bounds.toArrow()
+    cone_ids, longest = bounds["cone"].to_numpy(), bounds["length"].to_numpy()
+    axes = cones.axes[cone_ids]
+    rim_cosine = np.clip(bounds["cosine"].to_numpy() - SLACK, -1.0, 1.0)
+    rim_sine = np.sqrt(1.0 - rim_cosine**2)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles(batches, width=len(axes)):
+            lengths, directions = polar(as_matrix(tile["vector"]))
+            cosine = np.clip(directions @ axes.T, -1.0, 1.0)
+            to_rim = cosine * rim_cosine + np.sqrt(1.0 - cosine**2) * rim_sine
+            # In a cone that points away the shortest vector scores best, and at most 0.
+            closest = np.where(cosine >= rim_cosine, 1.0, np.maximum(to_rim, 0.0))
+            bound = lengths[:, None] * longest * (closest + SLACK)
+            rows, reached = np.nonzero(bound >= tile["floor"].to_numpy()[:, None])
+            yield tile.take(rows).append_column("cone", pa.array(cone_ids[reached]))
+
+    floor = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
+    return (
+        so_far.select("query_id", "vector", floor.alias("floor"))
+        .where(norm("vector") * float(longest.max()) * (1 + SLACK) >= F.col("floor"))
+        .mapInArrow(route, "query_id string, vector array<double>, floor double, cone bigint")
     )
-    visits = materialize(_plan_visits(so_far, axes, cones.toArrow(), k), "cone-visits")
+
+
+def _search_cones(
+    visits: DataFrame, cones: _Cones, excluded: DataFrame, k: int, block: int
+) -> DataFrame:
+    """The matches that each visit finds in each block of its cone, one row for each."""
     shards = visits.groupBy("cone").agg(F.ceil(F.count("*") / block).alias("shards"))
-    grid = F.broadcast(shards.join(cones.select("cone", "blocks"), "cone"))
+    grid = F.broadcast(shards.join(cones.bounds.select("cone", "blocks"), "cone"))
 
     def one_of(parts: str, key: str) -> Column:
         return F.pmod(F.xxhash64(key), parts)
@@ -146,10 +204,12 @@ def _search_tail(
     def each_of(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
-    placed = members.join(grid, "cone").withColumn("block", one_of("blocks", "id"))
+    placed = cones.members.join(grid, "cone").withColumn("block", one_of("blocks", "id"))
     places = {"id": placed.select("id", "cone", "block")}
+    visitors = {"query_id": materialize(visits.select("query_id").distinct(), "visitors")}
+    relevant = lookup(excluded.distinct(), visitors, "left_semi", row_key=["id"], costly=True)
     barred = (
-        lookup(excluded.distinct(), places, row_key=["query_id"], costly=True)
+        lookup(relevant, places, row_key=["query_id"], costly=True)
         .groupBy("query_id", "cone", "block")
         .agg(F.collect_list("id").alias("excluded"))
     )
@@ -166,60 +226,17 @@ def _search_tail(
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
         if not queries.num_rows or not items.num_rows:
             return pa.table({})
-        items = ItemBlock(items)
+        searched = ItemBlock(items)
         return pa.Table.from_batches(
-            tile.select(["query_id"]).append_column("matches", items.search(tile, k))
-            for batch in queries.to_batches()
-            for tile in tiles(batch)
+            tile.select(["query_id"]).append_column("matches", searched.search(tile, k))
+            for tile in tiles(queries.to_batches())
         )
 
-    tasks = task_count(tail.sparkSession)
+    tasks = task_count(visits.sparkSession)
     left, right = (side.repartition(tasks, *task).groupBy(*task) for side in (asking, offered))
     return left.cogroup(right).applyInArrow(search, f"query_id string, matches {MATCHES}")
 
 
-def _assign_cones(items: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Add each item's nearest axis as ``cone``, its ``cosine`` with it, and its ``length``."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in tiles(batch):
-                lengths, directions = polar(as_matrix(tile["vector"]))
-                cosines = directions @ axes.T
-                added = [cosines.argmax(axis=1), cosines.max(axis=1), lengths]
-                names = [*tile.schema.names, "cone", "cosine", "length"]
-                yield pa.record_batch([*tile.columns, *added], names=names)
-
-    schema = "id string, vector array<double>, cone bigint, cosine double, length double"
-    return items.mapInArrow(assign, schema)
-
-
-def _plan_visits(so_far: DataFrame, axes: np.ndarray, cones: pa.Table, k: int) -> DataFrame:
-    """One row per query and cone that may hold an item as good as the query's ``floor``."""
-    cone_ids, longest = cones["cone"].to_numpy(), cones["length"].to_numpy()
-    axes = axes[cone_ids]
-    rim_cosine = np.clip(cones["cosine"].to_numpy() - SLACK, -1.0, 1.0)
-    rim_sine = np.sqrt(1.0 - rim_cosine**2)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in tiles(batch):
-                lengths, directions = polar(as_matrix(tile["vector"]))
-                cosine = np.clip(directions @ axes.T, -1.0, 1.0)
-                to_rim = cosine * rim_cosine + np.sqrt(1.0 - cosine**2) * rim_sine
-                closest = np.where(cosine >= rim_cosine, 1.0, to_rim)
-                bound = lengths[:, None] * longest * (closest + SLACK)
-                rows, reached = np.nonzero(bound >= tile["floor"].to_numpy()[:, None])
-                yield tile.take(rows).append_column("cone", pa.array(cone_ids[reached]))
-
-    floor = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
-    return (
-        so_far.select("query_id", "vector", floor.alias("floor"))
-        .where(norm("vector") * float(longest.max()) * (1 + SLACK) >= F.col("floor"))
-        .mapInArrow(route, "query_id string, vector array<double>, floor double, cone bigint")
-    )
-
-
 def _merge(so_far: DataFrame, further: DataFrame, k: int) -> DataFrame:
     """Fold the further matches into the lists of the queries that have any."""
     lists = so_far.select("query_id", "matches")

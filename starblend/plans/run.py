@@ -170,12 +170,16 @@ class Run:
         recorded = self._recommender.facts["trials"]
         return [Trial(FactorSettings(*settings), *result) for settings, *result in recorded]
 
+    @cached_property
+    def test_predictions(self) -> DataFrame:
+        """The test ratings with their ``prediction``, which is null for untrained ids."""
+        return self.model.predict(Facts(self.ratings.where(in_split(TEST))))
+
     @cached_property
     def test_errors(self) -> Row:
         """The recommender's errors on the test ratings, and those of the training mean."""
         mean = self.training_ratings.agg(F.avg("enhanced_rating")).first()[0]
-        predicted = self.model.predict(Facts(self.ratings.where(in_split(TEST))))
-        return prediction_errors(predicted, baseline=mean)
+        return prediction_errors(self.test_predictions, baseline=mean)
 
     def model_info(self) -> DataFrame:
         """One row: the recommender's settings, the sizes of its data and its test error."""

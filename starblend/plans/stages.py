@@ -79,6 +79,7 @@ class StageLog:
 
     def events(self, name: str, state: str) -> list[dict]:
         """The records of a stage being 'started' or 'finished', oldest first."""
+        self._events += self._journal.records(start=len(self._events))
         of_stage = (event for event in self._events if event["stage"] == name)
         return [event for event in of_stage if event["state"] == state]
 

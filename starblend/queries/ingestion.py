@@ -9,7 +9,7 @@ from starblend.analytics.catalog import base_reviews, head, product_titles
 from starblend.plans.staging import LineStaging, stage_inputs
 from starblend.queries.sql_parts import ARRIVALS, COMPLETE, IS_COMPLETE, TITLES, json_objects
 from starblend.reporting import report
-from starblend.sources.inputs import Inputs
+from starblend.sources.inputs import Inputs, is_complete
 from starblend.sources.json_lines import parse_product_lines, parse_review_lines
 from starblend.sources.scratch import output_path
 
@@ -81,10 +81,10 @@ def load_base_reviews(
     """Stage reviews and catalogue, and return the complete reviews with product titles."""
     folder = output_path(spark, output_dir, "staging")
     reviews, products = stage_inputs(Inputs(spark, data_dir), folder)
-    base = base_reviews(reviews, product_titles(products))
-    ratings = overview.rating_distribution(base).drop("share").take(_RATINGS_LOGGED)
-    report("dataset", **overview.dataset_stats(base).first().asDict(), ratings=dict(ratings))
-    return base
+    complete = reviews.where(is_complete())
+    ratings = overview.rating_distribution(complete).drop("share").take(_RATINGS_LOGGED)
+    report("dataset", **overview.dataset_stats(complete).first().asDict(), ratings=dict(ratings))
+    return base_reviews(reviews, product_titles(products))
 
 
 BASE_REVIEWS_SQL = f"""
@@ -109,7 +109,7 @@ WHERE {IS_COMPLETE}
 
 
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per check, the rows that loading drops or should raise an eyebrow at."""
+    """Count, per check, the rows that loading drops and the suspicious ones that it keeps."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog()
     of_reviews = audits.review_checks(inputs.raw_reviews(), catalog)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.analytics import overview, sentiment
+from starblend.analytics import overview, sentiment, vocabulary
 from starblend.analytics.catalog import with_display_title
 from starblend.functions.ratings import enhanced_rating, is_opinionated, sentiment_label
 from starblend.functions.splits import TEST, in_split
+from starblend.functions.text import with_terms
 from starblend.models.matrix import PAIR
 from starblend.models.metrics import confusion_by_threshold
 from starblend.models.sentiment import UNDECIDED, score_out_of_fold, sentiment_split
+from starblend.operators.layout import spread
 from starblend.plans.run import Run
 from starblend.queries.sql_parts import COMPLETE
 from starblend.reporting import report
@@ -135,6 +137,23 @@ def rating_text_mismatches(
 ) -> DataFrame:
     """Find the reviews whose text strongly contradicts their stars."""
     run = Run(spark, data_dir, run_dir)
-    return sentiment.with_texts(sentiment.mismatches(run.scored), run.raw_reviews).select(
-        "review_id", *PAIR, "rating", "text", "sentiment_score", "enhanced_rating", "mismatch"
-    )
+    # Scoring the texts again takes one scan; joining stored scores to them would shuffle them all.
+    return sentiment.mismatches(run.sentiment_model.score(run.reviews))
+
+
+def sentiment_calibration(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None
+) -> DataFrame:
+    """Check on the test rows whether scores are true probabilities, as the blend assumes."""
+    return sentiment.calibration(Run(spark, data_dir, run_dir).scored.where(in_split(TEST)))
+
+
+def sentiment_feature_weights(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None
+) -> DataFrame:
+    """Read the model: each bucket's main term, and what one use adds to the log odds."""
+    run = Run(spark, data_dir, run_dir)
+    model = run.sentiment_model
+    reviews = with_terms(spread(run.reviews), model.stop_words)
+    buckets = vocabulary.bucket_collisions(reviews, len(model.idf))
+    return buckets.withColumn("weight", model.weights()[F.col("bucket")])

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loops and streams repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -12,7 +12,7 @@ class Location:
     """A path together with its Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.fs = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -68,9 +68,9 @@ class Journal:
         """The record with this number."""
         return json.loads(self._record(number).read_text())
 
-    def records(self) -> list[dict]:
-        """All records, oldest first."""
-        return [self.read(number) for number in range(len(self))]
+    def records(self, start: int = 0) -> list[dict]:
+        """The records from number ``start`` on, oldest first."""
+        return [self.read(number) for number in range(start, len(self))]
 
     def last(self) -> dict | None:
         """The newest record, if there is one."""

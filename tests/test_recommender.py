@@ -46,6 +46,18 @@ def test_the_recommender_beats_the_mean_on_held_out_ratings(sample):
     assert info.train_ratings / info.num_ratings == pytest.approx(0.8, abs=0.02)
 
 
+def test_errors_by_activity_match_grouping_by_hand(shop):
+    rows = shop.trained_frame(recommender.holdout_predictions)
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"].dropna()
+    expected = []
+    for kind, column in (("user", "user_id"), ("product", "parent_asin")):
+        counts = test[column].map(train[column].value_counts())
+        for band, chosen in test.groupby(counts.map(lambda n: 2 ** (n.bit_length() - 1))):
+            errors = chosen.prediction - chosen.enhanced_rating
+            expected.append((kind, int(band), len(chosen), rmse(errors)))
+    assert_same_rows(shop.trained_rows(recommender.recommender_error_by_activity), expected)
+
+
 def test_an_infinite_rating_is_never_trained_on(spark):
     rows = spark.range(50).select(F.col("id").alias("review_id"), F.lit(math.inf).alias("rating"))
     assert rows.select(rating_split()).distinct().collect() == [("test",)]

@@ -14,7 +14,7 @@ from starblend.functions.text import clean_text
 from starblend.models.sentiment import SentimentModel, count_terms, fit_sentiment, score_out_of_fold
 from starblend.queries import sentiment
 from starblend.settings import SentimentSettings
-from tests.brute_force import assert_same_rows, auc, clean
+from tests.brute_force import assert_same_rows, auc, bucket, clean, tokens
 
 SCHEMA = "review_id long, user_id string, parent_asin string, rating double, text string"
 BRIEF = SentimentSettings(max_iter=10)
@@ -171,3 +171,21 @@ def test_mismatches_are_the_confident_contradictions(shop):
     )
     found = shop.trained_frame(sentiment.rating_text_mismatches)
     assert_same_rows(found.values.tolist(), expected[found.columns].values.tolist())
+
+
+def test_calibration_compares_scores_with_labels_of_test_rows(shop):
+    test = shop.scored[shop.scored.split == "test"]
+    expected = [
+        (int(score_bin), len(rows), rows.sentiment_score.mean(), (rows.rating >= 4).mean())
+        for score_bin, rows in test.groupby(np.minimum(np.floor(test.sentiment_score * 10), 9))
+    ]
+    assert_same_rows(shop.trained_rows(sentiment.sentiment_calibration), expected)
+
+
+def test_feature_weights_add_up_to_the_scores(sample):
+    weights = {r.bucket: r.weight for r in sample.trained_rows(sentiment.sentiment_feature_weights)}
+    intercept = sample.run().sentiment_model.intercept
+    for row in sample.scored.itertuples():
+        margin = sum(weights[bucket(token)] for token in tokens(row.text, sample.stop_words))
+        expected = (1 + math.tanh((intercept + margin) / 2)) / 2
+        assert row.sentiment_score == pytest.approx(expected)

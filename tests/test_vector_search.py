@@ -90,3 +90,17 @@ def test_a_tail_that_cannot_compete_is_not_visited(spark):
     nothing = small_table(spark, [], "query string, item string")
     found = best_matches(queries, items, nothing, 2, SearchLimits(head=10)).collect()
     assert_same_rows(found, [("q", [("i29", 29.0), ("i28", 28.0)])])
+
+
+def test_the_shortest_items_win_when_all_point_away(spark):
+    schema = "id string, vector array<double>"
+    items = {f"i{n:02d}": [float(n), 0.0] for n in range(1, 30)}
+    items.update({f"long{n}": [5.0, 100.0 + n] for n in range(10)})
+    found = best_matches(
+        small_table(spark, [("q", [-1.0, 0.0])], schema),
+        small_table(spark, items.items(), schema),
+        small_table(spark, [], "query string, item string"),
+        2,
+        SearchLimits(head=8, cone=1),
+    )
+    assert_same_rows(found.collect(), [("q", [("i01", -1.0), ("i02", -2.0)])])
