@@ -51,6 +51,7 @@ def tfidf_entries(counted: DataFrame) -> DataFrame:
     entries = counted.select("review_id", F.inline(bucket_counts(F.col("term_counts"))))
     documents = counted.agg(F.count("*")).scalar()
     idf = inverse_frequency(documents, F.col("count")).alias("idf")
+    # The number of buckets is a setting, so this side does not grow with the data.
     per_bucket = entries.groupBy("bucket").count().select("bucket", idf)
     return entries.join(F.broadcast(per_bucket), "bucket").select(
         "review_id",

@@ -14,9 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.models.matrix import PAIR, PRODUCT, USER, as_kind
+from starblend.models.matrix import PAIR, PRODUCT, USER, as_kind, by_entity
 from starblend.operators.joins import Facts, PinnedFacts, lookup
-from starblend.reporting import report
+from starblend.reporting import logger, report
 from starblend.sources.scratch import IterationState, materialize
 
 MAX_ITERATIONS = 1000
@@ -26,7 +26,7 @@ def fit_biases(reviews: DataFrame, penalty: float = 10.0, tolerance: float = 1e-
     """Every user and product with its ``review_count`` and ``adjusted_rating``: mean plus bias.
 
     The biases minimise the squared error plus ``penalty`` times their own squares, and each is
-    within ``tolerance`` of its value at the true minimum.
+    within ``tolerance`` of its value at the true minimum. With an infinite rating all are NaN.
     """
     if not penalty > 0:
         raise ValueError(f"penalty must be positive, got {penalty!r}")
@@ -34,7 +34,9 @@ def fit_biases(reviews: DataFrame, penalty: float = 10.0, tolerance: float = 1e-
     cells = materialize(cells, "cells")
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
     if not math.isfinite(mean):
-        raise ValueError("biases are undefined, because a rating is infinite")
+        logger.warning("biases are undefined, because a rating is infinite")
+        counts = by_entity(cells).agg(F.sum("n").alias("review_count"))
+        return counts.withColumn("adjusted_rating", F.lit(math.nan))
 
     excess = F.col("total") - F.col("n") * mean
     per_user = cells.groupBy("user_id").agg(

@@ -18,8 +18,8 @@ from starblend.operators.least_squares import non_negative_solution, normal_equa
 from starblend.settings import SEED, FactorSettings
 from starblend.sources.scratch import IterationState, materialize, shared_folder
 
-# MLlib solves each vector in one task, so a user or product with more ratings is split.
-MAX_RATINGS_PER_VECTOR = 2_000_000
+# Any task copes with this many ratings, and shards of more than half as many learn alike.
+MIN_SHARDED_RATINGS = 100_000
 
 _PARTNER = {USER: PRODUCT, PRODUCT: USER}
 
@@ -102,34 +102,41 @@ def fit_factors(
     mappings: DataFrame,
     settings: FactorSettings = FactorSettings(),
     seed: int = SEED,
-    max_ratings_per_vector: int = MAX_RATINGS_PER_VECTOR,
+    max_ratings_per_vector: int | None = None,
 ) -> FactorModel:
     """Fit all given rows of a rating matrix. Repeated pairs are separate observations.
 
-    A user or product with very many ratings is trained as several shards, each with a random share
-    of them, and gets its one vector from an exact solve over all its ratings at the end.
+    MLlib solves each vector in one task. A user or product with more ratings than a block's share,
+    or than ``max_ratings_per_vector``, is therefore trained as several shards, each with a random
+    part of them. The last iteration then runs without shards and gives it a single vector.
     """
-    spark = ratings.sparkSession
     rating_count = ratings.count()
     if rating_count == 0:
-        nothing = small_table(spark, [], "kind string, id string, factors array<double>")
-        return FactorModel.from_table(nothing, settings)
-
-    crowded = []
-    if rating_count > max_ratings_per_vector:
-        too_many = F.col("review_count") > max_ratings_per_vector
-        crowded = sorted(review_counts(ratings).where(too_many).collect())
-    if not crowded:
+        schema = "kind string, id string, factors array<double>"
+        return FactorModel.from_table(small_table(ratings.sparkSession, [], schema), settings)
+
+    block_size = rating_count // training_blocks(rating_count)
+    limit = max_ratings_per_vector or max(MIN_SHARDED_RATINGS, block_size)
+    shards = _plan_shards(ratings, limit) if rating_count > limit else None
+    if shards is None:
         return _fit_indexed(ratings, rating_count, mappings, settings, seed)
 
+    all_but_last = replace(settings, max_iter=max(1, settings.max_iter - 1))
+    dealt_out = _split_crowded(ratings, shards)
+    model = _fit_indexed(dealt_out, rating_count, mappings, all_but_last, seed)
+    return continue_fit(replace(model.stored(), settings=settings), ratings, iterations=1)
+
+
+def _plan_shards(ratings: DataFrame, limit: int) -> DataFrame | None:
+    """The ids with more than ``limit`` ratings, if any: fewer per kind than ratings / ``limit``."""
+    crowded = review_counts(ratings).where(F.col("review_count") > limit)
     plan, offset = [], 0
-    for kind, entity_id, count in crowded:
-        shard_count = math.ceil(count / max_ratings_per_vector)
+    for kind, entity_id, count in sorted(crowded.collect()):
+        shard_count = math.ceil(count / limit)
         plan.append((kind, entity_id, shard_count, offset))
         offset += shard_count - 1
-    shards = small_table(spark, plan, "kind string, id string, shards int, offset int")
-    model = _fit_indexed(_split_crowded(ratings, shards), rating_count, mappings, settings, seed)
-    return _reunite_crowded(model.stored(), ratings, shards)
+    schema = "kind string, id string, shards int, offset int"
+    return small_table(ratings.sparkSession, plan, schema) if plan else None
 
 
 def _fit_indexed(
@@ -173,18 +180,6 @@ def _split_crowded(ratings: DataFrame, shards: DataFrame) -> DataFrame:
     return ratings
 
 
-def _reunite_crowded(model: FactorModel, ratings: DataFrame, shards: DataFrame) -> FactorModel:
-    for kind, column in ID_COLUMNS.items():
-        crowded = of_kind(shards, kind)
-        if crowded.isEmpty():
-            continue
-        solved = model.solve(kind, Facts(ratings.join(F.broadcast(crowded), column, "left_semi")))
-        solved = materialize(solved.drop("observations"), "crowded-factors")
-        others = model.vectors(kind).join(F.broadcast(crowded), column, "left_anti")
-        model = model.with_vectors(kind, others.unionByName(solved))
-    return model
-
-
 def continue_fit(model: FactorModel, ratings: DataFrame, iterations: int) -> FactorModel:
     """Run more ALS iterations from a model's factors, which MLlib cannot do.
 

@@ -47,8 +47,8 @@ def similar_sets(elements: DataFrame, threshold: float, min_size: int) -> DataFr
         .where(F.least("low_size", "high_size") / F.greatest("low_size", "high_size") >= threshold)
         .distinct()
     )
-    similar = _measure(candidates, contents).where(F.col("jaccard") >= threshold)
-    return _restore_copies(similar, sets)
+    measured = _measure(materialize(candidates, "candidate-sets"), contents)
+    return _restore_copies(measured.where(F.col("jaccard") >= threshold), sets)
 
 
 def _group_copies(elements: DataFrame, min_size: int) -> DataFrame:
@@ -102,7 +102,9 @@ def _signatures(contents: DataFrame, threshold: float, min_size: int) -> DataFra
 
 def _measure(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     """Count the common elements of each candidate pair, one row per element."""
-    members = contents.select("set_id", "element")
+    involved = candidates.select(F.explode(F.array("low", "high")).alias("set_id")).distinct()
+    members = lookup(contents, {"set_id": involved}, "left_semi", row_key=["element"])
+    members = materialize(members.select("set_id", "element"), "candidate-contents")
     either = F.col("low_size") + F.col("high_size") - F.col("shared")
     return (
         candidates.join(members.toDF("low", "element"), "low")

@@ -42,12 +42,14 @@ class SearchLimits:
         cone: Items that a cone should hold on average.
         cones: Most cones; their bounds are broadcast.
         block: Items, and queries, that one task compares at a time.
+        copies: Items with one and the same vector that are searched at first, beyond k.
     """
 
     head: int = 100_000
     cone: int = 2_000
     cones: int = 16_384
     block: int = 50_000
+    copies: int = 100
 
 
 def best_matches(
@@ -72,7 +74,58 @@ def best_matches(
     items = items.toDF("id", "vector")
     excluded = excluded.toDF("query_id", "id")
 
-    item_count = items.count()
+    repeats = items.groupBy("vector").count()
+    item_count, most_copies = repeats.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most_copies > k + limits.copies:
+        return _search_among_copies(queries, items, excluded, k, limits, item_count)
+    return _search(queries, items, excluded, k, limits, item_count)
+
+
+def explode_matches(matches: DataFrame, query: str, item: str, score: str) -> DataFrame:
+    """One row per match: the query id, ``rank`` from 1, the item id and the score, so named."""
+    return matches.select("query_id", F.posexplode("matches").alias("offset", "match")).select(
+        F.col("query_id").alias(query),
+        (F.col("offset") + 1).alias("rank"),
+        F.col("match.id").alias(item),
+        F.col("match.score").alias(score),
+    )
+
+
+def _search_among_copies(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    limits: SearchLimits,
+    item_count: int,
+) -> DataFrame:
+    """Search only the first ids of each repeated vector, since no bound can separate a tie.
+
+    Only a query that excludes many of those ids can need later ones; it searches all items.
+    """
+    depth = k + limits.copies
+    leading = materialize(top_per_group(items, ["vector"], ["id"], depth), "leading-copies")
+    cut_short = leading.where(F.col("rank") == depth).select("vector")
+    stand_ins = {"id": leading.join(cut_short, "vector", "left_semi").select("id")}
+    barred = lookup(excluded.distinct(), stand_ins, row_key=["query_id"], costly=True)
+    demanding = barred.groupBy("query_id").count().where(F.col("count") > limits.copies)
+    demanding = materialize(queries.join(demanding, "query_id", "left_semi"), "demanding-queries")
+
+    ordinary = queries.join(demanding, "query_id", "left_anti")
+    matches = _search(ordinary, leading.drop("rank"), excluded, k, limits, leading.count())
+    if demanding.isEmpty():
+        return matches
+    return matches.unionByName(_search(demanding, items, excluded, k, limits, item_count))
+
+
+def _search(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    limits: SearchLimits,
+    item_count: int,
+) -> DataFrame:
     if item_count <= limits.head:
         return _search_head(queries, items, excluded, k).drop("vector")
 
@@ -86,16 +139,6 @@ def best_matches(
     return _merge(so_far, _search_cones(visits, cones, excluded, k, limits.block), k)
 
 
-def explode_matches(matches: DataFrame, query: str, item: str, score: str) -> DataFrame:
-    """One row per match: the query id, ``rank`` from 1, the item id and the score, so named."""
-    return matches.select("query_id", F.posexplode("matches").alias("offset", "match")).select(
-        F.col("query_id").alias(query),
-        (F.col("offset") + 1).alias("rank"),
-        F.col("match.id").alias(item),
-        F.col("match.score").alias(score),
-    )
-
-
 def _split_by_length(items: DataFrame, head_share: float) -> tuple[DataFrame, DataFrame]:
     """The longest items, from half of ``head_share`` up to all of it, and the others."""
     # The jitter orders vectors of equal length at random, so that a tie cannot straddle the cut.
@@ -196,6 +239,7 @@ def _search_cones(
 ) -> DataFrame:
     """The matches that each visit finds in each block of its cone, one row for each."""
     shards = visits.groupBy("cone").agg(F.ceil(F.count("*") / block).alias("shards"))
+    # One row per cone, so at most ``limits.cones``.
     grid = F.broadcast(shards.join(cones.bounds.select("cone", "blocks"), "cone"))
 
     def one_of(parts: str, key: str) -> Column:

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from starblend.analytics import graph
@@ -105,6 +104,8 @@ def test_biases_converge_quickly_when_one_pair_dominates(spark, odd, reported):
     assert reported("bias fit")["iterations"] < 20
 
 
-def test_biases_refuse_an_infinite_rating(spark):
-    with pytest.raises(ValueError, match="infinite"):
-        fit_biases(spark.createDataFrame([(1, "u", "p", math.inf)], RATING_COLUMNS))
+def test_an_infinite_rating_makes_biases_undefined_with_a_warning(spark, caplog):
+    rows = fit_biases(spark.createDataFrame([(1, "u", "p", math.inf)], RATING_COLUMNS)).collect()
+    assert_same_rows([row[:3] for row in rows], [("user", "u", 1), ("product", "p", 1)])
+    assert all(math.isnan(row.adjusted_rating) for row in rows)
+    assert "infinite" in caplog.text

@@ -59,6 +59,7 @@ def made_up_vectors(rng, shape, prefix, count):
     [
         ("positive", SearchLimits()),
         ("positive", SearchLimits(head=20, cone=15, block=25)),
+        ("unit", SearchLimits(copies=3)),
         ("unit", SearchLimits(head=40, cone=10, block=30)),
         ("signed", SearchLimits(head=3, cone=10, cones=5, block=40)),
     ],
@@ -104,3 +105,11 @@ def test_the_shortest_items_win_when_all_point_away(spark):
         SearchLimits(head=8, cone=1),
     )
     assert_same_rows(found.collect(), [("q", [("i01", -1.0), ("i02", -2.0)])])
+
+
+def test_a_huge_group_of_equal_items_is_not_scored_for_every_query(spark):
+    items = spark.range(300_000).selectExpr("format_string('i%06d', id) AS id", "array(1D, 2D)")
+    queries = spark.range(50_000).selectExpr("string(id)", "array(1D, double(id))")
+    excluded = items.where("id < 'i200000'").selectExpr("'7'", "id")
+    found = best_matches(queries, items, excluded, 2).groupBy("matches.id").count().collect()
+    assert_same_rows(found, [(["i000000", "i000001"], 49_999), (["i200000", "i200001"], 1)])
