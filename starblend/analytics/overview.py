@@ -98,7 +98,8 @@ def top_users(reviews: DataFrame, count: int = 10) -> DataFrame:
 
 def top_products(reviews: DataFrame, titles: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most reviews, ties by smaller id, with their titles."""
-    titled = with_display_title(_most_reviews(reviews, "parent_asin", count), titles)
+    leaders = _most_reviews(reviews, "parent_asin", count)
+    titled = with_display_title(leaders, titles)
     return titled.select("rank", "parent_asin", "product_title", "review_count")
 
 

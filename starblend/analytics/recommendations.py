@@ -9,7 +9,7 @@ from starblend.functions.numeric import comparable, share
 from starblend.functions.ratings import clip_to_stars
 from starblend.models.factorization import FactorModel
 from starblend.models.matrix import PAIR, USER
-from starblend.operators.joins import Facts, fits_broadcast
+from starblend.operators.joins import Facts, narrowed
 from starblend.operators.ranking import first_rows, top_per_group
 from starblend.operators.unseen import first_unseen
 from starblend.operators.vector_search import best_matches, explode_matches
@@ -27,8 +27,7 @@ def predicted_rating() -> Column:
 
 def _reviewed_by(users: DataFrame, history: DataFrame) -> DataFrame:
     """Reviewed pairs that cover these users; for a few users, only theirs are shuffled."""
-    users, pairs = users.select("user_id"), history.select(*PAIR)
-    return pairs.join(users, "user_id", "left_semi") if fits_broadcast(users) else pairs
+    return narrowed(history.select(*PAIR), users, "user_id")
 
 
 def _as_rows(matches: DataFrame) -> DataFrame:

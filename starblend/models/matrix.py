@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starblend.functions.ratings import enhanced_rating
-from starblend.operators.joins import lookup
+from starblend.operators.joins import lookup, narrowed
 from starblend.operators.ranking import with_position
 from starblend.settings import SENTIMENT_WEIGHT
 
@@ -61,7 +61,8 @@ def id_mappings(reviews: DataFrame) -> DataFrame:
 
 def new_id_mappings(mappings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Indexes for the ids of ``reviews`` that ``mappings`` lacks, following the old ones."""
-    unseen = review_counts(reviews).select(*ENTITY).join(mappings, ENTITY, "left_anti")
+    ids = review_counts(reviews).select(*ENTITY)
+    unseen = ids.join(narrowed(mappings, ids, *ENTITY), ENTITY, "left_anti")
     taken_per_kind = F.broadcast(mappings.groupBy("kind").agg(F.count("*").alias("taken")))
     index = F.col("position") + F.coalesce("taken", F.lit(0))
     return (

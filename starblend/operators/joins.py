@@ -23,6 +23,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``wanted``, found without a shuffle.
+
+    An outer or anti join cannot broadcast its small left side, so it would shuffle all of a large
+    right one. If ``wanted`` is too large to broadcast, the table is returned whole.
+    """
+    keys = wanted.select(*key)
+    return table.join(keys, list(key), "left_semi") if fits_broadcast(keys) else table
+
+
 class Facts:
     """The many side of such joins. It measures the skew of each key only once.
 
@@ -44,15 +54,18 @@ class Facts:
     def lookup(self, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
         """Join each dimension on the column it is listed under, in which it must be unique.
 
-        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A small dimension is left to Spark
-        to broadcast. Any other is shuffled, with each hot key spread over several tasks.
+        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. If either side is small, it is left
+        to Spark to broadcast. Otherwise both are shuffled, each hot key over several tasks.
         """
-        shuffled = {key for key, dimension in dimensions.items() if not fits_broadcast(dimension)}
+        large = {key for key, dimension in dimensions.items() if not fits_broadcast(dimension)}
+        shuffled = set() if large and fits_broadcast(self.rows) else large
         joined = self._rereadable if shuffled else self.rows
         for key, dimension in dimensions.items():
             if key in shuffled:
                 facts, dimension, on = self._shuffle_sides(joined, dimension, key)
                 joined = facts.join(dimension, on, how).drop("_salt")
+            elif key in large and how != "inner":
+                joined = joined.join(narrowed(dimension, self.rows, key), key, how)
             else:
                 joined = joined.join(dimension, key, how)
         return joined

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.models.matrix import PAIR, new_id_mappings
+from starblend.operators.joins import narrowed
 from starblend.operators.ranking import first_per_group
 from starblend.reporting import report
 from starblend.sources.json_lines import OK, parse_title_lines
@@ -29,7 +30,8 @@ def _merge(table: KeyedTable, incoming: DataFrame, compared: Column, replaces: C
 
     ``replaces`` sees the value of ``compared`` in the stored row as the column ``stored``.
     """
-    stored = table.read().select(*table.key, compared.alias("stored"))
+    stored = narrowed(table.read(), incoming, *table.key)
+    stored = stored.select(*table.key, compared.alias("stored"))
     change = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
     marked = incoming.join(stored, table.key, "left").withColumn("change", change)
     changes = materialize(marked.where(F.isnotnull("change")).drop("stored"), "changes")

@@ -14,6 +14,7 @@ from starblend.analytics.graph import drop_sparse
 from starblend.analytics.recommendations import recommend
 from starblend.analytics.sentiment import product_profiles
 from starblend.analytics.serving import with_product_facts
+from starblend.functions.ratings import enhanced_rating
 from starblend.functions.splits import TEST, TRAIN, in_split
 from starblend.models.factorization import FactorModel, fit_factors, rating_split
 from starblend.models.matrix import PRODUCT, USER, id_mappings, rating_matrix
@@ -103,6 +104,13 @@ class Run:
         """The classifier's area under the ROC curve on its test rows."""
         return area_under_roc(self.scored.where(in_split(TEST)))
 
+    def score_new(self, deliveries: DataFrame) -> DataFrame:
+        """Each complete review of a batch or stream once, with its score and enhanced rating."""
+        # Scoring the few redeliveries as well is cheaper than shuffling every text to drop them.
+        scored = self.sentiment_model.score(deliveries).drop("text").dropDuplicates(["review_id"])
+        blend = enhanced_rating(weight=self.settings.sentiment_weight)
+        return scored.withColumn("enhanced_rating", blend)
+
     # Matrix
 
     @cached_property

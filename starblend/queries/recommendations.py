@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starblend.analytics import recommendations, serving
 from starblend.analytics.catalog import product_titles, with_display_title
-from starblend.functions.ratings import enhanced_rating
 from starblend.operators.joins import lookup
+from starblend.operators.layout import spread
 from starblend.plans.run import Run
 from starblend.queries.sql_parts import COMPLETE, DISPLAY_TITLE, TITLES
 from starblend.settings import DEFAULT_LIST_LENGTH, MAX_LIST_LENGTH, require_count
@@ -156,6 +156,6 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, run_dir: str | None =
     """Recommend to users who first appear in the new reviews, without retraining."""
     run = Run(spark, data_dir, run_dir)
     known = {"user_id": run.scored.select("user_id").distinct()}
-    scored = run.sentiment_model.score(lookup(run.inputs.new_reviews(), known, "left_anti"))
-    ratings = scored.drop("text").withColumn("enhanced_rating", enhanced_rating())
+    arrivals = run.score_new(spread(run.inputs.deliveries()))
+    ratings = lookup(arrivals, known, "left_anti", costly=True)
     return recommendations.fold_in(run.model, materialize(ratings, "newcomer-ratings"))

@@ -92,8 +92,7 @@ def evaluate_sentiment_model(
 def score_new_reviews(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Score new reviews with the saved model of the earlier ones."""
     run = Run(spark, data_dir, run_dir)
-    scored = run.sentiment_model.score(run.inputs.new_reviews())
-    return scored.drop("text").withColumn("enhanced_rating", enhanced_rating())
+    return run.score_new(spread(run.inputs.deliveries()))
 
 
 def out_of_fold_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,14 @@ class Inputs:
         """
         return materialize(self.reviews().drop("text"), "ratings")
 
-    def new_reviews(self, *extra: str) -> DataFrame:
-        """The complete rows of the feed that follows the reviews, without redeliveries."""
+    def deliveries(self, *extra: str) -> DataFrame:
+        """The complete rows of the feed that follows the reviews; a review may come again."""
         feed = self.table("new_reviews", "review_id", *REQUIRED_COLUMNS, *extra)
-        return feed.where(is_complete()).dropDuplicates(["review_id"])
+        return feed.where(is_complete())
+
+    def new_reviews(self, *extra: str) -> DataFrame:
+        """The complete reviews of the feed, each once."""
+        return self.deliveries(*extra).dropDuplicates(["review_id"])
 
     def catalog(self) -> DataFrame:
         """Product ids and titles; a product may have several rows or none."""

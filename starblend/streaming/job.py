@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies its session's settings as it starts, so two must not start at the same time.
+_starting = threading.Lock()
 
 
 class StreamJob:
@@ -50,7 +53,7 @@ class StreamJob:
             .foreachBatch(self._write)
             .option("checkpointLocation", f"{self.table.path}/_progress")
         )
-        with overridden(self.table.spark, STATE_SETTINGS):
+        with _starting, overridden(self.table.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

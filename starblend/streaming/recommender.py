@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from starblend.analytics.serving import answer_requests
 from starblend.functions.numeric import is_finite
-from starblend.functions.ratings import enhanced_rating
 from starblend.models.factorization import FactorModel
 from starblend.models.matrix import ENTITY, PAIR, PRODUCT, USER, as_kind, of_kind, review_counts
 from starblend.operators.joins import Facts
 from starblend.operators.least_squares import add_equations, non_negative_solution
 from starblend.plans.run import Run
+from starblend.sources.inputs import is_complete
 from starblend.sources.scratch import IterationState
 from starblend.sources.tables import KeyedTable, StoredTable
 from starblend.streaming.job import StreamJob
-from starblend.streaming.reviews import first_deliveries
 
 
 def answers_job(requests: DataFrame, lists: DataFrame, path: str) -> StreamJob:
@@ -55,9 +54,8 @@ def factor_updates_job(feed: DataFrame, run: Run, path: str) -> StreamJob:
         model = model.with_vectors(USER, of_kind(users, USER, factors="factors"))
         return users.unionByName(solve(PRODUCT, model.equations(PRODUCT, ratings)))
 
-    scored = run.sentiment_model.score(first_deliveries(feed).where(is_finite(F.col("rating"))))
-    target = enhanced_rating(weight=run.settings.sentiment_weight).alias("enhanced_rating")
-    return StreamJob(scored.select("review_id", *PAIR, target), table, update)
+    scored = run.score_new(feed.where(is_complete() & is_finite(F.col("rating"))))
+    return StreamJob(scored.select("review_id", *PAIR, "enhanced_rating"), table, update)
 
 
 def _trained_state(run: Run) -> DataFrame:

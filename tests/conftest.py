@@ -12,6 +12,8 @@ from starblend.session import SESSION_SETTINGS, overridden
 from tests.brute_force import Shop
 from tests.made_up_shop import odd_shop, write_tables
 
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,9 +42,11 @@ def sample(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory):
-    """A few hundred made-up reviews, skewed and full of odd rows."""
+    """A few hundred made-up reviews full of odd rows, joined as if too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_THRESHOLD, "-1")
     folder = odd_shop(tmp_path_factory.mktemp("odd shop"))
-    return Shop(spark, folder, str(tmp_path_factory.mktemp("odd-run")))
+    return Shop(session, folder, str(tmp_path_factory.mktemp("odd-run")))
 
 
 @pytest.fixture(scope="session")
@@ -55,15 +59,13 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Makes small tables take the joins that large ones take."""
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {BROADCAST_THRESHOLD: "-1"}):
         yield
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def shop(request):
-    """Each data folder in turn. The odd one is joined as if it were too large to broadcast."""
-    if request.param == "odd":
-        request.getfixturevalue("without_broadcasts")
+    """Each data folder in turn."""
     return request.getfixturevalue(request.param)
 
 

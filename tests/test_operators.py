@@ -43,6 +43,16 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, without_broadcas
     assert max(Counter(task for task, _ in rows).values()) < 6000 / 12
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_facts_filter_a_large_dimension_before_any_shuffle(spark, skewed, how, capsys):
+    dimension = spark.range(0, 10_000_000, 2).toDF("key")
+    joined = lookup(skewed, {"key": dimension}, how)
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    expected = skewed.join(dimension.where("key < 500"), "key", how)
+    assert_same_rows(joined.collect(), expected.collect())
+
+
 def test_pinned_facts_are_not_shuffled_again(spark, skewed, without_broadcasts, capsys):
     dimension = spark.range(300).toDF("key")
     with PinnedFacts(skewed) as facts:

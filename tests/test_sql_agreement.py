@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starblend.queries import (
@@ -56,6 +58,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request):
+    """The rows of all selected cases. Small jobs mostly wait, so several run at a time."""
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {}
+        for case in cases:
+            shop, job = request.getfixturevalue(case["shop"]), case["job"]
+            futures[shop, job] = pool.submit(shop.rows, job)
+    return futures
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(shop, job):
-    assert_same_rows(shop.rows(job), shop.sql(STATEMENTS[job]))
+def test_job_agrees_with_its_sql(results, shop, job):
+    assert_same_rows(results[shop, job].result(), shop.sql(STATEMENTS[job]))
