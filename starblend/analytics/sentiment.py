@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.ratings import enhanced_rating, is_negative, is_positive, sentiment_label
 from starblend.operators.histogram import histogram
+from starblend.operators.layout import computed_once
 
 
 def score_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
@@ -75,6 +76,7 @@ def mismatches(scored: DataFrame, doubt: float = 0.1) -> DataFrame:
     negative_text = is_positive() & (F.col("sentiment_score") < doubt)
     positive_text = is_negative() & (F.col("sentiment_score") > 1 - doubt)
     mismatch = F.when(negative_text, "negative_text").otherwise("positive_text")
+    scored = scored.withColumn("sentiment_score", computed_once(F.col("sentiment_score")))
     contradicting = scored.where(negative_text | positive_text)
     return contradicting.withColumns({"enhanced_rating": enhanced_rating(), "mismatch": mismatch})
 

@@ -6,7 +6,8 @@ import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,14 @@ def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
     return scan if planned_bytes(scan) > cores * MIN_SPLIT_BYTES else scan.repartition(cores, key)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters must not copy into the scan and compute again.
+
+    Spark pushes filters through projections and shuffles, but not through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def training_blocks(row_count: int) -> int:
     """Number of blocks for an iterative fit, in which both tasks and their size grow with the data.
 

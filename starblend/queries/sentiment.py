@@ -137,7 +137,7 @@ def rating_text_mismatches(
     """Find the reviews whose text strongly contradicts their stars."""
     run = Run(spark, data_dir, run_dir)
     # Scoring the texts again takes one scan; joining stored scores to them would shuffle them all.
-    return sentiment.mismatches(run.sentiment_model.score(run.reviews))
+    return sentiment.mismatches(run.sentiment_model.score(spread(run.reviews)))
 
 
 def sentiment_calibration(

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starblend.operators.layout import computed_once
 from starblend.operators.ranking import with_position
 
 OK = "ok"
@@ -52,8 +53,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_record(lines: DataFrame, schema: str) -> DataFrame:
     record = F.from_json("line", f"{schema}, _unparsed string", _STRICT_JSON)
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    return lines.withColumn("record", F.explode(F.array(record)))
+    return lines.withColumn("record", computed_once(record))
 
 
 def _is_parsed() -> Column:
