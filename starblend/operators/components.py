@@ -69,5 +69,6 @@ def _choose_leaders(edges: DataFrame, level: int, chunk_size: int) -> DataFrame:
             yield pa.record_batch({"node": ends.dictionary, "lot": lots[winners], "root": roots})
 
     lots = {f"{end}_lot": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
-    votes = edges.withColumns(lots).mapInArrow(elect, "node string, lot bigint, root string")
+    kind = edges.schema["a"].dataType.simpleString()
+    votes = edges.withColumns(lots).mapInArrow(elect, f"node {kind}, lot bigint, root {kind}")
     return votes.groupBy("node").agg(F.min(F.struct("lot", "root"))["root"].alias("root"))

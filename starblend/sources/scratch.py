@@ -63,20 +63,43 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, label))
 
 
+class Scratch:
+    """The intermediate tables of one job, as a context manager that removes them at its end.
+
+    A result that is read after the block must be written by ``materialize`` inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._written: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write rows to a new folder and return a scan of it."""
+        self._written.append(scratch_path(self.spark, label))
+        return _write_and_read(self.spark, rows, self._written[-1])
+
+    def release(self, keep: int = 0) -> None:
+        """Remove the tables written so far, except for the newest ``keep``."""
+        while len(self._written) > keep:
+            oldest = Location(self.spark, self._written.pop(0))
+            oldest.fs.delete(oldest.path, True)
+
+
 class IterationState:
     """Stores the successive states of a loop, keeping only the newest two on disk."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
+        self._scratch = Scratch(spark)
         self._label = label
-        self._written: list[Location] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return a scan of it."""
-        path = scratch_path(self._spark, self._label)
-        stored = _write_and_read(self._spark, rows, path)
-        self._written.append(Location(self._spark, path))
-        if len(self._written) > 2:
-            oldest = self._written.pop(0)
-            oldest.fs.delete(oldest.path, True)
+        stored = self._scratch.store(rows, self._label)
+        self._scratch.release(keep=2)
         return stored
