@@ -10,10 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starblend.llm.decontamination import flag_contaminated
 from starblend.llm.jaccard_join import JaccardSettings, similarity_components
 from starblend.llm.language_model import score_corpus
+from starblend.llm.licenses import LicenseModel
 from starblend.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from starblend.llm.mixing import Recipe, plan_mixture
+from starblend.llm.passages import find_repeated_passages, remove_passages
+from starblend.llm.quality import QualityModel
 from starblend.llm.top_k import quantize, top_inner_products
+from starblend.llm.toxicity import ToxicityModel
+
+TOXIC_FROM = 0.7
+
+# The mixture of the ready-made jobs: as many tokens as the corpus has, no document over twice.
+TRAINING_MIX = Recipe(
+    domains={
+        **{f"src{number}": "reference" for number in range(10, 15)},
+        **{f"src{number}": "books" for number in range(15, 20)},
+    },
+    default_domain="web",
+    domain_weights={"web": 0.5, "reference": 0.3, "books": 0.2},
+    language_weights={"en": 5, "de": 2, "fr": 2, "es": 1},
+    max_epochs=2,
+)
 
 _LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS_SQL = rf"""
@@ -26,6 +46,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from the labels of two thirds of them."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = ToxicityModel.fit(documents, labels.where(~held_out)).score(documents)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold half or more of a benchmark item, in any order."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(documents, items)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality and say whether to keep it, without using any label."""
+    documents = read_table(spark, data_dir, "documents")
+    return QualityModel.fit(documents).score(documents)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that nearly repeat earlier ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return remove_passages(documents, find_repeated_passages(documents))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the uses of documents that give each domain, language and source its share of tokens."""
+    return plan_mixture(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that each document declares."""
+    documents = read_table(spark, data_dir, "documents")
+    return LicenseModel.fit(documents).scan(documents)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles agree to 90% or more."""
     settings = JaccardSettings(shingle_words=3, min_percent=90)
