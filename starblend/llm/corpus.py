@@ -19,6 +19,8 @@ from starblend.sources.scratch import Scratch
 _STEP_SETTINGS = {
     # Every step ends in a stored table, so its shuffle files are of no use afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only lie in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Joins between stored tables rely on this to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
