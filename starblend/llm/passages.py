@@ -87,17 +87,10 @@ def find_repeated_passages(
     with stored_steps(documents.sparkSession) as scratch:
         stretches = scratch.store(_shared_stretches(documents, settings, scratch), "stretches")
         scratch.release(keep=1)
-        posted = scratch.store(_signatures(stretches, settings), "signatures")
-        posted = posted.select(*_STRETCH, F.explode("signatures").alias("signature"))
-        holders = posted.groupBy("signature").agg(
-            F.min(F.struct(*_STRETCH)).alias("first"), F.max("doc_id").alias("last_doc")
-        )
-        firsts = holders.where("first.doc_id < last_doc").select("signature", "first.*")
-        firsts = scratch.store(firsts.toDF("signature", *_SOURCE), "first-holders")
-
-        pairs = posted.join(firsts, "signature").where("source_doc_id < doc_id")
-        pairs = pairs.select(*_STRETCH, *_SOURCE).distinct().join(stretches, list(_STRETCH))
-        pairs = pairs.join(stretches.toDF(*_SOURCE, "source_shingles"), list(_SOURCE))
+        with Scratch(documents.sparkSession) as index:
+            pairs = scratch.store(_pairs(stretches, settings, index), "stretch-pairs")
+        for side in ("source_", ""):
+            pairs = _with_shingles(pairs, stretches, side, settings.span)
         return materialize(_verified(pairs, settings).distinct(), "repeated-passages")
 
 
@@ -178,21 +171,50 @@ def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[p
         yield from (batch[part] for part in portions(weights, _SHINGLES_AT_ONCE))
 
 
-def _signatures(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The distinct min-hashes of each stretch's compact windows."""
+def _pairs(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
+    """Each stretch with the first holders of its min-hashes, and where in both those stand."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
             shingles = Ragged.of_hashes(rows["shingles"])
             windows = compact_windows(shingles, settings.span, settings.n_hashes)
-            owners = np.concatenate([each.rows for each in windows])
-            values = np.concatenate([each.signatures for each in windows])
-            by_row = values[np.argsort(owners, kind="stable")]
-            signatures = Ragged(by_row, bounds_of(np.bincount(owners))).to_arrow()
-            yield rows.select(_STRETCH).append_column("signatures", signatures)
-
-    signed = stretches.mapInArrow(sign, "doc_id bigint, start bigint, signatures array<bigint>")
-    return signed.withColumn("signatures", F.array_distinct("signatures"))
+            centres = np.concatenate([each.centres for each in windows])
+            signatures = np.concatenate([each.signatures for each in windows])
+            order = np.argsort(centres)
+            bounds = np.searchsorted(centres[order], shingles.bounds)
+            lists = (signatures[order], shingles.positions()[centres[order]])
+            columns = [*rows.select(_STRETCH), *(Ragged(each, bounds).to_arrow() for each in lists)]
+            yield pa.record_batch(columns, [*_STRETCH, "signature", "place"])
+
+    schema = "doc_id bigint, start bigint, signature array<bigint>, place array<bigint>"
+    posted = scratch.store(stretches.mapInArrow(sign, schema), "signatures")
+    posted = posted.select(*_STRETCH, F.inline(F.arrays_zip("signature", "place")))
+    holders = posted.groupBy("signature").agg(
+        F.min(F.struct(*_STRETCH, "place")).alias("first"), F.max("doc_id").alias("last_doc")
+    )
+    firsts = holders.where("first.doc_id < last_doc").select("signature", "first.*")
+    firsts = scratch.store(firsts.toDF("signature", *_SOURCE, "source_place"), "first-holders")
+    extents = (
+        extreme(f"{side}place").alias(side + name)
+        for side in ("", "source_")
+        for name, extreme in (("low", F.min), ("high", F.max))
+    )
+    collisions = posted.join(firsts, "signature").where("source_doc_id < doc_id")
+    return collisions.groupBy(*_STRETCH, *_SOURCE).agg(*extents)
+
+
+def _with_shingles(pairs: DataFrame, stretches: DataFrame, side: str, span: int) -> DataFrame:
+    """Add the part of one side's stretch around the collisions, and move its start there.
+
+    The part holds every span with a collision. It reaches further the more they cover, to take in
+    the edges of a long copy whose min-hashes first occur elsewhere.
+    """
+    doc_id, start, shingles, low, high = (side + name for name in (*stretches.columns, "low", "high"))
+    margin = span + F.col("high") - F.col("low")
+    first = F.greatest(F.col(low) - margin, F.lit(0))
+    part = F.slice(shingles, (first + 1).cast("int"), (F.col(high) + margin - first + 1).cast("int"))
+    joined = pairs.join(stretches.toDF(doc_id, start, shingles), [doc_id, start])
+    return joined.withColumns({start: F.col(start) + first, shingles: part})
 
 
 def _verified(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
