@@ -68,6 +68,11 @@ class Ragged:
         values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         return cls(values, bounds_of(list_lengths(lists)))
 
+    @classmethod
+    def by_row(cls, values: np.ndarray, rows: np.ndarray, count: int) -> Ragged:
+        """``count`` rows, from values whose row numbers are given and ascend."""
+        return cls(values, bounds_of(np.bincount(rows, minlength=count)))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -193,7 +193,8 @@ def _excerpts(
         ends_seed[np.flatnonzero(places >= min_match - 1)[passed]] = True
         ended = bounds_of(ends_seed)
         covered = ended[min_match:] > ended[:-min_match]
-        kept = (seeds.where(passed), words.where(covered), Ragged(places, words.bounds).where(covered))
+        excerpt = words.where(covered)
+        kept = (seeds.where(passed), excerpt, Ragged(places[covered], excerpt.bounds))
         columns = [rows["doc_id"], *(part.to_arrow() for part in kept)]
         excerpts = pa.record_batch(columns, ["doc_id", "seeds", "words", "places"])
         return excerpts.filter(pa.array(kept[0].lengths() > 0))

@@ -149,8 +149,8 @@ def _group_members(classes: DataFrame, settings: JaccardSettings, scratch: Scrat
     lengths = entries.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
 
     position = (F.col("unshared") + F.col("at")).alias("position")
-    members = entries.join(scratch.store(lengths, "list-lengths"), "token").groupBy("set_id", "size")
-    members = members.agg(
+    listed = entries.join(scratch.store(lengths, "list-lengths"), "token")
+    members = listed.groupBy("set_id", "size").agg(
         F.max(F.struct("length", "token"))["token"].alias("family"),
         F.collect_list(F.struct("token", "length", position)).alias("prefix"),
     )

@@ -77,7 +77,7 @@ class Templates:
 
     def similarities(self, features: SparseRows, rows: np.ndarray) -> np.ndarray:
         """For some paragraphs and each family, the largest share held of one template's pairs."""
-        held = Ragged(features.columns, bounds_of(np.bincount(features.rows, None, features.shape[0])))
+        held = Ragged.by_row(features.columns, features.rows, features.shape[0])
         sizes, best = self._pairs.sum(axis=0), np.zeros((len(rows), len(self.families)))
         for row, shares in zip(rows, best):
             np.maximum.at(shares, self._classes, self._pairs[held[row]].sum(axis=0) / sizes)
@@ -185,8 +185,8 @@ class LicenseModel:
         """
         scanned = texts_of(documents).select("doc_id", self.column().alias("findings"))
         families = F.array_distinct(F.filter("findings", lambda one: one.confirmed)["family"])
-        first = F.coalesce(F.get(families, 0), F.lit(UNKNOWN))
-        return scanned.select("doc_id", first.alias("license"), families.alias("families"), "findings")
+        first = F.coalesce(F.get(families, 0), F.lit(UNKNOWN)).alias("license")
+        return scanned.select("doc_id", first, families.alias("families"), "findings")
 
 
 def _paragraphs(texts: Ragged) -> Ragged:

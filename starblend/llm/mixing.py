@@ -80,13 +80,11 @@ class Recipe:
 def allocate(recipe: Recipe, tokens: Mapping[Leaf, int]) -> dict[Leaf, int]:
     """The budget of each (language, source) leaf, given how many tokens it holds."""
 
+    def is_wanted(leaf: Leaf) -> bool:
+        return all(level.get(node, 1) for level, node in zip(recipe.weights, recipe.path(*leaf)))
+
     def capacity(leaves: Sequence[Leaf]) -> int:
-        wanted = (
-            leaf
-            for leaf in leaves
-            if all(weights.get(node, 1) for weights, node in zip(recipe.weights, recipe.path(*leaf)))
-        )
-        return recipe.max_epochs * sum(tokens[leaf] for leaf in wanted)
+        return recipe.max_epochs * sum(tokens[leaf] for leaf in leaves if is_wanted(leaf))
 
     def descend(leaves: Sequence[Leaf], budget: int, level: int) -> None:
         if level == len(recipe.weights):
@@ -170,7 +168,8 @@ def plan_mixture(
         in_order = Window.partitionBy("leaf").orderBy("draw", "doc_id")
         room = F.col("left") - F.sum("n_tokens").over(in_order) + F.col("n_tokens")
         at_end = placed.where("range = end").withColumn("last", F.least(room, "n_tokens"))
-        others = placed.where("range != end").withColumn("last", F.expr("IF(range < end, n_tokens, 0)"))
+        all_or_nothing = F.expr("IF(range < end, n_tokens, 0)")
+        others = placed.where("range != end").withColumn("last", all_or_nothing)
         uses = F.concat(F.array_repeat("n_tokens", F.col("whole_epochs")), F.array("last"))
         plan = others.unionByName(at_end).select(
             "*", F.posexplode(uses).alias("epoch", "tokens_taken")

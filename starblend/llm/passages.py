@@ -115,8 +115,9 @@ def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
     data = text_bytes(rows["text"])
     starts, passages = Words.split(data).starts, rows["passages"].flatten()
     owners = np.repeat(np.arange(len(rows)), list_lengths(rows["passages"]))
+    lengths = starts.lengths()
     first, end = (
-        np.minimum(starts.bounds[owners] + passages.field(name).to_numpy(), starts.bounds[owners + 1])
+        starts.bounds[owners] + np.minimum(passages.field(name).to_numpy(), lengths[owners])
         for name in ("start", "end")
     )
     removed = np.zeros(len(starts.values), bool)
@@ -130,7 +131,7 @@ def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
-            "n_words": starts.lengths(),
+            "n_words": lengths,
             "n_removed_words": starts.sum(removed).astype(np.int64),
             "passages": rows["passages"],
             "kept_text": pa.StringArray.from_buffers(len(rows), *buffers),
@@ -209,10 +210,10 @@ def _with_shingles(pairs: DataFrame, stretches: DataFrame, side: str, span: int)
     The part holds every span with a collision. It reaches further the more they cover, to take in
     the edges of a long copy whose min-hashes first occur elsewhere.
     """
-    doc_id, start, shingles, low, high = (side + name for name in (*stretches.columns, "low", "high"))
+    doc_id, start, shingles = (side + name for name in stretches.columns)
     margin = span + F.col("high") - F.col("low")
-    first = F.greatest(F.col(low) - margin, F.lit(0))
-    part = F.slice(shingles, (first + 1).cast("int"), (F.col(high) + margin - first + 1).cast("int"))
+    first, last = F.greatest(F.col(f"{side}low") - margin, F.lit(0)), F.col(f"{side}high") + margin
+    part = F.slice(shingles, (first + 1).cast("int"), (last - first + 1).cast("int"))
     joined = pairs.join(stretches.toDF(doc_id, start, shingles), [doc_id, start])
     return joined.withColumns({start: F.col(start) + first, shingles: part})
 

@@ -81,7 +81,8 @@ class LabelModel:
             good = model.posterior(patterns) * counts
             right = good @ (votes == GOOD) + (counts - good) @ (votes == JUNK)
             accuracies = (right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES)
-            model = cls((good.sum() + 1) / (counts.sum() + 2), dict(zip(names, accuracies.tolist())))
+            good_share = float(good.sum() + 1) / float(counts.sum() + 2)
+            model = cls(good_share, dict(zip(names, accuracies.tolist())))
         return model
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
@@ -100,7 +101,7 @@ class QualityModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, size: SampleSize = TRAINING_SAMPLE) -> QualityModel:
-        """Estimate accuracies on all documents; fit the scorer on at most ``size`` of each class."""
+        """Estimate accuracies on all documents; fit the scorer on at most ``size`` per class."""
         with stored_steps(documents.sparkSession) as scratch:
             pattern = text_function(vote_patterns, "int")("text").alias("pattern")
             voted = scratch.store(texts_of(documents).select("doc_id", pattern), "votes").dropna()

@@ -46,7 +46,8 @@ def probe_lists(lists: pa.ListArray, min_percent: int) -> Iterator[pa.RecordBatc
     smallest = -(-min_percent * sizes // 100)
     largest = np.clip((100 + min_percent) * (sizes - positions) // min_percent - sizes, 0, sizes)
     first_block = np.searchsorted(block_keys, list_keys + smallest)
-    n_blocks = np.maximum(np.searchsorted(block_keys, list_keys + largest, "right") - first_block, 0)
+    end_block = np.searchsorted(block_keys, list_keys + largest, "right")
+    n_blocks = np.maximum(end_block - first_block, 0)
 
     for part in portions(by_list.per_value(by_list.lengths()), _PAIRS_AT_ONCE):
         probe = np.repeat(np.arange(part.start, part.stop), n_blocks[part])

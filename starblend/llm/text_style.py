@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starblend.llm.arrays import Ragged, bounds_of, mix, run_bounds
+from starblend.llm.arrays import Ragged, mix, run_bounds
 from starblend.llm.linear import SparseRows
 from starblend.llm.words import WHITESPACE, Words, text_bytes
 
@@ -120,4 +120,4 @@ def _counts_of_distinct(hashes: Ragged) -> Ragged:
     """For each row, how often each of its distinct values occurs."""
     keys = np.sort(hashes.rows() << 40 | (hashes.values >> np.uint64(24)).view(np.int64))
     runs = run_bounds(keys)
-    return Ragged(np.diff(runs), bounds_of(np.bincount(keys[runs[:-1]] >> 40, minlength=len(hashes))))
+    return Ragged.by_row(np.diff(runs), keys[runs[:-1]] >> 40, len(hashes))

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.llm.arrays import Ragged, bounds_of, ranges, run_bounds
+from starblend.llm.arrays import Ragged, bounds_of, run_bounds
 from starblend.llm.corpus import SampleSize, text_function, texts_of, training_sample
 from starblend.llm.linear import LinearModel, SparseRows, cross_entropy
 from starblend.llm.words import WHITESPACE_AND_PUNCTUATION, Words, text_bytes
@@ -101,7 +101,8 @@ class ToxicityModel:
         """Learn from texts in memory."""
         spelled = _Spelled.of(texts)
         # Of near copies only one is used, or all their rare words would seem typical of a class.
-        min_hashes = (shingles := spelled.hashes.ngrams(5, True)).reduce(np.minimum, shingles.values)
+        shingles = spelled.hashes.ngrams(5, short_whole=True)
+        min_hashes = shingles.reduce(np.minimum, shingles.values)
         fold = np.full(len(texts), -1)
         for members in (np.flatnonzero(is_toxic), np.flatnonzero(~is_toxic)):
             distinct = members[np.unique(min_hashes[members], return_index=True)[1]]

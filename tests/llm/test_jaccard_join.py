@@ -46,7 +46,7 @@ def by_hand(rows, settings):
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
-        if a and (100 + settings.min_percent) * len(a & b) >= settings.min_percent * (len(a) + len(b))
+        if (both := len(a & b)) and 100 * both >= settings.min_percent * (len(a) + len(b) - both)
     ]
     smallest = {row: min(ids[n] for n in group) for group in components(links) for row in group}
     return [

@@ -26,8 +26,8 @@ def by_hand(rows):
 
 def test_lines_stay_only_in_the_first_document_that_holds_them(spark, without_broadcasts):
     rng = random.Random(1)
-    lines = ["A common line", " a COMMON line\r", "\xa0a common line", "nine char", "ten chars!", ""]
-    lines += ["\xc9" * 10, "\xe9" * 10, "\xe9" * 9, "Caf\xe9 AU lait", "caf\xe9 au lait\x0b"]
+    lines = ["A common line", " a COMMON line\r", "\xa0a common line", "nine char", "ten chars!"]
+    lines += ["", "\xc9" * 10, "\xe9" * 10, "\xe9" * 9, "Caf\xe9 AU lait", "caf\xe9 au lait\x0b"]
     rows = [(n - 20, "\n".join(rng.choices(lines, k=rng.randint(1, 6)))) for n in range(60)]
     rows += [(n, "The line of a third of all rows") for n in range(100, 700)] + odd_rows()
     found = drop_repeated_lines(documents(spark, rows))

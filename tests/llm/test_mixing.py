@@ -39,7 +39,7 @@ def test_a_shortage_goes_to_siblings_before_ancestors(tokens, budgets):
 
 
 @settings(deadline=None, database=None)
-@given(tokens=st.dictionaries(st.sampled_from(LEAVES[:4]), st.integers(1, 50)), total=st.integers(0))
+@given(st.dictionaries(st.sampled_from(LEAVES[:4]), st.integers(1, 50)), st.integers(0))
 def test_budgets_add_up_and_respect_capacities(tokens, total):
     budgets = allocate(replace(RECIPE, total_tokens=total), tokens)
     assert sum(budgets.values()) == min(total, 3 * sum(tokens.values()))

@@ -32,7 +32,7 @@ def test_junk_and_wordless_texts_go_and_prose_stays(spark):
     rng = random.Random(4)
     good = [(n, prose(rng, rng.randint(1, 12))) for n in range(150)]
     # Deliberately corrupted for the test.
-    damages = (lambda word: f"{word.upper()}!!", "{} |".format, "{}$$$".format, "{0} {0} {0}".format)
+    damages = (lambda w: f"{w.upper()}!!", "{} |".format, "{}$$$".format, "{0} {0} {0}".format)
     junk = [(n, " ".join(map(damages[n % 4], prose(rng, 5).split()))) for n in range(200, 240)]
     table = documents(spark, good + junk + odd_rows())
     model = QualityModel.fit(table)
