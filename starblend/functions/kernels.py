@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows and columns of the largest score matrix held at once.
 TILE = 1024
+# Items that a block compares with a query in one step.
+LEAF = 256
 # Relative allowance for floating-point error whenever a bound rules something out.
 SLACK = 1e-9
 
@@ -58,16 +60,44 @@ def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lengths, vectors / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
+def cone_reach(cosines: np.ndarray, rims: np.ndarray) -> np.ndarray:
+    """Bound a query's cosine to anything in a cone, from those of query and rim to the axis."""
+    cosines, rims = np.clip(cosines, -1.0, 1.0), np.clip(rims - SLACK, -1.0, 1.0)
+    to_rim = cosines * rims + np.sqrt(1.0 - cosines**2) * np.sqrt(1.0 - rims**2)
+    # In a cone that points away the shortest vector scores best, and at most 0.
+    return np.where(cosines >= rims, 1.0, np.maximum(to_rim, 0.0)) + SLACK
+
+
+def _leaves(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve the members along their widest coordinate until each part is small."""
+    if len(members) <= LEAF:
+        yield members
+    else:
+        own = vectors[members]
+        for half in np.array_split(members[np.argsort(own[:, own.var(axis=0).argmax()])], 2):
+            yield from _leaves(vectors, half)
+
+
 class ItemBlock:
-    """A bounded set of item vectors (columns ``id`` and ``vector``), searched longest first."""
+    """A bounded set of item vectors (columns ``id`` and ``vector``), searched by small cones.
+
+    ``scored_pairs`` counts the pairs of query and item that no bound has spared so far.
+    """
 
     def __init__(self, items: pa.Table):
         items = items.sort_by("id")
         self.ids = items["id"].combine_chunks()
         self.vectors = as_matrix(items["vector"])
-        self.lengths = np.linalg.norm(self.vectors, axis=1)
-        self.scan_order = np.argsort(-self.lengths, kind="stable")
-        self.scan_step = np.argsort(self.scan_order)
+        self.scored_pairs = 0
+        lengths, directions = polar(self.vectors)
+        self._leaves = list(_leaves(self.vectors, np.arange(len(items))))
+        centres = np.array([self.vectors[leaf].mean(axis=0) for leaf in self._leaves])
+        self._centre_lengths, self._axes = polar(centres)
+        self._longest = np.array([lengths[leaf].max() for leaf in self._leaves])
+        self._rims = np.array([(directions[m] @ a).min() for m, a in zip(self._leaves, self._axes)])
+        self._slots = np.empty(len(items), np.int64)
+        for number, leaf in enumerate(self._leaves):
+            self._slots[leaf] = number * LEAF + np.arange(len(leaf))
 
     def search(self, queries: pa.RecordBatch, k: int) -> pa.ListArray:
         """For each query, its ``k`` items of highest dot product as a list of (id, score).
@@ -76,28 +106,41 @@ class ItemBlock:
         the floor may be left out. Ties go to the smaller id.
         """
         vectors = as_matrix(queries["vector"])
-        reach = np.linalg.norm(vectors, axis=1)
-        floor = queries["floor"].to_numpy()
-        barred_query, barred_step = self._excluded_steps(queries["excluded"])
+        reach, directions = polar(vectors)
+        cosines = self._axes @ directions.T
+        slack = SLACK * reach * self._longest.max()
+        bar = queries["floor"].to_numpy() - slack
+        barred_query, barred_slot = self._excluded_slots(queries["excluded"])
         best_score = np.full((len(vectors), k), -np.inf)
         best_item = np.full((len(vectors), k), -1)
 
-        start = 0
-        while start < len(self.ids):
-            # Short first chunks raise the bar early, so that few entries of later ones pass it.
-            chunk = self.scan_order[start : start + min(TILE, max(start, 2 * k))]
-            ceiling = reach * self.lengths[chunk[0]]
-            bar = np.maximum(floor, best_score[:, -1]) - SLACK * ceiling
-            active = np.flatnonzero(ceiling >= bar)
-            if not len(active):
+        def visit(number: int, active: np.ndarray) -> None:
+            leaf = self._leaves[number]
+            scores = vectors[active] @ self.vectors[leaf].T
+            self.scored_pairs += scores.size
+            here = slice(*np.searchsorted(barred_slot, [number * LEAF, (number + 1) * LEAF]))
+            rows = np.minimum(np.searchsorted(active, barred_query[here]), len(active) - 1)
+            visiting = active[rows] == barred_query[here]
+            scores[rows[visiting], barred_slot[here][visiting] % LEAF] = -np.inf
+            if len(leaf) > k:
+                unset = np.flatnonzero(best_item[active, -1] < 0)
+                kth = np.partition(scores[unset], -k, axis=1)[:, -k] - slack[active[unset]]
+                bar[active[unset]] = np.maximum(bar[active[unset]], kth)
+            passes = scores >= np.maximum(bar[active, None], np.finfo(float).min)
+            rows, columns = np.divmod(np.flatnonzero(passes), len(leaf))
+            self._admit(vectors, active[rows], leaf[columns], best_score, best_item)
+            bar[active] = np.maximum(bar[active], best_score[active, -1] - slack[active])
+
+        first = (cosines * self._centre_lengths[:, None]).argmax(axis=0)
+        for number in np.unique(first):
+            visit(number, np.flatnonzero(first == number))
+        for number in np.argsort(-self._longest):
+            ceiling = reach * self._longest[number]
+            if not (ceiling >= bar).any():
                 break
-            passes = vectors[active] @ self.vectors[chunk].T >= bar[active, None]
-            here = (barred_step >= start) & (barred_step < start + len(chunk))
-            here &= (ceiling >= bar)[barred_query]
-            passes[np.searchsorted(active, barred_query[here]), barred_step[here] - start] = False
-            rows, columns = np.divmod(np.flatnonzero(passes), len(chunk))
-            self._admit(vectors, active[rows], chunk[columns], best_score, best_item)
-            start += len(chunk)
+            in_reach = ceiling * cone_reach(cosines[number], self._rims[number]) >= bar
+            if len(active := np.flatnonzero(in_reach & (first != number))):
+                visit(number, active)
 
         found = best_item >= 0
         matches = pa.StructArray.from_arrays(
@@ -105,12 +148,14 @@ class ItemBlock:
         )
         return as_lists(found.sum(axis=1), matches)
 
-    def _excluded_steps(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each exclusion that names an item of this block, as query row and place in the scan."""
+    def _excluded_slots(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each exclusion that names an item of this block, as query row and slot, by slot."""
         items = pc.index_in(pc.list_flatten(excluded), value_set=self.ids).fill_null(-1).to_numpy()
         lengths = pc.list_value_length(excluded).fill_null(0).to_numpy()
-        queries = np.repeat(np.arange(len(excluded)), lengths)
-        return queries[items >= 0], self.scan_step[items[items >= 0]]
+        queries = np.repeat(np.arange(len(excluded)), lengths)[items >= 0]
+        slots = self._slots[items[items >= 0]]
+        order = np.argsort(slots)
+        return queries[order], slots[order]
 
     def _admit(
         self,
@@ -143,6 +188,18 @@ def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
     return lowest
 
 
+def solve_ridge(
+    observations: np.ndarray, gram: np.ndarray, moment: np.ndarray, reg_param: float
+) -> np.ndarray:
+    """Non-negative solutions from rows of normal equations; ``gram`` is the upper triangle."""
+    count, rank = moment.shape
+    rows, columns = np.triu_indices(rank)
+    systems = np.empty((count, rank, rank))
+    systems[:, rows, columns] = systems[:, columns, rows] = gram
+    systems += reg_param * observations[:, None, None] * np.eye(rank)
+    return solve_non_negative(systems, moment)
+
+
 def solve_non_negative(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Minimise ``x'Ax - 2b'x`` over ``x >= 0`` for a stack of positive definite systems.
 

@@ -5,21 +5,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import array_literal, dot, is_finite
-from starblend.functions.splits import TEST, train_or_test
-from starblend.models.matrix import ID_COLUMNS, PRODUCT, USER, as_kind, of_kind, review_counts
-from starblend.operators.joins import Facts, PinnedFacts
-from starblend.operators.layout import canonical_layout, small_table, training_blocks
+from starblend.functions.splits import TEST, train_or_test, uniform_draw
+from starblend.models.matrix import ID_COLUMNS, PRODUCT, USER, as_kind, of_kind
+from starblend.operators.alternating import LEFT, RIGHT, factorize
+from starblend.operators.joins import Facts
 from starblend.operators.least_squares import non_negative_solution, normal_equations
 from starblend.settings import SEED, FactorSettings
-from starblend.sources.scratch import IterationState, materialize, shared_folder
-
-# Any task copes with this many ratings, and shards of more than half as many learn alike.
-MIN_SHARDED_RATINGS = 100_000
+from starblend.sources.scratch import materialize
 
 _PARTNER = {USER: PRODUCT, PRODUCT: USER}
 
@@ -97,98 +93,56 @@ class FactorModel:
         return equations.select(ID_COLUMNS[kind], "observations", solution)
 
 
+def start_vector(rank: int, seed: int = SEED) -> Column:
+    """A user's random first factors, which depend on nothing but their id and the seed."""
+    return F.array(*(uniform_draw(f"start-{i}", "user_id", seed=seed) for i in range(rank)))
+
+
 def fit_factors(
     ratings: DataFrame,
     mappings: DataFrame,
     settings: FactorSettings = FactorSettings(),
     seed: int = SEED,
-    max_ratings_per_vector: int | None = None,
+    blocks: int | None = None,
 ) -> FactorModel:
     """Fit all given rows of a rating matrix. Repeated pairs are separate observations.
 
-    MLlib solves each vector in one task. A user or product with more ratings than a block's share,
-    or than ``max_ratings_per_vector``, is therefore trained as several shards, each with a random
-    part of them. The last iteration then runs without shards and gives it a single vector.
+    Each iteration solves the products and then the users. Neither the size of the data, nor its
+    layout, nor the number of ``blocks`` changes the model by more than rounding.
     """
-    rating_count = ratings.count()
-    if rating_count == 0:
-        schema = "kind string, id string, factors array<double>"
-        return FactorModel.from_table(small_table(ratings.sparkSession, [], schema), settings)
-
-    block_size = rating_count // training_blocks(rating_count)
-    limit = max_ratings_per_vector or max(MIN_SHARDED_RATINGS, block_size)
-    shards = _plan_shards(ratings, limit) if rating_count > limit else None
-    if shards is None:
-        return _fit_indexed(ratings, rating_count, mappings, settings, seed)
-
-    all_but_last = replace(settings, max_iter=max(1, settings.max_iter - 1))
-    dealt_out = _split_crowded(ratings, shards)
-    model = _fit_indexed(dealt_out, rating_count, mappings, all_but_last, seed)
-    return continue_fit(replace(model.stored(), settings=settings), ratings, iterations=1)
-
-
-def _plan_shards(ratings: DataFrame, limit: int) -> DataFrame | None:
-    """The ids with more than ``limit`` ratings, if any: fewer per kind than ratings / ``limit``."""
-    crowded = review_counts(ratings).where(F.col("review_count") > limit)
-    plan, offset = [], 0
-    for kind, entity_id, count in sorted(crowded.collect()):
-        shard_count = math.ceil(count / limit)
-        plan.append((kind, entity_id, shard_count, offset))
-        offset += shard_count - 1
-    schema = "kind string, id string, shards int, offset int"
-    return small_table(ratings.sparkSession, plan, schema) if plan else None
-
-
-def _fit_indexed(
-    ratings: DataFrame, rating_count: int, mappings: DataFrame, settings: FactorSettings, seed: int
+    started = ratings.withColumn("start", start_vector(settings.rank, seed))
+    return _alternate(started, PRODUCT, mappings, settings, blocks)
+
+
+def continue_fit(
+    model: FactorModel, ratings: DataFrame, mappings: DataFrame, iterations: int
 ) -> FactorModel:
-    """Run MLlib's ALS on the dense indexes and turn them back into ids."""
-    # ALS cuts its lineage with reliable checkpoints only if the context has a folder for them.
-    shared_folder(ratings.sparkSession)
-    blocks = training_blocks(rating_count)
-    fitted = ALS(
-        userCol="user_index",
-        itemCol="product_index",
-        ratingCol="enhanced_rating",
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(canonical_layout(ratings, blocks))
-
-    def with_ids(kind: str, vectors: DataFrame) -> DataFrame:
-        named = vectors.join(of_kind(mappings, kind, id="dense_index"), "id")
-        factors = F.col("features").cast("array<double>").alias("factors")
-        return named.select(ID_COLUMNS[kind], factors)
-
-    users, products = with_ids(USER, fitted.userFactors), with_ids(PRODUCT, fitted.itemFactors)
-    return FactorModel(users, products, settings)
-
-
-def _split_crowded(ratings: DataFrame, shards: DataFrame) -> DataFrame:
-    """Deal out the ratings of crowded ids: shard 0 keeps the index, others get negative ones."""
-    for kind, column in ID_COLUMNS.items():
-        index = f"{kind}_index"
-        shard = F.pmod(F.xxhash64(F.lit(kind), "review_id"), "shards").cast("int")
-        dealt = F.when(shard > 0, -F.col("offset") - shard).otherwise(F.col(index))
-        plan = F.broadcast(of_kind(shards, kind, shards="shards", offset="offset"))
-        ratings = ratings.join(plan, column, "left").withColumn(index, dealt)
-        ratings = ratings.drop("shards", "offset")
-    return ratings
-
-
-def continue_fit(model: FactorModel, ratings: DataFrame, iterations: int) -> FactorModel:
-    """Run more ALS iterations from a model's factors, which MLlib cannot do.
+    """Run more iterations from a model's product factors, users first.
 
     ``ratings`` may hold new users and products; a new product starts as the typical one.
     """
-    states = {kind: IterationState(ratings.sparkSession, f"{kind}-factors") for kind in ID_COLUMNS}
-    stand_in = model.typical_product()
-    with PinnedFacts(ratings.select("review_id", *ID_COLUMNS.values(), "enhanced_rating")) as facts:
-        for kind in (USER, PRODUCT) * iterations:
-            model = model.with_vectors(kind, states[kind].store(model.solve(kind, facts, stand_in)))
-            stand_in = None
-    return model
+    known = Facts(ratings).lookup({"parent_asin": model.products}, "left")
+    started = known.withColumn("start", F.coalesce("factors", model.typical_product()))
+    continued = _alternate(started, USER, mappings, replace(model.settings, max_iter=iterations))
+    return replace(continued, settings=model.settings)
+
+
+def _alternate(
+    started: DataFrame,
+    first: str,
+    mappings: DataFrame,
+    settings: FactorSettings,
+    blocks: int | None = None,
+) -> FactorModel:
+    """Factorise on the dense indexes, solving the ``first`` kind first, and turn them into ids."""
+    sides = {first: LEFT, _PARTNER[first]: RIGHT}
+    indexes = (F.col(f"{kind}_index").alias(side) for kind, side in sides.items())
+    observations = started.select(*indexes, F.col("enhanced_rating").alias("value"), "start")
+    vectors = factorize(observations, settings, blocks)
+
+    def with_ids(kind: str) -> DataFrame:
+        own = vectors.where(F.col("side") == sides[kind])
+        named = own.join(of_kind(mappings, kind, index="dense_index"), "index")
+        return named.select(ID_COLUMNS[kind], "factors")
+
+    return FactorModel(with_ids(USER), with_ids(PRODUCT), settings)

@@ -8,7 +8,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import array_literal, array_sum, floor_log2, root_mean_square
+from starblend.functions.numeric import (
+    array_literal,
+    array_sum,
+    floor_log2,
+    is_finite,
+    root_mean_square,
+)
 from starblend.functions.ratings import is_positive, sentiment_label
 from starblend.models.matrix import ENTITY, by_entity, review_counts
 from starblend.operators.layout import small_table
@@ -52,16 +58,18 @@ def prediction_errors(
 ) -> Row:
     """``scored_ratings``, ``rmse`` and ``mae`` over the rows with a ``prediction``.
 
-    ``baseline_rmse`` is the error of always predicting ``baseline`` on the same rows.
+    ``baseline_rmse`` is the error of always predicting ``baseline`` on the same rows. An
+    infinite target is counted, but has no error.
     """
-    error = F.col("prediction") - F.col(target)
+    actual = F.when(is_finite(F.col(target)), F.col(target))
+    error = F.col("prediction") - actual
     return (
         predicted.where(F.isnotnull("prediction"))
         .agg(
             F.count("*").alias("scored_ratings"),
             root_mean_square(error).alias("rmse"),
             F.avg(F.abs(error)).alias("mae"),
-            root_mean_square(F.lit(baseline) - F.col(target)).alias("baseline_rmse"),
+            root_mean_square(F.lit(baseline) - actual).alias("baseline_rmse"),
         )
         .first()
     )
@@ -73,7 +81,7 @@ def errors_by_activity(predicted: DataFrame, training: DataFrame) -> DataFrame:
     Bands double in width and are named by their lowest count: 1, 2, 4, 8 and so on.
     """
     error = F.col("prediction") - F.col("enhanced_rating")
-    per_entity = by_entity(predicted.where(F.isnotnull("prediction"))).agg(
+    per_entity = by_entity(predicted.where(is_finite(error))).agg(
         F.count("*").alias("scored"), F.sum(error * error).alias("squares")
     )
     band = F.pow(2, floor_log2(F.col("review_count"))).cast("bigint")

@@ -14,7 +14,7 @@ from starblend.functions.numeric import array_literal
 from starblend.functions.ratings import is_opinionated, sentiment_label
 from starblend.functions.splits import train_or_test, uniform_draw
 from starblend.functions.text import bucket_counts, with_term_counts
-from starblend.operators.layout import canonical_layout, spread, training_blocks
+from starblend.operators.layout import spread, training_layout
 from starblend.session import in_parallel
 from starblend.settings import SEED, SentimentSettings, require_count
 from starblend.sources.files import Journal
@@ -87,16 +87,15 @@ def fit_sentiment(
 
     Without such rows the model scores every text as undecided.
     """
-    examples = counted.where(is_opinionated()).select(
-        "review_id", "term_counts", sentiment_label().alias("label")
-    )
+    labelled = counted.where(is_opinionated())
+    examples = labelled.select("term_counts", sentiment_label().alias("label"))
     example_count = examples.count()
     if example_count == 0:
         zeros = [0.0] * settings.num_features
         return SentimentModel(list(stop_words), zeros, zeros, 0.0)
 
     idf = IDF(inputCol="term_counts", outputCol="features").fit(examples)
-    features = idf.transform(canonical_layout(examples, training_blocks(example_count)))
+    features = idf.transform(training_layout(examples, example_count))
     fitted = LogisticRegression(family="binomial", maxIter=settings.max_iter).fit(features)
     coefficients = fitted.coefficients.toArray().tolist()
     return SentimentModel(list(stop_words), idf.idf.tolist(), coefficients, fitted.intercept)

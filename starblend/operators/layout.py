@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -15,9 +14,8 @@ from starblend.session import planned_bytes
 
 # By default Spark cuts files into no smaller pieces than this.
 MIN_SPLIT_BYTES = 4 * 2**20
-# Below the first size a task costs more to schedule than to run; above the second it may not fit.
-MIN_TRAINING_BLOCK = 10_000
-MAX_TRAINING_BLOCK = 5_000_000
+# With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
+MIN_TRAINING_ROWS = 30_000
 
 
 def small_table(
@@ -43,16 +41,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def training_blocks(row_count: int) -> int:
-    """Number of blocks for an iterative fit, in which both tasks and their size grow with the data.
-
-    Block boundaries affect the fitted values, so the number does not depend on the cluster, and as
-    a power of two it seldom changes while the data grows.
-    """
-    balanced = math.sqrt(row_count / MIN_TRAINING_BLOCK)
-    return 2 ** round(math.log2(max(2, balanced, row_count / MAX_TRAINING_BLOCK)))
-
-
-def canonical_layout(rows: DataFrame, blocks: int, key: str = "review_id") -> DataFrame:
-    """Arrange rows by a unique key alone, so that a fit sums them in the same order every time."""
-    return rows.repartition(blocks, key).sortWithinPartitions(key)
+def training_layout(rows: DataFrame, row_count: int) -> DataFrame:
+    """The partitions as they are stored, with small ones joined; nothing is shuffled."""
+    return rows.coalesce(max(2, row_count // MIN_TRAINING_ROWS))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.kernels import as_lists, as_matrix, solve_non_negative
+from starblend.functions.kernels import as_lists, as_matrix, solve_ridge
 
 
 def _sums(terms: Iterable[str]) -> Column:
@@ -49,12 +49,7 @@ def non_negative_solution(reg_param: float) -> Column:
 
     @F.arrow_udf("array<double>")
     def solve(observations: pa.Array, gram: pa.Array, moment: pa.Array) -> pa.Array:
-        targets = as_matrix(moment)
-        count, rank = targets.shape
-        rows, columns = np.triu_indices(rank)
-        systems = np.empty((count, rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(gram)
-        systems += reg_param * observations.to_numpy()[:, None, None] * np.eye(rank)
-        return as_lists(np.full(count, rank), solve_non_negative(systems, targets).ravel())
+        solved = solve_ridge(observations.to_numpy(), as_matrix(gram), as_matrix(moment), reg_param)
+        return as_lists(np.full(*solved.shape), solved.ravel())
 
     return solve("observations", "gram", "moment")

@@ -4,12 +4,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starblend import FactorSettings
-from starblend.models.factorization import FactorModel, continue_fit, fit_factors, rating_split
-from starblend.models.metrics import prediction_errors
+from starblend import FactorSettings, Run, RunSettings, SentimentSettings
+from starblend.models.factorization import (
+    FactorModel,
+    continue_fit,
+    fit_factors,
+    rating_split,
+    start_vector,
+)
 from starblend.models.segments import with_segments
 from starblend.models.tuning import Trial, best_settings, parameter_grid
+from starblend.operators import alternating
 from starblend.operators.joins import Facts
+from starblend.plans import experiments
 from starblend.queries import recommender
 from starblend.sources.tables import StoredTable
 from tests.brute_force import assert_same_rows, ridge_non_negative, rmse
@@ -76,7 +83,7 @@ def test_published_factors_read_back_as_the_same_model(shop, tmp_path):
     assert dict(model.products.collect()) == shop.product_factors
 
 
-def test_a_half_step_reproduces_the_user_factors_of_mllib(odd):
+def test_a_half_step_reproduces_the_trained_user_factors(odd):
     run = odd.run()
     solved = run.model.solve("user", Facts(run.training_ratings)).drop("observations")
     assert_same_rows(solved.collect(), odd.user_factors.items(), tolerance=1e-4)
@@ -93,23 +100,67 @@ def test_continued_iterations_never_raise_the_training_objective(odd):
         return (errors**2).sum() + 0.2 * ((users**2).sum() + (products**2).sum())
 
     rough = fit_factors(run.training_ratings, run.mappings, FactorSettings(max_iter=1)).stored()
-    assert objective(continue_fit(rough, run.training_ratings, 2)) < objective(rough)
-
-
-def test_splitting_crowded_ids_keeps_one_vector_each_and_the_accuracy(sample):
-    run = sample.run()
-    model = fit_factors(run.training_ratings, run.mappings, max_ratings_per_vector=100).stored()
-    users, products = model.users.collect(), model.products.collect()
-    assert sorted(row.user_id for row in users) == sorted(sample.user_factors)
-    assert sorted(row.parent_asin for row in products) == sorted(sample.product_factors)
-    errors = prediction_errors(model.predict(Facts(run.ratings.where("split = 'test'"))))
-    assert errors.rmse < 1.02 * run.test_errors.rmse
-
-    best_seller = sample.by_popularity[0]
-    ratings = run.training_ratings.where(F.col("parent_asin") == best_seller).toPandas()
-    features = np.array(list(ratings.user_id.map(dict(users))))
-    expected = ridge_non_negative(features, ratings.enhanced_rating.to_numpy(), 0.2)
-    assert dict(products)[best_seller] == pytest.approx(expected)
+    assert objective(continue_fit(rough, run.training_ratings, run.mappings, 2)) < objective(rough)
+
+
+def test_factors_are_those_of_plain_als_in_any_layout(odd):
+    run = odd.run()
+    ratings = run.training_ratings.toPandas()
+    assert (ratings.parent_asin == "p0").mean() > 0.3
+    users = dict(run.training_ratings.select("user_id", start_vector(5)).collect())
+
+    def solve(own, other, partners):
+        return {
+            key: list(ridge_non_negative(np.array([*rows[other].map(partners)]), rows.y, 0.2))
+            for key, rows in ratings.assign(y=ratings.enhanced_rating).groupby(own)
+        }
+
+    for _ in range(30):
+        products = solve("parent_asin", "user_id", users)
+        users = solve("user_id", "parent_asin", products)
+    in_pieces = fit_factors(run.training_ratings.repartition(5), run.mappings, blocks=8)
+    for model in (run.model, in_pieces):
+        assert_same_rows(model.users.collect(), users.items(), tolerance=1e-7)
+        assert_same_rows(model.products.collect(), products.items(), tolerance=1e-7)
+
+
+def test_a_dominant_row_and_column_are_spread_over_blocks(spark):
+    ends = ("int(IF(id % 3 = 0, 0, id)) AS left", "int(IF(id % 3 = 1, 0, id)) AS right")
+    placed = alternating._with_blocks(spark.range(60_000).selectExpr(*ends), 30, piece=1000)
+    for side in ("left_block", "right_block"):
+        assert max(count for _, count in placed.groupBy(side).count().collect()) < 1.3 * 2000
+
+
+def test_test_rows_do_not_sway_the_choice_of_settings(odd):
+    grid = parameter_grid(ranks=(2, 3), max_iters=(2,), reg_params=(0.2,))
+    settings = RunSettings(sentiment=SentimentSettings(max_iter=3), factors=grid)
+    honest, altered = (Run(odd.spark, odd.folder, settings=settings) for _ in range(2))
+    upside_down = F.expr("IF(split = 'test', 6 - enhanced_rating, enhanced_rating)")
+    altered.ratings = honest.ratings.withColumn("enhanced_rating", upside_down)
+    errors = [[trial.validation_rmse for trial in run.trials] for run in (honest, altered)]
+    assert errors[0] == pytest.approx(errors[1]) and altered.model.settings == honest.model.settings
+    assert_same_rows(altered.model.to_table().collect(), honest.model.to_table().collect())
+    assert altered.test_errors.rmse != pytest.approx(honest.test_errors.rmse)
+
+
+def test_test_rows_do_not_reach_the_models_of_a_blend(odd, monkeypatch):
+    fitted = []
+
+    def recorded(ratings, mappings):
+        fitted.append(fit_factors(ratings, mappings, FactorSettings(max_iter=1)))
+        return fitted[-1]
+
+    monkeypatch.setattr(experiments, "fit_factors", recorded)
+    reviews, is_test = odd.run().reviews, rating_split() == "test"
+    altered = reviews.withColumns(
+        {
+            "rating": F.when(is_test, 6 - F.col("rating")).otherwise(F.col("rating")),
+            "text": F.when(is_test, "great great door").otherwise(F.col("text")),
+        }
+    )
+    for rows in (reviews, altered):
+        experiments.compare_blend_weights(rows, odd.stop_words, percents=(50,))
+    assert_same_rows(*(model.to_table().collect() for model in fitted), tolerance=1e-4)
 
 
 def test_tuning_tests_only_the_winner(sample):

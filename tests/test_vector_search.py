@@ -33,6 +33,17 @@ def test_a_block_is_searched_exactly(items, queries, k):
     assert found == [brute_force.best(vector, items, ids, k) for vector, ids in queries]
 
 
+def test_unit_vectors_are_compared_with_a_small_part_of_a_block():
+    vectors = np.random.default_rng(0).random((80_000, 5))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    block = ItemBlock(pa.table({"id": range(len(vectors)), "vector": list(vectors)}))
+    queries = {"vector": list(vectors[:200]), "excluded": [[n] for n in range(200)]}
+    found = block.search(pa.record_batch({**queries, "floor": [-np.inf] * 200}), 10).to_pylist()
+    expected = np.argsort(-vectors[:200] @ vectors.T, axis=1)[:, 1:11]
+    assert [[match["id"] for match in matches] for matches in found] == expected.tolist()
+    assert block.scored_pairs / 200 < len(vectors) / 10
+
+
 @settings(deadline=None, database=None)
 @given(seed=st.integers(0, 10_000), rank=st.integers(1, 6), observations=st.integers(1, 9))
 def test_non_negative_solutions_are_optimal(seed, rank, observations):
