@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.operators.joins import lookup
-from starblend.operators.ranking import first_rows
+from starblend.operators.ranking import nth_smallest
 from starblend.settings import require_count
 from starblend.sources.inputs import is_complete
 
@@ -38,9 +38,8 @@ def with_display_title(products: DataFrame, titles: DataFrame) -> DataFrame:
 def head(raw_reviews: DataFrame, count: int) -> DataFrame:
     """The ``count`` reviews with the smallest ids.
 
-    Only ids are ranked. The last one becomes a filter that lets the scan skip all later files.
+    Only ids are counted. The last one becomes a filter that lets the scan skip all later files.
     """
     require_count("count", count)
-    ids = first_rows(raw_reviews.select("review_id"), ["review_id"], count)
-    last_id = ids.agg(F.max("review_id")).first()[0]
+    last_id = nth_smallest(raw_reviews, "review_id", count)
     return raw_reviews.where(F.col("review_id") <= F.lit(last_id))

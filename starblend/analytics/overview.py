@@ -14,6 +14,7 @@ from starblend.functions.text import text_length
 from starblend.models.matrix import PAIR
 from starblend.operators.histogram import histogram
 from starblend.operators.joins import lookup
+from starblend.operators.layout import small_table
 from starblend.settings import MIN_ACTIVE_REVIEWS
 from starblend.sources.schemas import require_columns
 from starblend.sources.scratch import materialize
@@ -98,8 +99,11 @@ def top_users(reviews: DataFrame, count: int = 10) -> DataFrame:
 
 def top_products(reviews: DataFrame, titles: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most reviews, ties by smaller id, with their titles."""
-    leaders = _most_reviews(reviews, "parent_asin", count)
-    titled = with_display_title(leaders, titles)
+    ranking = _most_reviews(reviews, "parent_asin", count)
+    leaders = ranking.collect()
+    # As a list of values, the ids reach the scan of the catalogue, ahead of any aggregate.
+    wanted = titles.where(F.col("parent_asin").isin([leader.parent_asin for leader in leaders]))
+    titled = with_display_title(small_table(reviews.sparkSession, leaders, ranking.schema), wanted)
     return titled.select("rank", "parent_asin", "product_title", "review_count")
 
 

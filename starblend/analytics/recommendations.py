@@ -10,7 +10,7 @@ from starblend.functions.ratings import clip_to_stars
 from starblend.models.factorization import FactorModel
 from starblend.models.matrix import PAIR, USER
 from starblend.operators.joins import Facts, narrowed
-from starblend.operators.ranking import first_rows, top_per_group
+from starblend.operators.ranking import random_rows, top_per_group
 from starblend.operators.unseen import first_unseen
 from starblend.operators.vector_search import best_matches, explode_matches
 from starblend.reporting import report
@@ -58,9 +58,9 @@ def _favourites(
     A pick that no second scout came close to is one that the other scouts would have missed, so the
     share of such picks estimates the share that is missed for any further user.
     """
+    users = model.users.select("user_id")
     while True:
-        at_random = [F.xxhash64("user_id"), "user_id"]
-        chosen = materialize(first_rows(model.users.select("user_id"), at_random, scouts), "scouts")
+        chosen = materialize(random_rows(users, "user_id", scouts), "scouts")
         found = recommend(model, chosen, history, count * depth)
         tally = found.groupBy(F.col("product_id").alias("parent_asin")).agg(
             F.count("*").alias("finders"), F.count_if(F.col("rank") <= count).alias("picks")

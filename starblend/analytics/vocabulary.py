@@ -14,6 +14,10 @@ from starblend.operators.joins import lookup
 from starblend.operators.ranking import top_per_group
 from starblend.sources.scratch import materialize
 
+# Counted once for every review, so that the pass over the terms also yields the totals. No real
+# term holds a blank.
+_ANY_REVIEW = "any review"
+
 
 def inverse_frequency(documents: Column, containing: Column) -> Column:
     """Smoothed inverse document frequency."""
@@ -26,23 +30,35 @@ def _uses(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     return reviews.select(*columns, F.explode_outer("terms").alias("term")).dropna(subset=["term"])
 
 
+def _once_each() -> Column:
+    return F.array_prepend(F.array_distinct("terms"), _ANY_REVIEW)
+
+
 def _mentions(reviews: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per review and distinct ``term``."""
-    return _uses(reviews.withColumn("terms", F.array_distinct("terms")), *columns)
+    """One row per review and distinct ``term``, the one that stands for any review included."""
+    return _uses(reviews.withColumn("terms", _once_each()), *columns)
+
+
+def _terms_and_totals(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store counts by ``term``, and part those of real terms from those of all reviews."""
+    counts, is_total = materialize(counts, "term-tallies"), F.col("term") == _ANY_REVIEW
+    return counts.where(~is_total), counts.where(is_total)
 
 
 def term_frequencies(reviews: DataFrame) -> DataFrame:
     """Each term with its uses, the reviews that contain it, and its inverse document frequency."""
     # Listing a review's distinct terms ahead of all its terms gives both counts from one shuffle.
-    listed = reviews.select("terms", F.array_distinct("terms").alias("once")).select(
+    listed = reviews.select("terms", _once_each().alias("once")).select(
         F.size("once").alias("distinct_terms"),
         F.posexplode(F.concat("once", "terms")).alias("offset", "term"),
     )
     is_use = F.col("offset") >= F.col("distinct_terms")
-    counts = listed.groupBy("term").agg(
-        F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("review_count")
+    counts, totals = _terms_and_totals(
+        listed.groupBy("term").agg(
+            F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("review_count")
+        )
     )
-    documents = reviews.agg(F.count("*")).scalar()
+    documents = totals.select("review_count").scalar()
     return counts.withColumn("idf", inverse_frequency(documents, F.col("review_count")))
 
 
@@ -92,31 +108,27 @@ def term_polarity(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
         F.count_if(is_positive()).alias("positive_reviews"),
         F.count_if(is_negative()).alias("negative_reviews"),
     ]
-    totals = opinionated.agg(F.struct(*tallies)).scalar()
+    by_term = _mentions(opinionated, "rating").groupBy("term")
+    counts, totals = _terms_and_totals(by_term.agg(*tallies))
+    totals = totals.select(F.struct("positive_reviews", "negative_reviews")).scalar()
 
     def odds(side: str) -> Column:
         return (F.col(side) + 1) / (totals[side] - F.col(side) + 1)
 
-    return (
-        _mentions(opinionated, "rating")
-        .groupBy("term")
-        .agg(*tallies)
-        .where(F.col("positive_reviews") + F.col("negative_reviews") >= min_reviews)
-        .withColumn("odds_ratio", odds("positive_reviews") / odds("negative_reviews"))
-    )
+    frequent = counts.where(F.col("positive_reviews") + F.col("negative_reviews") >= min_reviews)
+    return frequent.withColumn("odds_ratio", odds("positive_reviews") / odds("negative_reviews"))
 
 
 def complaint_terms(reviews: DataFrame, count: int = 5, min_reviews: int = 2) -> DataFrame:
     """The terms that are frequent in a product's negative reviews and rare in other products'."""
     negative = reviews.where(is_negative())
-    mentions = materialize(
+    mentions, criticised = _terms_and_totals(
         _mentions(negative, "parent_asin")
         .groupBy("parent_asin", "term")
-        .agg(F.count("*").alias("review_count")),
-        "complaint-terms",
+        .agg(F.count("*").alias("review_count"))
     )
     reach = mentions.groupBy("term").agg(F.count("*").alias("products"))
-    all_products = negative.agg(F.count_distinct("parent_asin")).scalar()
+    all_products = criticised.agg(F.count("*")).scalar()
     repeated = mentions.where(F.col("review_count") >= min_reviews)
     scored = lookup(repeated, {"term": reach}, row_key=["parent_asin"]).withColumn(
         "score", F.col("review_count") * inverse_frequency(all_products, F.col("products"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import share
 from starblend.operators.joins import lookup
 from starblend.operators.ranking import first_per_group
 from starblend.session import task_count
@@ -13,8 +12,6 @@ from starblend.sources.scratch import materialize
 
 TILE_SIZE = 256
 LARGE_GROUP = 1024
-# The share of all meetings that large groups must cause to repay the extra joins that avoid them.
-_WORTH_WITHHOLDING = 0.5
 
 
 def meetings(rows: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -88,14 +85,11 @@ def repeated_cooccurrences(
     from its largest group without losing a pair, and a group that dwarfs all others is never
     expanded. What the withheld rows add is looked up afterwards, for the pairs found.
     """
-    sizes = rows.groupBy("group").count()
-    is_large, pair_count = F.col("count") > large_group, F.col("count") ** 2
-    from_large = share(F.sum(F.when(is_large, pair_count)), F.sum(pair_count))
-    if sizes.agg(from_large).first()[0] < _WORTH_WITHHOLDING:
+    large = rows.groupBy("group").count().where(F.col("count") > large_group)
+    if large.isEmpty():
         return _pair_sums(rows, tile_size).where("shared >= 2")
 
-    in_large = lookup(rows, {"group": sizes.where(is_large)}, row_key=["member"])
-    in_large = materialize(in_large, "large-groups")
+    in_large = materialize(lookup(rows, {"group": large}, row_key=["member"]), "large-groups")
     largest = first_per_group(in_large, ["member"], [F.desc("count"), "group"])
     withheld = materialize(largest.select("member", "group", "weight"), "withheld")
     marks = {"member": withheld.select("member", F.col("group").alias("withheld_from"))}

@@ -146,3 +146,27 @@ def lookup(
 ) -> DataFrame:
     """Attach dimensions to facts once; see ``Facts`` and ``Facts.lookup``."""
     return Facts(facts, row_key, costly).lookup(dimensions, how)
+
+
+def join_members(rows: DataFrame, members: DataFrame, chunk_size: int = 256) -> DataFrame:
+    """Repeat each row for every member of its group, with no group expanded in a single task.
+
+    ``members`` is read more than once and has two columns: the group, named as in ``rows``, and the
+    member. Rows meet chunks of members first, and are spread out before those are unpacked.
+    """
+    group, member = members.columns
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / chunk_size).alias("_chunks"))
+    sizes = {group: materialize(sizes, "chunk-counts")}
+    chunks = (
+        lookup(members, sizes, row_key=[member])
+        .groupBy(group, F.pmod(F.xxhash64(member), "_chunks").alias("_chunk"))
+        .agg(F.collect_list(member).alias("_members"))
+    )
+    address = F.concat_ws("/", "_chunk", group).alias("_address")
+    asking = lookup(rows, sizes, row_key=rows.columns, costly=True)
+    asking = asking.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+    asking = asking.select(*rows.columns, address)
+    asking = asking.repartition(task_count(rows.sparkSession), *asking.columns)
+    chunks = {"_address": materialize(chunks.select(address, "_members"), "member-chunks")}
+    met = lookup(asking, chunks, row_key=rows.columns, costly=True)
+    return met.select(*rows.columns, F.explode("_members").alias(member))

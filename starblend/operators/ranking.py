@@ -13,13 +13,32 @@ from starblend.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Rows of partial lists that the last task of a global top-k has to merge at most.
-_MERGED_ROWS = 10_000_000
+# A pass of a selection counts about 2 ** this many ranges.
+_BITS_PER_PASS = 12
 
 
-def first_rows(scan: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of a narrow scan, for counts in the thousands and more."""
-    return scan.coalesce(max(1, _MERGED_ROWS // count)).orderBy(*order).limit(count)
+def nth_smallest(rows: DataFrame, value: Column | str, n: int) -> int | None:
+    """The ``n``-th smallest of some whole numbers, the largest if there are fewer, or None.
+
+    Each pass counts the values per range and goes on with the range that holds the answer, so
+    neither tasks nor what is collected grow with ``n``.
+    """
+    values, value = rows.select(value).toDF("value"), F.col("value")
+    low, high, count = values.agg(F.min(value), F.max(value), F.count(value)).first()
+    while n < count and low < high:
+        shift = max(0, (high - low).bit_length() - _BITS_PER_PASS)
+        ranges = values.where(value.between(low, high)).groupBy(F.shiftright(value, shift))
+        counted = ranges.agg(F.min(value), F.max(value), F.count(value))
+        for _, low, high, count in sorted(counted.collect()):
+            if n <= count:
+                break
+            n -= count
+    return high
+
+
+def random_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """A repeatable choice of at most ``count`` rows, by a hash of their unique key."""
+    return rows.where(F.xxhash64(key) <= F.lit(nth_smallest(rows, F.xxhash64(key), count)))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:

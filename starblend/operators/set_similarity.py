@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import floor_log2
 from starblend.operators.cooccurrence import meetings
-from starblend.operators.joins import lookup
-from starblend.session import task_count
+from starblend.operators.joins import join_members, lookup
 from starblend.sources.scratch import materialize
 
 # Common elements that at least one class receives: two to meet on and two to discard.
@@ -107,7 +106,7 @@ def _measure(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     members = materialize(members.select("set_id", "element"), "candidate-contents")
     either = F.col("low_size") + F.col("high_size") - F.col("shared")
     return (
-        candidates.join(members.toDF("low", "element"), "low")
+        join_members(candidates, members.toDF("low", "element"))
         .join(members.toDF("high", "element"), ["high", "element"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
@@ -118,11 +117,9 @@ def _measure(candidates: DataFrame, contents: DataFrame) -> DataFrame:
 def _restore_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
     """Extend pairs of originals to their copies, and pair the copies of each original."""
     copies = sets.select("original", "set_id")
-    unequal = (
-        similar.join(copies.toDF("low", "one"), "low")
-        .repartition(task_count(sets.sparkSession), "one", "high")
-        .join(copies.toDF("high", "other"), "high")
-        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "jaccard")
+    unequal = join_members(similar, copies.toDF("low", "one"))
+    unequal = join_members(unequal, copies.toDF("high", "other")).select(
+        F.least("one", "other"), F.greatest("one", "other"), "shared", "jaccard"
     )
     equal = meetings(sets.select("original", "set_id", "size").toDF("group", "member", "size"))
     pairs = unequal.union(equal.select("a.member", "b.member", "a.size", F.lit(1.0)))

@@ -6,6 +6,8 @@
    vector bound the score that any of its items can reach.
 3. A query visits only cones whose bound reaches its k-th best score so far. Crowded cones are cut
    into blocks of items and shards of queries, so every task holds a bounded amount of both.
+4. Within the head or a block, items are split once more into small cones. A query starts with the
+   most promising one, which sets a high bar, and skips all that cannot reach it.
 
 The bound is that of Ram and Gray, "Maximum inner-product search using cone trees" (KDD 2012).
 """
@@ -21,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.kernels import SLACK, ItemBlock, as_matrix, polar, tiles
+from starblend.functions.kernels import SLACK, ItemBlock, as_matrix, cone_reach, polar, tiles
 from starblend.functions.numeric import norm
 from starblend.functions.splits import uniform_draw
 from starblend.operators.joins import lookup
-from starblend.operators.ranking import first_rows, in_rank_order, top_per_group
+from starblend.operators.ranking import in_rank_order, random_rows, top_per_group
 from starblend.session import task_count
 from starblend.settings import require_count
 from starblend.sources.scratch import materialize
@@ -186,7 +188,7 @@ class _Cones:
 
 def _build_cones(items: DataFrame, count: int, block: int) -> _Cones:
     """Group items around the directions of a random ``count`` of them."""
-    sample = first_rows(items, [F.xxhash64("id"), "id"], count)
+    sample = random_rows(items, "id", count)
     _, axes = polar(as_matrix(sample.toArrow()["vector"]))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,18 +213,12 @@ def _plan_visits(so_far: DataFrame, cones: _Cones, k: int) -> DataFrame:
     """One row per query and cone that may hold an item as good as the query's ``floor``."""
     bounds = cones.bounds.toArrow()
     cone_ids, longest = bounds["cone"].to_numpy(), bounds["length"].to_numpy()
-    axes = cones.axes[cone_ids]
-    rim_cosine = np.clip(bounds["cosine"].to_numpy() - SLACK, -1.0, 1.0)
-    rim_sine = np.sqrt(1.0 - rim_cosine**2)
+    axes, rims = cones.axes[cone_ids], bounds["cosine"].to_numpy()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in tiles(batches, width=len(axes)):
             lengths, directions = polar(as_matrix(tile["vector"]))
-            cosine = np.clip(directions @ axes.T, -1.0, 1.0)
-            to_rim = cosine * rim_cosine + np.sqrt(1.0 - cosine**2) * rim_sine
-            # In a cone that points away the shortest vector scores best, and at most 0.
-            closest = np.where(cosine >= rim_cosine, 1.0, np.maximum(to_rim, 0.0))
-            bound = lengths[:, None] * longest * (closest + SLACK)
+            bound = lengths[:, None] * longest * cone_reach(directions @ axes.T, rims)
             rows, reached = np.nonzero(bound >= tile["floor"].to_numpy()[:, None])
             yield tile.take(rows).append_column("cone", pa.array(cone_ids[reached]))
 

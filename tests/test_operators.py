@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starblend.operators.components import connected_components
 from starblend.operators.cooccurrence import meetings, repeated_cooccurrences
 from starblend.operators.histogram import histogram
-from starblend.operators.joins import PinnedFacts, lookup
-from starblend.operators.ranking import top_per_group, with_position
+from starblend.operators.joins import PinnedFacts, join_members, lookup
+from starblend.operators.ranking import nth_smallest, top_per_group, with_position
 from starblend.operators.set_similarity import similar_sets
 from starblend.operators.unseen import first_unseen
 from starblend.session import overridden
@@ -63,6 +63,20 @@ def test_pinned_facts_are_not_shuffled_again(spark, skewed, without_broadcasts,
     assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
 
 
+def test_rows_meet_every_member_of_their_group(spark, skewed, without_broadcasts):
+    rows = spark.createDataFrame(zip([0, 0, 7, None, -1], "abcde"), ["key", "name"])
+    members = skewed.select("key", "review_id")
+    assert_same_rows(join_members(rows, members, 50).collect(), rows.join(members, "key").collect())
+
+
+def test_the_nth_smallest_is_found_from_counts_per_range(spark):
+    values = sorted([-(2**63), 2**63 - 1, *range(-3, 9000), *[2**40] * 5, 2**40 + 1])
+    table = spark.createDataFrame([(value,) for value in [*values, None]], "id long")
+    for n in (1, 2, 5000, 9007, 9010, 10**12):
+        assert nth_smallest(table, "id", n) == values[:n][-1]
+    assert nth_smallest(table.limit(0), "id", 1) is None
+
+
 def test_top_per_group_limits_each_group_before_the_shuffle(skewed, capsys):
     top_per_group(skewed, ["key"], ["review_id"], 3).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange")[1]
