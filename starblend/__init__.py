@@ -1,6 +1,6 @@
 """Sentiment-aware product recommendations and review analytics on Apache Spark."""
 
-from starblend.plans.end_to_end import RunResult, run_end_to_end
+from starblend.plans.end_to_end import RunResult, refresh, run_end_to_end, run_from_exports
 from starblend.plans.run import Run
 from starblend.session import build_session
 from starblend.settings import FactorSettings, RunSettings, SentimentSettings
@@ -12,5 +12,7 @@ __all__ = [
     "RunSettings",
     "SentimentSettings",
     "build_session",
+    "refresh",
     "run_end_to_end",
+    "run_from_exports",
 ]

@@ -93,3 +93,24 @@ def judge_lists(lists: DataFrame, users: DataFrame, relevant: DataFrame, length:
         {name: F.coalesce(name, F.array()) for name in ("product_ids", "hit_ranks")}
     )
     return with_ranking_metrics(filled, length)
+
+
+def list_changes(old: DataFrame, new: DataFrame, later_reviews: DataFrame) -> DataFrame:
+    """Every entry of either set of lists, with both ranks and its new ``predicted_rating``.
+
+    ``change`` is 'reviewed' if the user has since reviewed the product, and otherwise 'added',
+    'dropped', 'kept' or 'moved'.
+    """
+    entry = ["user_id", "product_id"]
+    before = old.select(*entry, F.col("rank").alias("old_rank"))
+    after = new.select(*entry, F.col("rank").alias("new_rank"), "predicted_rating")
+    reviewed = later_reviews.select("user_id", "parent_asin").distinct().toDF(*entry)
+    change = (
+        F.when(F.col("is_reviewed"), "reviewed")
+        .when(F.isnull("old_rank"), "added")
+        .when(F.isnull("new_rank"), "dropped")
+        .when(F.col("old_rank") == F.col("new_rank"), "kept")
+        .otherwise("moved")
+    )
+    marked = before.join(reviewed.withColumn("is_reviewed", F.lit(True)), entry, "left")
+    return marked.join(after, entry, "full").withColumn("change", change).drop("is_reviewed")

@@ -31,13 +31,13 @@ def with_product_facts(lists: DataFrame, facts: DataFrame, row_key: Sequence[str
 
 
 def serving_lists(model: FactorModel, known_users: DataFrame, history: DataFrame) -> DataFrame:
-    """Stored: each known user's longest list as ``matches``, which is empty if they are untrained.
+    """Each known user's longest list as ``matches``, which is empty if they are untrained.
 
     Every answer is the start of this list, so one user's requests always agree.
     """
     matches = best_products(model, known_users, history, MAX_LIST_LENGTH).toDF("user_id", "matches")
     lists = known_users.select("user_id").join(matches, "user_id", "left")
-    return materialize(lists.withColumn("matches", F.coalesce("matches", F.array())), "serving")
+    return lists.withColumn("matches", F.coalesce("matches", F.array()))
 
 
 def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Command line: ``run`` does the whole job, and ``job`` runs any single one by name."""
+"""Command line: ``run`` and ``exports`` do the whole job, and ``job`` any single one by name."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from starblend import queries
 from starblend.analytics.serving import MAX_SHOWCASE_USERS, showcase
 from starblend.models.tuning import parameter_grid
-from starblend.plans.end_to_end import run_end_to_end
+from starblend.plans.end_to_end import run_end_to_end, run_from_exports
 from starblend.reporting import logger, report
 from starblend.session import build_session
 from starblend.settings import DEFAULT_LIST_LENGTH, FactorSettings, RunSettings, require_count
@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", help="train, recommend to every active user and export")
-    run.add_argument("data_dir", help="folder with reviews, product_meta and stop_words")
+    run.add_argument("data_dir", help="folder with reviews, product_meta and maybe stop_words")
     run.add_argument("output_dir", help="folder for stages, recommendations and reports")
     run.add_argument("--list-length", type=int, default=DEFAULT_LIST_LENGTH, help="1 to 10")
     run.add_argument("--sample-size", type=int, help="use only this many reviews, from the start")
@@ -49,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--no-reports", action="store_true", help="skip the report tables")
     run.add_argument("--showcase", type=int, default=0, help="print this many users' lists")
 
+    exports = commands.add_parser("exports", help="the same, from raw JSON Lines files")
+    exports.add_argument("reviews", help="file, folder or pattern of the review export")
+    exports.add_argument("products", help="file, folder or pattern of the catalogue export")
+    exports.add_argument("output_dir", help="folder for staging, recommendations and reports")
+
     job = commands.add_parser("job", help="run one job and print or store its result")
     job.add_argument("name", choices=sorted(available_jobs()), metavar="name")
     job.add_argument("data_dir", help="folder with the input tables")
@@ -101,6 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     if options.command == "run":
         _run(parser, options)
+    elif options.command == "exports":
+        run_from_exports(build_session(), options.reviews, options.products, options.output_dir)
     elif options.command == "job":
         _job(parser, options)
     else:

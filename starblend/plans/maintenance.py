@@ -1,4 +1,8 @@
-"""Merging batches of new data into stored tables. Repeating a merge changes nothing."""
+"""Merging batches of new data into stored tables. Repeating a merge writes nothing.
+
+Each stored row says how it differs from the table as first loaded, so that label is the same
+however often a batch is merged.
+"""
 
 from __future__ import annotations
 
@@ -25,23 +29,31 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     return first_per_group(ratings, PAIR, [recency().desc()])
 
 
-def _merge(table: KeyedTable, incoming: DataFrame, compared: Column, replaces: Column) -> DataFrame:
-    """Upsert the new keys and the rows for which ``replaces`` holds; return them with ``change``.
+def as_loaded(rows: DataFrame) -> DataFrame:
+    """The first content of a keyed table, with the ``change`` that merges will keep current."""
+    return rows.withColumn("change", F.lit("kept"))
+
+
+def _merge(table: KeyedTable, incoming: DataFrame, replaces: Column) -> DataFrame:
+    """Upsert the new keys and the rows for which ``replaces`` holds, and return the table.
 
-    ``replaces`` sees the value of ``compared`` in the stored row as the column ``stored``.
+    ``replaces`` sees the stored row as the struct ``stored``.
     """
-    stored = narrowed(table.read(), incoming, *table.key)
-    stored = stored.select(*table.key, compared.alias("stored"))
-    change = F.when(F.isnull("stored"), "inserted").when(replaces, "updated")
+    row = F.struct(*incoming.columns, "change")
+    stored = narrowed(table.read(), incoming, *table.key).select(*table.key, row.alias("stored"))
+    change = F.when(F.col("stored.change") != "inserted", "updated").otherwise("inserted")
     marked = incoming.join(stored, table.key, "left").withColumn("change", change)
-    changes = materialize(marked.where(F.isnotnull("change")).drop("stored"), "changes")
-    table.upsert(changes.select(*incoming.columns))
-    return changes
+    differing = marked.where(F.isnull("stored") | (replaces & (row != F.col("stored"))))
+    changes = materialize(differing.drop("stored"), "changes")
+    if not changes.isEmpty():
+        table.upsert(changes)
+    return table.read()
 
 
 def merge_ratings(table: KeyedTable, reviews: DataFrame) -> DataFrame:
     """Merge reviews into a table of ``latest_ratings``. A late one never replaces a newer one."""
-    return _merge(table, latest_ratings(reviews), recency(), recency() >= F.col("stored"))
+    stored_recency = F.struct("stored.reviewed_at", "stored.review_id")
+    return _merge(table, latest_ratings(reviews), recency() >= stored_recency)
 
 
 def merge_titles(table: KeyedTable, lines: DataFrame) -> DataFrame:
@@ -51,17 +63,12 @@ def merge_titles(table: KeyedTable, lines: DataFrame) -> DataFrame:
     report("title export", ignored_lines=parsed.where(~is_usable).count())
     newest = first_per_group(parsed.where(is_usable), ["parent_asin"], [F.desc("line_id")])
     titles = newest.select("parent_asin", "title")
-    return _merge(table, titles, F.col("title"), F.col("title") != F.col("stored"))
-
-
-def with_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """The table after a merge, each row marked 'inserted', 'updated' or 'kept'."""
-    marked = table.read().join(changes.select(*table.key, "change"), table.key, "left")
-    return marked.fillna("kept", subset=["change"])
+    return _merge(table, titles, F.col("title") != F.col("stored.title"))
 
 
 def extend_mappings(table: StoredTable, reviews: DataFrame) -> DataFrame:
-    """Append indexes for the ids that a table of mappings lacks, and return the added rows."""
+    """Append indexes, marked ``is_new``, for the ids that a table lacks, and return the table."""
     added = materialize(new_id_mappings(table.read(), reviews), "new-mappings")
-    table.append(added)
-    return added
+    if not added.isEmpty():
+        table.append(added.withColumn("is_new", F.lit(True)))
+    return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple
 from functools import cached_property
@@ -13,11 +14,11 @@ from starblend.analytics import catalog, list_quality, overview
 from starblend.analytics.graph import drop_sparse
 from starblend.analytics.recommendations import recommend
 from starblend.analytics.sentiment import product_profiles
-from starblend.analytics.serving import with_product_facts
+from starblend.analytics.serving import serving_lists, with_product_facts
 from starblend.functions.ratings import enhanced_rating
 from starblend.functions.splits import TEST, TRAIN, in_split
 from starblend.models.factorization import FactorModel, fit_factors, rating_split
-from starblend.models.matrix import PRODUCT, USER, id_mappings, rating_matrix
+from starblend.models.matrix import PAIR, PRODUCT, USER, id_mappings, rating_matrix
 from starblend.models.metrics import area_under_roc, prediction_errors
 from starblend.models.sentiment import SentimentModel, count_terms, fit_sentiment, sentiment_split
 from starblend.models.tuning import Trial, best_settings, run_trials
@@ -25,12 +26,13 @@ from starblend.operators.joins import Facts
 from starblend.operators.layout import small_table
 from starblend.plans.stages import Stage, StageLog
 from starblend.settings import FactorSettings, RunSettings
+from starblend.sources.files import Journal
 from starblend.sources.inputs import REQUIRED_COLUMNS, Inputs, is_complete
 from starblend.sources.scratch import materialize, scratch_path
 
 
 class Run:
-    """The models and tables of one run over a data folder.
+    """The models and tables of one run over a data folder, or over other ``Inputs``.
 
     Asking for any of them builds just the stages that it rests on: 'sentiment', 'matrix',
     'recommender' and 'recommend'. Each stores its output in ``run_dir``, and a later run in the
@@ -41,22 +43,31 @@ class Run:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data: str | Inputs,
         run_dir: str | None = None,
         settings: RunSettings = RunSettings(),
         before_finish: Callable[[str], None] | None = None,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data) if isinstance(data, str) else data
         self.settings = settings
         self.log = StageLog(spark, run_dir or scratch_path(spark, "run"), before_finish)
 
     # Inputs
 
+    @cached_property
+    def _review_source(self) -> tuple[str, DataFrame]:
+        # The fingerprint comes first: a file that lands before the listing then changes the next.
+        return self.inputs.fingerprint("reviews"), self.inputs.raw_reviews()
+
+    @cached_property
+    def _catalog_source(self) -> tuple[str, DataFrame]:
+        return self.inputs.fingerprint("product_meta"), self.inputs.catalog()
+
     @cached_property
     def raw_reviews(self) -> DataFrame:
         """The reviews that the run covers, incomplete ones included."""
-        rows, size = self.inputs.raw_reviews(), self.settings.sample_size
+        (_, rows), size = self._review_source, self.settings.sample_size
         return rows if size is None else catalog.head(rows, size)
 
     @cached_property
@@ -67,16 +78,15 @@ class Run:
     @cached_property
     def titles(self) -> DataFrame:
         """One title per product."""
-        return catalog.product_titles(self.inputs.catalog())
+        return catalog.product_titles(self._catalog_source[1])
 
     # Sentiment
 
     @cached_property
     def _sentiment(self) -> Stage:
-        settings = self.settings
+        settings, stop_words = self.settings, self.inputs.stop_words()
 
         def build(stage: Stage) -> None:
-            stop_words = self.inputs.stop_words()
             texts = self.reviews.select("review_id", *REQUIRED_COLUMNS)
             counted = count_terms(texts, stop_words, settings.sentiment)
             counted = counted.withColumn("split", sentiment_split(settings.seed))
@@ -85,8 +95,8 @@ class Run:
             scored = counted.withColumn("sentiment_score", model.probability())
             stage.save("scored", scored.drop("term_counts"))
 
-        files = self.inputs.fingerprint("reviews", "stop_words")
-        made_from = (files, settings.sample_size, settings.sentiment, settings.seed)
+        versions = self._review_source[0], hashlib.sha256(ascii(stop_words).encode()).hexdigest()
+        made_from = (versions, settings.sample_size, settings.sentiment, settings.seed)
         return self.log.run("sentiment", made_from, build)
 
     @cached_property
@@ -212,15 +222,34 @@ class Run:
         return users.select("user_id", "review_count")
 
     @cached_property
-    def recommendations(self) -> DataFrame:
-        """The list of every active user that the model knows."""
+    def _recommend(self) -> Stage:
         length = self.settings.list_length
 
         def build(stage: Stage) -> None:
             stage.save("lists", recommend(self.model, self.active_users, self.ratings, length))
 
         made_from = (self._recommender.execution, self.settings.min_reviews, length)
-        return self.log.run("recommend", made_from, build).table("lists")
+        return self.log.run("recommend", made_from, build)
+
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        """The list of every active user that the model knows."""
+        return self._recommend.table("lists")
+
+    @cached_property
+    def origin(self) -> str:
+        """A value that two runs share only if their described recommendations are the same."""
+        return f"{self._recommend.execution} {self._catalog_source[0]}"
+
+    @cached_property
+    def serving_lists(self) -> DataFrame:
+        """The longest list of every known user, from which requests are answered."""
+
+        def build(stage: Stage) -> None:
+            users = self.scored.select("user_id").distinct()
+            stage.save("lists", serving_lists(self.model, users, self.scored))
+
+        return self.log.run("serve", self._recommender.execution, build).table("lists")
 
     @cached_property
     def product_facts(self) -> DataFrame:
@@ -245,12 +274,14 @@ class Run:
         """One row that sums up data, sentiment, matrix and recommendations."""
         lists = list_quality.totals(self.recommendations).first()
         labels = overview.label_stats(self.scored).first()
-        matrix = overview.matrix_stats(self.scored).first()
-        data = (labels.total_reviews, matrix.num_users, matrix.num_products)
+        users, products = self.matrix_size
+        rated_pairs = self.ratings.select(*PAIR).distinct().count()
+        sparsity = 1 - rated_pairs / (users * products) if rated_pairs else None
+        data = (labels.total_reviews, users, products)
         sentiment = (labels.positive_reviews, labels.negative_reviews, labels.positive_ratio)
         return small_table(
             self.spark,
-            [(*data, *sentiment, *self.matrix_size, matrix.sparsity, self.sentiment_auc, *lists)],
+            [(*data, *sentiment, users, products, sparsity, self.sentiment_auc, *lists)],
             "total_reviews bigint, unique_users bigint, unique_products bigint, "
             "positive_reviews bigint, negative_reviews bigint, positive_ratio double, "
             "matrix_users bigint, matrix_products bigint, matrix_sparsity double, "
@@ -258,28 +289,55 @@ class Run:
         )
 
 
+class PinnedRun(Run):
+    """The run behind a stream's table. It stays the same whatever later happens to the inputs.
+
+    ``table_dir`` remembers the first stage and where it lies; all later stages follow from it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, table_dir: str, run_dir: str | None = None
+    ):
+        self._pin = Journal(spark, f"{table_dir}/_model")
+        self._run_dir = (self._pin.last() or {}).get("run_dir") or run_dir or f"{table_dir}/run"
+        super().__init__(spark, data_dir, self._run_dir)
+
+    @cached_property
+    def _sentiment(self) -> Stage:
+        if not len(self._pin):
+            stage = super()._sentiment
+            output = {"execution": stage.execution, "schemas": stage.schemas}
+            self._pin.write(0, {"run_dir": self._run_dir, **output})
+        return Stage(self.spark, **self._pin.read(0))
+
+
 class StagedRun(Run):
     """A run that begins with a 'load' stage, which takes a copy of both inputs to work from."""
 
     @cached_property
     def _load(self) -> Stage:
+        inputs, size = self.inputs, self.settings.sample_size
+
+        def fingerprints() -> list[str]:
+            return [inputs.fingerprint("reviews"), inputs.fingerprint("product_meta")]
+
         def build(stage: Stage) -> None:
-            reviews, products = self.raw_reviews, self.inputs.catalog()
-            reviews, products = stage.save("reviews", reviews), stage.save("catalog", products)
-            stage.save("base", catalog.base_reviews(reviews, catalog.product_titles(products)))
+            reviews, products = inputs.raw_reviews(), inputs.catalog()
+            stage.save("reviews", reviews if size is None else catalog.head(reviews, size))
+            stage.save("catalog", products)
+            # Copies of files that changed meanwhile must not pass for any state of the source.
+            stage.facts["versions"] = before if fingerprints() == before else [stage.execution] * 2
 
-        files = self.inputs.fingerprint("reviews", "product_meta")
-        return self.log.run("load", (files, self.settings.sample_size), build)
+        before = fingerprints()
+        return self.log.run("load", (before, size), build)
 
     @cached_property
-    def reviews(self) -> DataFrame:
-        """The stored base table: complete reviews with their texts and product titles."""
-        return self._load.table("base")
+    def _review_source(self) -> tuple[str, DataFrame]:
+        return self._load.facts["versions"][0], self._load.table("reviews")
 
     @cached_property
-    def titles(self) -> DataFrame:
-        """One title per product of the staged catalogue."""
-        return catalog.product_titles(self._load.table("catalog"))
+    def _catalog_source(self) -> tuple[str, DataFrame]:
+        return self._load.facts["versions"][1], self._load.table("catalog")
 
     def finish(self) -> dict[str, DataFrame]:
         """Build every stage in order and return the main table of each."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.sources.inputs import Inputs
-from starblend.sources.json_lines import MALFORMED
+from starblend.reporting import report
+from starblend.sources.inputs import DerivedInputs, Inputs, english_stop_words
+from starblend.sources.json_lines import MALFORMED, OK, parse_product_lines, parse_review_lines
 from starblend.sources.tables import StoredTable
 
 
@@ -44,6 +46,11 @@ class LineStaging:
             }
         )
         StoredTable(self.spark, self.folder).replace(routed, partition_by=["area"])
+        report("staging", folder=self.folder, quarantined_lines=self.quarantined().count())
+
+    def version(self) -> str:
+        """A value that changes whenever lines are staged."""
+        return StoredTable(self.spark, self.folder).parts()[0]
 
     def staged(self) -> DataFrame:
         """The lines that could be parsed, with their fields."""
@@ -60,3 +67,26 @@ class LineStaging:
 
     def _area(self, name: str) -> DataFrame:
         return StoredTable(self.spark, self.folder).read().where(F.col("area") == name).drop("area")
+
+
+def stage_exports(
+    review_lines: DataFrame,
+    product_lines: DataFrame,
+    folder: str,
+    stop_words: Sequence[str] | None = None,
+) -> Inputs:
+    """Stage both exports and offer their 'ok' lines to a run. A line's number is its review id."""
+    spark = review_lines.sparkSession
+    parsed = {
+        "reviews": parse_review_lines(review_lines),
+        "product_meta": parse_product_lines(product_lines),
+    }
+    tables, versions = {}, {}
+    for name, lines in parsed.items():
+        staging = LineStaging(spark, f"{folder}/{name}")
+        staging.replace(lines)
+        usable = staging.staged().where(F.col("status") == OK)
+        tables[name] = usable.withColumnRenamed("line_id", "review_id")
+        versions[name] = staging.version()
+    words = english_stop_words() if stop_words is None else stop_words
+    return DerivedInputs(spark, folder, tables, versions, words)

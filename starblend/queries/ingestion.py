@@ -12,15 +12,15 @@ from starblend.reporting import report
 from starblend.sources.inputs import Inputs, is_complete
 from starblend.sources.json_lines import parse_product_lines, parse_review_lines
 from starblend.sources.scratch import output_path
+from starblend.sources.tables import StoredTable
 
-# Ratings are free numbers, so the log line lists only this many.
-_RATINGS_LOGGED = 50
+# Ratings are free numbers. With more distinct ones than this, the log points to their table.
+_RATINGS_PER_LOG_LINE = 1000
 
 
 def _stage_lines(parsed: DataFrame, folder: str) -> DataFrame:
     staging = LineStaging(parsed.sparkSession, folder)
     staging.replace(parsed)
-    report("staging", quarantined_lines=staging.quarantined().count())
     return staging.outcomes()
 
 
@@ -82,8 +82,11 @@ def load_base_reviews(
     folder = output_path(spark, output_dir, "staging")
     reviews, products = stage_inputs(Inputs(spark, data_dir), folder)
     complete = reviews.where(is_complete())
-    ratings = overview.rating_distribution(complete).drop("share").take(_RATINGS_LOGGED)
-    report("dataset", **overview.dataset_stats(complete).first().asDict(), ratings=dict(ratings))
+    table = StoredTable(spark, f"{folder}/rating_distribution")
+    counts = table.replace(overview.rating_distribution(complete)).drop("share")
+    fits_log = counts.count() <= _RATINGS_PER_LOG_LINE
+    ratings = dict(sorted(counts.collect())) if fits_log else table.parts()[0]
+    report("dataset", **overview.dataset_stats(complete).first().asDict(), ratings=ratings)
     return base_reviews(reviews, product_titles(products))
 
 

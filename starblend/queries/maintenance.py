@@ -24,9 +24,9 @@ def upsert_latest_ratings(
     inputs = Inputs(spark, data_dir)
     table = KeyedTable(spark, output_path(spark, output_dir, "latest-ratings"), PAIR)
     if not table.exists():
-        table.replace(maintenance.latest_ratings(inputs.reviews("reviewed_at")))
-    changes = maintenance.merge_ratings(table, inputs.new_reviews("reviewed_at"))
-    return maintenance.with_changes(table, changes)
+        ratings = maintenance.latest_ratings(inputs.reviews("reviewed_at"))
+        table.replace(maintenance.as_loaded(ratings))
+    return maintenance.merge_ratings(table, inputs.new_reviews("reviewed_at"))
 
 
 MERGED_RATINGS_SQL = f"""
@@ -49,9 +49,8 @@ def upsert_product_titles(
     inputs = Inputs(spark, data_dir)
     table = KeyedTable(spark, output_path(spark, output_dir, "product-titles"), ["parent_asin"])
     if not table.exists():
-        table.replace(product_titles(inputs.catalog()))
-    changes = maintenance.merge_titles(table, inputs.table("meta_lines"))
-    return maintenance.with_changes(table, changes)
+        table.replace(maintenance.as_loaded(product_titles(inputs.catalog())))
+    return maintenance.merge_titles(table, inputs.table("meta_lines"))
 
 
 MERGED_TITLES_SQL = f"""
@@ -76,10 +75,9 @@ def extend_id_mappings(
     """Number newly seen users and products without renumbering those that a model relies on."""
     inputs = Inputs(spark, data_dir)
     table = StoredTable(spark, output_path(spark, output_dir, "id-mappings"))
-    earlier = table.read() if table.exists() else table.replace(id_mappings(inputs.reviews()))
-    added = maintenance.extend_mappings(table, inputs.new_reviews())
-    kept = earlier.withColumn("is_new", F.lit(False))
-    return kept.unionByName(added.withColumn("is_new", F.lit(True)))
+    if not table.exists():
+        table.replace(id_mappings(inputs.reviews()).withColumn("is_new", F.lit(False)))
+    return maintenance.extend_mappings(table, inputs.new_reviews())
 
 
 EXTENDED_MAPPINGS_SQL = f"""

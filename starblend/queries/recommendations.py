@@ -23,7 +23,7 @@ def serve_recommendation_requests(
     run = Run(spark, data_dir, run_dir)
     requests = run.inputs.table("rec_requests", "request_id", "user_id", "num_recommendations")
     lists = serving.serving_lists(run.model, _known_requesters(run.inputs, run.scored), run.scored)
-    answers = serving.answer_requests(requests.distinct(), lists)
+    answers = serving.answer_requests(requests.distinct(), materialize(lists, "serving"))
     return serving.answer_rows(answers, run.product_facts)
 
 
@@ -76,12 +76,19 @@ FROM unreviewed QUALIFY position <= 100
 def shortlist_recommendations(
     spark: SparkSession,
     data_dir: str,
-    shortlist_length: int = recommendations.SHORTLIST_LENGTH,
+    shortlist_length: int | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Recommend five products from each asking user's shortlist in ``unrated_candidates``."""
+    """Recommend five products to each known user who asked.
+
+    The whole catalogue is searched, unless a ``shortlist_length`` limits the choice to that many of
+    the products that ``unrated_candidates`` lists.
+    """
     run = Run(spark, data_dir, run_dir)
     users = _known_requesters(run.inputs, run.scored)
+    if shortlist_length is None:
+        lists = recommendations.recommend(run.model, users, run.scored)
+        return lists.withColumnRenamed("product_id", "parent_asin")
     shortlists = recommendations.unreviewed_products(users, run.scored, shortlist_length)
     return recommendations.best_of(run.model, shortlists, ["user_id"], DEFAULT_LIST_LENGTH)
 

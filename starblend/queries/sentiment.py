@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starblend.analytics import overview, sentiment, vocabulary
 from starblend.analytics.catalog import with_display_title
+from starblend.analytics.drift import monthly_drift
 from starblend.functions.ratings import enhanced_rating, is_opinionated, sentiment_label
 from starblend.functions.splits import TEST, in_split
-from starblend.functions.text import with_terms
+from starblend.functions.text import with_tokens
 from starblend.models.matrix import PAIR
 from starblend.models.metrics import confusion_by_threshold
 from starblend.models.sentiment import UNDECIDED, score_out_of_fold, sentiment_split
@@ -95,6 +96,15 @@ def score_new_reviews(spark: SparkSession, data_dir: str, run_dir: str | None =
     return run.score_new(spread(run.inputs.deliveries()))
 
 
+def sentiment_drift_report(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None
+) -> DataFrame:
+    """Compare scores and AUC of each month's new reviews with the test rows, to time retraining."""
+    run = Run(spark, data_dir, run_dir)
+    arrivals = run.score_new(spread(run.inputs.deliveries("received_at").where(is_opinionated())))
+    return monthly_drift(arrivals, run.scored.where(in_split(TEST)), run.sentiment_auc)
+
+
 def out_of_fold_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every review with a model that never saw it, so that scores do not echo the stars."""
     inputs = Inputs(spark, data_dir)
@@ -150,9 +160,13 @@ def sentiment_calibration(
 def sentiment_feature_weights(
     spark: SparkSession, data_dir: str, run_dir: str | None = None
 ) -> DataFrame:
-    """Read the model: each bucket's main term, and what one use adds to the log odds."""
+    """Read the model: each bucket's main term, and what one use adds to the log odds.
+
+    The model also counts the empty token between two blanks, so that is a term here too.
+    """
     run = Run(spark, data_dir, run_dir)
     model = run.sentiment_model
-    reviews = with_terms(spread(run.reviews), model.stop_words)
+    tokens = with_tokens(spread(run.reviews), model.stop_words)
+    reviews = tokens.withColumnRenamed("filtered_tokens", "terms")
     buckets = vocabulary.bucket_collisions(reviews, len(model.idf))
     return buckets.withColumn("weight", model.weights()[F.col("bucket")])

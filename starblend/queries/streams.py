@@ -1,7 +1,8 @@
 """Streaming jobs, run until they have caught up with their input.
 
 Each returns its stored table. Called again with the same ``output_dir``, a job resumes from its
-saved progress. To keep one running, start the ``StreamJob`` from ``starblend.streaming`` directly.
+saved progress, takes in the files that have arrived since, and keeps the models that it began with.
+To keep one running, start the ``StreamJob`` from ``starblend.streaming`` directly.
 """
 
 from __future__ import annotations
@@ -10,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.analytics.catalog import product_titles
-from starblend.analytics.serving import serving_lists
 from starblend.functions.numeric import distance
 from starblend.models.matrix import ENTITY
-from starblend.plans.run import Run
+from starblend.plans.run import PinnedRun
 from starblend.queries.sql_parts import ARRIVALS, COMPLETE, TITLES
 from starblend.sources.inputs import Inputs
 from starblend.sources.scratch import output_path
@@ -99,7 +99,7 @@ def stream_enhanced_ratings(
 ) -> DataFrame:
     """Score arriving reviews with the saved model and keep the latest enhanced ratings."""
     folder = output_path(spark, output_dir, "enhanced-ratings")
-    run = Run(spark, data_dir, run_dir or f"{folder}/run")
+    run = PinnedRun(spark, data_dir, folder, run_dir)
     feed = table_feed(run.inputs, "new_reviews", folder)
     job = reviews.enhanced_ratings_job(feed, run.sentiment_model, f"{folder}/enhanced_ratings")
     return job.catch_up()
@@ -110,10 +110,9 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer a stream of recommendation requests, each exactly once."""
     folder = output_path(spark, output_dir, "answers")
-    run = Run(spark, data_dir, run_dir or f"{folder}/run")
+    run = PinnedRun(spark, data_dir, folder, run_dir)
     requests = table_feed(run.inputs, "rec_requests", folder)
-    lists = serving_lists(run.model, run.scored.select("user_id").distinct(), run.scored)
-    return recommender.answers_job(requests, lists, f"{folder}/answers").catch_up()
+    return recommender.answers_job(requests, run.serving_lists, f"{folder}/answers").catch_up()
 
 
 def stream_factor_updates(
@@ -125,7 +124,7 @@ def stream_factor_updates(
     ``drift``: the distance from the trained vector, which is null for a newcomer.
     """
     folder = output_path(spark, output_dir, "live-factors")
-    run = Run(spark, data_dir, run_dir or f"{folder}/run")
+    run = PinnedRun(spark, data_dir, folder, run_dir)
     feed = table_feed(run.inputs, "new_reviews", folder)
     live = recommender.factor_updates_job(feed, run, f"{folder}/factors").catch_up()
     trained = run.model.to_table().withColumnRenamed("factors", "trained")

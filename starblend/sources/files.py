@@ -35,6 +35,12 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder another name; fail if that one is taken."""
+        self.fs.mkdirs(target.path.getParent())
+        if target.exists() or not self.fs.rename(self.path, target.path):
+            raise RuntimeError(f"another job is writing to {target.path.getParent()}")
+
 
 def unique_name(label: str) -> str:
     """A file name that starts with ``label`` and that no other writer will choose."""
@@ -81,9 +87,7 @@ class Journal:
         """Add the record that follows ``number`` earlier ones; fail if another writer did."""
         draft = Location(self._spark, f"{self._folder}/{unique_name('.draft')}")
         draft.create(json.dumps(record))
-        target = self._record(number)
-        if target.exists() or not draft.fs.rename(draft.path, target.path):
-            raise RuntimeError(f"another job is writing to {self._folder}")
+        draft.move_to(self._record(number))
 
     def _record(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:08d}.json")

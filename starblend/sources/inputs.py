@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starblend.operators.joins import lookup
+from starblend.operators.ranking import with_position
+from starblend.reporting import report
+from starblend.sources.files import Location
 from starblend.sources.schemas import TABLE_SCHEMAS, require_columns
 from starblend.sources.scratch import materialize
 
@@ -26,6 +32,18 @@ def is_complete() -> Column:
     return F.isnotnull("user_id") & F.isnotnull("parent_asin") & F.isnotnull("text") & has_rating()
 
 
+def english_stop_words() -> tuple[str, ...]:
+    """Spark's own list, which stands in where none is given."""
+    report("stop words", used="Spark's English list")
+    return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
+
+
+def _declared(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+    wanted = {column: TABLE_SCHEMAS[name][column] for column in columns}
+    require_columns(rows, wanted, name)
+    return rows.select(*wanted)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads the tables of one data folder, checking each against its declared schema."""
@@ -39,15 +57,19 @@ class Inputs:
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all declared ones; every row, as stored."""
-        declared = TABLE_SCHEMAS[name]
-        wanted = {column: declared[column] for column in columns or declared}
-        rows = self.spark.read.parquet(self.path(name))
-        require_columns(rows, wanted, name)
-        return rows.select(*wanted)
+        return _declared(self._read(name), name, columns or TABLE_SCHEMAS[name])
 
     def raw_reviews(self, *extra: str) -> DataFrame:
-        """All reviews, incomplete ones included."""
-        return self.table("reviews", "review_id", *REQUIRED_COLUMNS, *extra)
+        """All reviews, incomplete ones included. Without ids, they are numbered in file order."""
+        rows = self._read("reviews")
+        if "review_id" in rows.columns:
+            return _declared(rows, "reviews", ("review_id", *REQUIRED_COLUMNS, *extra))
+        rows = _declared(rows, "reviews", (*REQUIRED_COLUMNS, *extra))
+        placed = rows.select("*", F.col("_metadata.file_path").alias("file"), "_metadata.row_index")
+        files = with_position(self.files("reviews").select("file"), ["file"])
+        review_id = (F.shiftleft("position", 32) + F.col("row_index")).alias("review_id")
+        numbered = lookup(placed, {"file": files}, row_key=["row_index"])
+        return numbered.select(review_id, *rows.columns)
 
     def reviews(self, *extra: str) -> DataFrame:
         """The complete reviews."""
@@ -74,16 +96,56 @@ class Inputs:
         return self.table("product_meta", "parent_asin", "title")
 
     def stop_words(self) -> tuple[str, ...]:
-        """The words that the text model ignores."""
+        """The words that the text model ignores: those of the table, if the folder has one."""
+        if not Location(self.spark, self.path("stop_words")).exists():
+            return english_stop_words()
         words = self.table("stop_words").dropna().take(MAX_STOP_WORDS + 1)
         if len(words) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} words")
         return tuple(sorted(row.word for row in words))
 
-    def fingerprint(self, *names: str) -> str:
-        """A value that changes when a file of these tables does. No file is opened."""
-        files = self.spark.read.option("recursiveFileLookup", True).load(
+    def files(self, *names: str) -> DataFrame:
+        """Each ``file`` of these tables with its ``length`` and time. No file is opened."""
+        listed = self.spark.read.option("recursiveFileLookup", True).load(
             [self.path(name) for name in names], format="binaryFile"
         )
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(files.agg(digest).first()[0])
+        return listed.selectExpr("_metadata.file_path AS file", "length", "modificationTime")
+
+    def fingerprint(self, *names: str) -> str:
+        """A value that changes when a file of these tables does."""
+        return str(self.files(*names).agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+
+    def with_new_reviews(self) -> Inputs:
+        """The inputs of a run on the reviews together with the feed that follows them."""
+        versions = {
+            "reviews": self.fingerprint("reviews", "new_reviews"),
+            "product_meta": self.fingerprint("product_meta"),
+        }
+        if self.deliveries().isEmpty():
+            return self
+        reviews = self.raw_reviews().unionByName(self.new_reviews())
+        tables = {"reviews": reviews, "product_meta": self.catalog()}
+        return DerivedInputs(self.spark, self.folder, tables, versions, self.stop_words())
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+
+@dataclass(frozen=True)
+class DerivedInputs(Inputs):
+    """Inputs that are given as DataFrames, each with a version that stands for its fingerprint."""
+
+    tables: Mapping[str, DataFrame]
+    versions: Mapping[str, str]
+    ignored_words: Sequence[str]
+
+    def stop_words(self) -> tuple[str, ...]:
+        """The words that the text model ignores."""
+        return tuple(sorted(self.ignored_words))
+
+    def fingerprint(self, *names: str) -> str:
+        """A value that changes when one of these tables does."""
+        return " ".join(self.versions[name] for name in names)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.tables[name]

@@ -34,7 +34,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-# The years 1 to 9999 in milliseconds since 1970.
+# The range of Spark's timestamps, the years 1 to 9999, in milliseconds since 1970.
 _FIRST_MILLISECOND = -62_135_596_800_000
 _LAST_MILLISECOND = 253_402_300_799_999
 
@@ -70,14 +70,17 @@ def _classify(
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
-    """Give each line a ``status`` and, unless it is malformed, the fields of its review."""
+    """Give each line a ``status`` and, unless it is malformed, the fields of its review.
+
+    A time beyond the range of timestamps is no fault of the review, and only becomes null.
+    """
     required = ("user_id", "parent_asin", "rating", "text")
     millis = F.col("record.timestamp")
-    is_time = (millis == F.rint(millis)) & millis.between(_FIRST_MILLISECOND, _LAST_MILLISECOND)
+    in_range = F.when(millis.between(_FIRST_MILLISECOND, _LAST_MILLISECOND), millis)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     fields = {name: F.col(f"record.{name}") for name in required}
-    fields["reviewed_at"] = epoch + F.expr("INTERVAL 1 MILLISECOND") * millis.try_cast("bigint")
-    sound = _is_parsed() & (millis.isNull() | is_time)
+    fields["reviewed_at"] = epoch + F.expr("INTERVAL 1 MILLISECOND") * in_range.cast("bigint")
+    sound = _is_parsed() & millis.eqNullSafe(F.rint(millis))
     return _classify(_with_record(lines, REVIEW_LINE_SCHEMA), sound, fields, required)
 
 

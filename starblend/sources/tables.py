@@ -19,11 +19,16 @@ from starblend.sources.files import Journal, unique_name
 
 
 class StoredTable:
-    """A table that can be replaced or appended to."""
+    """A table that can be replaced or appended to.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Beyond ``max_parts``, the newest parts are merged. An older part joins them only if they have
+    outgrown it, so each row is rewritten a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
         self.spark = spark
         self.path = path
+        self._max_parts = max_parts
         self._journal = Journal(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -35,6 +40,10 @@ class StoredTable:
         last_batch = (self._journal.last() or {}).get("batch_id")
         return last_batch is not None and batch_id <= last_batch
 
+    def origin(self) -> str | None:
+        """What the last writer said that the content was made from, if anything."""
+        return (self._journal.last() or {}).get("origin")
+
     def parts(self) -> list[str]:
         """The folders that hold the current content, oldest first."""
         return self._current()[1]
@@ -44,14 +53,18 @@ class StoredTable:
         schema, parts = self._current()
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), origin: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole content and return them as read back."""
-        self._commit(rows, keep=slice(0), partition_by=partition_by)
+        self._commit(rows, keep=slice(0), partition_by=partition_by, origin=origin)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, noting the stream batch that they come from, if any."""
         self._commit(rows, keep=slice(None), batch_id=batch_id)
+        if len(self.parts()) > self._max_parts:
+            self._merge_parts()
 
     def compact(self) -> None:
         """Rewrite the content as a single part."""
@@ -64,8 +77,17 @@ class StoredTable:
         parts = [f"{self.path}/{part}" for part in commit["parts"]]
         return StructType.fromJson(commit["schema"]), parts
 
-    def _write_part(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        rows.write.partitionBy(*partition_by).parquet(folder)
+    def _scans(self) -> list[DataFrame]:
+        schema, parts = self._current()
+        return [self.spark.read.schema(schema).parquet(part) for part in parts]
+
+    def _merge_parts(self) -> None:
+        scans = self._scans()
+        sizes = [planned_bytes(scan) for scan in scans]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outgrown, len(scans) - 2)
+        merged = self.spark.read.schema(scans[0].schema).parquet(*self.parts()[first:])
+        self._commit(merged, keep=slice(first))
 
     def _commit(
         self,
@@ -73,6 +95,7 @@ class StoredTable:
         keep: slice,
         partition_by: Sequence[str] = (),
         batch_id: int | None = None,
+        origin: str | None = None,
     ) -> None:
         """Write a new part and make it, with the ``keep`` slice of the earlier ones, the table."""
         version = len(self._journal)
@@ -83,11 +106,12 @@ class StoredTable:
             if rows.schema.simpleString() != columns:
                 raise ValueError(f"{self.path} holds {columns}, not {rows.schema.simpleString()}")
         part = unique_name(f"v{version:06d}")
-        self._write_part(rows, f"{self.path}/{part}", partition_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
         commit = {
             "parts": [*kept, part],
             "schema": rows.schema.jsonValue(),
             "batch_id": earlier.get("batch_id") if batch_id is None else batch_id,
+            "origin": origin,
         }
         self._journal.write(version, commit)
 
@@ -101,20 +125,12 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_parts)
         self.key = list(key)
-        self._max_parts = max_parts
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, of which no two may share a key."""
         self.append(rows, batch_id)
-        if len(self.parts()) <= self._max_parts:
-            return
-        base, *upserts = self._scans()
-        if 4 * sum(map(planned_bytes, upserts)) < planned_bytes(base):
-            self._commit(self._newest(upserts), keep=slice(1))
-        else:
-            self.compact()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -128,9 +144,12 @@ class KeyedTable(StoredTable):
         """The stored rows whose key occurs in ``keys``."""
         return self.read().join(keys.select(*self.key), self.key, "left_semi")
 
-    def _scans(self) -> list[DataFrame]:
-        schema, parts = self._current()
-        return [self.spark.read.schema(schema).parquet(part) for part in parts]
+    def _merge_parts(self) -> None:
+        base, *upserts = self._scans()
+        if 4 * sum(map(planned_bytes, upserts)) < planned_bytes(base):
+            self._commit(self._newest(upserts), keep=slice(1))
+        else:
+            self.compact()
 
     def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
         if len(upserts) == 1:

@@ -7,50 +7,60 @@ import time
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starblend.session import planned_bytes
 from starblend.settings import require_count
 from starblend.sources.files import Journal, Location, unique_name
 from starblend.sources.inputs import Inputs
 
-_FILES_PER_BATCH = 4
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, oldest first."""
-    require_count("files_per_batch", files_per_batch)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that land in a folder, oldest first; at least one per batch."""
+    require_count("batch_bytes", batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # By default a file that is a week older than the newest one would be skipped.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def table_feed(inputs: Inputs, name: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """Stream an input table, with its declared schema, in about ``batches`` batches.
+    """Stream an input table with its declared schema: the files it has and all that it gets later.
 
-    A table of enough files is streamed where it lies; any other is first cut into smaller files.
-    The choice is noted in ``work_dir``, so a stream restarted there reads the same folder.
+    A batch is at most one in ``batches`` of the table and at most ``MAX_BATCH_BYTES``. Files are
+    read where they lie. Only those that exceed a batch at the first start come as smaller copies
+    from ``work_dir``, which remembers them, so that no row comes twice after a restart.
     """
     require_count("batches", batches, low=2)
-    spark, rows = inputs.spark, inputs.table(name)
-    choice = Journal(spark, f"{work_dir}/_feed_{name}")
-    if not len(choice):
-        in_place = len(rows.inputFiles()) >= batches
-        folder = inputs.path(name) if in_place else _cut(rows, work_dir, batches * _FILES_PER_BATCH)
-        choice.write(0, {"folder": folder})
-    folder = choice.read(0)["folder"]
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, rows.schema, math.ceil(file_count / batches))
-
-
-def _cut(rows: DataFrame, work_dir: str, files: int) -> str:
-    """Copy rows into about this many files, dated in stored order, and return their new folder."""
-    spark, folder = rows.sparkSession, f"{work_dir}/{unique_name('feed')}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder)
-    newest_first = sorted(spark.read.schema(rows.schema).parquet(folder).inputFiles(), reverse=True)
-    now = int(time.time())
-    for age, address in enumerate(newest_first):
-        file = Location(spark, unquote(address))
-        file.fs.setTimes(file.path, (now - age) * 1000, -1)
-    return folder
+    spark, rows, path = inputs.spark, inputs.table(name), inputs.path(name)
+    batch_bytes = min(MAX_BATCH_BYTES, planned_bytes(rows) // batches + 1)
+    first_start = Journal(spark, f"{work_dir}/_feed_{name}")
+    if not len(first_start):
+        too_large = inputs.files(name).where(F.col("length") > batch_bytes).select("file")
+        files = [row.file for row in too_large.collect()]
+        first_start.write(0, _cut(rows, files, work_dir, batches))
+    cut = first_start.read(0)
+
+    location = Location(spark, path)
+    # A stream takes a single file only as a pattern that matches it.
+    followed = f"{path[:-1]}[{path[-1]}]" if location.fs.isFile(location.path) else path
+    in_place = read_feed(spark, followed, rows.schema, batch_bytes)
+    in_place = in_place.where(~F.col("_metadata.file_path").isin(cut["files"]))
+    return read_feed(spark, cut["folder"], rows.schema, cut["batch_bytes"]).unionByName(in_place)
+
+
+def _cut(table: DataFrame, files: list[str], work_dir: str, batches: int) -> dict:
+    """Copy the rows of some files into smaller ones, dated in stored order, and say where."""
+    spark, folder = table.sparkSession, f"{work_dir}/{unique_name('feed')}"
+    rows = table.where(F.col("_metadata.file_path").isin(files))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    pieces, now = spark.read.schema(rows.schema).parquet(folder), int(time.time())
+    for age, address in enumerate(sorted(pieces.inputFiles(), reverse=True)):
+        piece = Location(spark, unquote(address))
+        piece.fs.setTimes(piece.path, (now - age) * 1000, -1)
+    batch_bytes = min(MAX_BATCH_BYTES, planned_bytes(pieces) // batches + 1)
+    return {"files": files, "folder": folder, "batch_bytes": batch_bytes}

@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from starblend.plans.maintenance import latest_ratings, merge_ratings, with_changes
+from starblend.plans.maintenance import as_loaded, latest_ratings, merge_ratings
 from starblend.queries import maintenance
 from starblend.sources.files import Journal
 from starblend.sources.tables import KeyedTable
@@ -23,10 +23,10 @@ SCHEMA = (
     ],
 )
 def test_merging_the_same_batch_again_changes_nothing(odd, tmp_path, job):
-    first, second = (odd.rows(job, output_dir=str(tmp_path)) for _ in range(2))
-    assert_same_rows([row[:-1] for row in second], [row[:-1] for row in first])
+    first, written = odd.rows(job, output_dir=str(tmp_path)), set(tmp_path.rglob("*"))
+    assert_same_rows(odd.rows(job, output_dir=str(tmp_path)), first)
     assert {row[-1] for row in first} & {"inserted", True}
-    assert not {row[-1] for row in second} & {"inserted", True}
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_ignored_title_lines_are_counted(odd, reported):
@@ -38,7 +38,7 @@ def test_ignored_title_lines_are_counted(odd, reported):
 def ratings(spark, tmp_path):
     stored = [("u", product, 5, 1.0, START) for product in ("late", "undated", "tie", "same")]
     table = KeyedTable(spark, str(tmp_path), ["user_id", "parent_asin"])
-    table.replace(latest_ratings(spark.createDataFrame(stored, SCHEMA)))
+    table.replace(as_loaded(latest_ratings(spark.createDataFrame(stored, SCHEMA))))
     return table
 
 
@@ -50,7 +50,7 @@ def test_only_a_review_that_is_at_least_as_recent_wins(spark, ratings):
         ("u", "same", 5, 5.0, START),
         ("u", "new", 1, 5.0, None),
     ]
-    merged = with_changes(ratings, merge_ratings(ratings, spark.createDataFrame(batch, SCHEMA)))
+    merged = merge_ratings(ratings, spark.createDataFrame(batch, SCHEMA))
     assert {row.parent_asin: (row.rating, row.change) for row in merged.collect()} == {
         "late": (1.0, "kept"),
         "undated": (1.0, "kept"),

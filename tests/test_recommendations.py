@@ -94,12 +94,13 @@ def test_offers_are_reranked_per_placement(shop):
     assert_same_rows(shop.trained_rows(recommendations.rerank_candidates), expected)
 
 
-def test_shortlists_limit_the_choice(shop):
+@pytest.mark.parametrize("length", [8, None])
+def test_shortlists_limit_the_choice_only_if_asked_to(shop, length):
     expected = []
     for (user,) in shop.sql("SELECT DISTINCT user_id FROM rec_requests"):
-        shortlist = sorted(set(shop.by_popularity) - shop.reviewed.get(user, set()))[:8]
+        shortlist = sorted(set(shop.by_popularity) - shop.reviewed.get(user, set()))[:length]
         expected += ranked_rows((user,), best_among(shop, user, shortlist))
-    found = shop.trained_rows(recommendations.shortlist_recommendations, shortlist_length=8)
+    found = shop.trained_rows(recommendations.shortlist_recommendations, shortlist_length=length)
     assert_same_rows(found, expected)
 
 

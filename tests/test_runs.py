@@ -1,11 +1,17 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starblend import FactorSettings, Run, RunSettings, SentimentSettings, cli, run_end_to_end
+from starblend.models import sentiment
+from starblend.operators import layout
+from starblend.plans.run import StagedRun
 from starblend.queries import runs
 from starblend.session import overridden
 from starblend.sources.csv_export import CsvExport
+from starblend.sources.inputs import Inputs
 from starblend.sources.schemas import SchemaError
 from starblend.sources.tables import StoredTable
 from tests.brute_force import assert_same_rows, auc
@@ -100,6 +106,44 @@ def test_stages_are_rebuilt_from_the_first_change_onwards(spark, tmp_path):
     assert rebuilt() == STAGES
 
 
+def test_a_file_that_lands_during_the_load_reaches_every_stage_of_the_next_run(odd, tmp_path):
+    rows = Inputs(odd.spark, odd.folder).table("reviews").collect()
+    write_table(tmp_path / "product_meta.parquet", "product_meta", [])
+    write_table(tmp_path / "reviews.parquet" / "0.parquet", "reviews", rows[::2])
+
+    def land(stage):
+        if stage == "load":
+            write_table(tmp_path / "reviews.parquet" / "1.parquet", "reviews", rows[1::2])
+
+    def counts(before_finish):
+        run = StagedRun(odd.spark, str(tmp_path), f"{tmp_path}/run", BRIEF, before_finish)
+        return {table.count() for table in (run.reviews, run.scored, run.ratings)}
+
+    (at_first,) = counts(land)
+    assert at_first < len(odd.reviews) and counts(None) == {len(odd.reviews)}
+
+
+def test_texts_are_written_once_and_never_shuffled(odd, tmp_path, monkeypatch, capsys):
+    write, fit = DataFrameWriter.parquet, sentiment.LogisticRegression.fit
+
+    def explain_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    def explain_fit(estimator, rows):
+        rows.explain("formatted")
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(layout, "MIN_SPLIT_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_write)
+    monkeypatch.setattr(sentiment.LogisticRegression, "fit", explain_fit)
+    assert StagedRun(odd.spark, odd.folder, str(tmp_path), BRIEF).scored.count() == len(odd.reviews)
+    plans = capsys.readouterr().out
+    assert "text:string" in plans and "features" in plans and "Exchange" not in plans
+    files = (path for path in tmp_path.rglob("*.parquet") if "text" in pq.read_schema(path).names)
+    assert {path.parent.name for path in files} == {"reviews"}
+
+
 def test_a_sample_size_limits_the_run_to_the_first_reviews(odd):
     run = Run(odd.spark, odd.folder, settings=replace(BRIEF, sample_size=50))
     first = {key for (key,) in odd.sql("SELECT review_id FROM reviews ORDER BY 1 LIMIT 50")}

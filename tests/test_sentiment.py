@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from starblend.functions.ratings import is_opinionated, sentiment_label
 from starblend.functions.text import clean_text
 from starblend.models.sentiment import SentimentModel, count_terms, fit_sentiment, score_out_of_fold
 from starblend.queries import sentiment
+from starblend.queries.sql_parts import ARRIVALS
 from starblend.settings import SentimentSettings
 from tests.brute_force import assert_same_rows, auc, bucket, clean, tokens
 
@@ -189,3 +191,32 @@ def test_feature_weights_add_up_to_the_scores(sample):
         margin = sum(weights[bucket(token)] for token in tokens(row.text, sample.stop_words))
         expected = (1 + math.tanh((intercept + margin) / 2)) / 2
         assert row.sentiment_score == pytest.approx(expected)
+
+
+def test_each_weight_stands_beside_the_token_that_hits_it_most(sample):
+    uses = Counter(t for text in sample.reviews.text for t in tokens(text, sample.stop_words))
+    rarest_first = sorted(uses, key=lambda token: (-uses[token], token), reverse=True)
+    rows = sample.trained_rows(sentiment.sentiment_feature_weights)
+    found = {row.bucket: row.top_term for row in rows if row.occurrences}
+    assert found == {bucket(token): token for token in rarest_first}
+    assert found[bucket("")] == ""
+
+
+def test_drift_matches_comparing_each_month_by_hand(shop):
+    def counts(rows):
+        bins = np.minimum(np.floor(rows.sentiment_score * 10), 9).astype(int)
+        return np.bincount(bins, minlength=10)
+
+    test = shop.scored[shop.scored.split == "test"]
+    baseline = (counts(test).tolist(), auc(test.rating, test.sentiment_score))
+    month = "date_trunc('month', received_at)::DATE"
+    months = dict(shop.sql(f"WITH {ARRIVALS} SELECT review_id, {month} FROM arrivals"))
+    new = shop.trained_frame(sentiment.score_new_reviews).query("rating <= 2 or rating >= 4")
+    found = {row.month_start: row for row in shop.trained_rows(sentiment.sentiment_drift_report)}
+    assert set(found) == set(new.review_id.map(months))
+    for start, rows in new.groupby(new.review_id.map(months)):
+        p, q = ((counts(part) + 1) / (len(part) + 10) for part in (rows, test))
+        figures = (start, len(rows), (rows.rating >= 4).mean(), counts(rows).tolist())
+        expected = (*figures, *baseline, ((p - q) * np.log(p / q)).sum())
+        assert_same_rows([found[start][:4] + found[start][5:]], [expected])
+        assert found[start].auc == pytest.approx(auc(rows.rating, rows.sentiment_score), abs=0.002)

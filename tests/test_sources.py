@@ -41,6 +41,26 @@ def test_loading_again_replaces_the_staging_and_reports_figures(odd, tmp_path, r
     assert reported("dataset")["ratings"] == odd.reviews.rating.value_counts().to_dict()
 
 
+@pytest.mark.parametrize("distinct", [81, 1500])
+def test_the_whole_rating_distribution_is_reported(spark, tmp_path, reported, distinct):
+    ratings = [1 + 4 * n / (distinct - 1) for n in range(distinct)]
+    folder = write_tables(tmp_path, reviews=[(n, "u", "p", r, "") for n, r in enumerate(ratings)])
+    ingestion.load_base_reviews(spark, folder)
+    found = reported("dataset")["ratings"]
+    if distinct > 1000:
+        found = dict(spark.read.parquet(found).drop("share").collect())
+    assert found == dict.fromkeys(ratings, 1)
+
+
+def test_reviews_without_ids_are_numbered_in_file_order(spark, tmp_path):
+    rows = spark.range(30, numPartitions=3).selectExpr(
+        "'u' AS user_id", "'p' AS parent_asin", "double(id) AS rating", "'' AS text"
+    )
+    rows.write.parquet(f"{tmp_path}/reviews.parquet")
+    numbered = dict(Inputs(spark, str(tmp_path)).reviews().select("review_id", "rating").collect())
+    assert [numbered[review_id] for review_id in sorted(numbered)] == list(range(30))
+
+
 def test_fingerprint_follows_the_files(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path))
     before = inputs.fingerprint("reviews", "stop_words")
@@ -67,7 +87,7 @@ def test_lines_of_files_are_numbered_in_order_and_parsed(spark, tmp_path):
         (2, "malformed", None),
         (3, "incomplete", datetime(9999, 12, 31, 23, 59, 59, 999_000)),
         (4, "incomplete", datetime(1970, 1, 1, 0, 0, 1)),
-        (5, "malformed", None),
+        (5, "incomplete", None),
     ]
 
 
@@ -102,6 +122,16 @@ def test_tables_refuse_other_columns_and_reads_before_writes(spark, tmp_path):
         table.append(spark.range(1).toDF("other"))
 
 
+def test_appended_parts_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_parts=3)
+    table.append(spark.range(100_000))
+    (large,) = table.parts()
+    for batch in range(6):
+        table.append(spark.range(-batch - 1, -batch), batch)
+        assert len(table.parts()) <= 3 and table.parts()[0] == large and table.has_batch(batch)
+    assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (100_006, 100_006)
+
+
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3)
     expected = {}
@@ -155,7 +185,7 @@ def test_an_empty_export_has_no_file_and_replaces_the_earlier_one(spark, tmp_pat
     rows = spark.createDataFrame([("u", "p", "t", 1.0, 1.0)], list(CSV_COLUMNS))
     export = CsvExport(spark, str(tmp_path))
     export.write(rows)
-    assert not Path(export.write(rows.limit(0))).exists()
+    assert not list(Path(export.write(rows.limit(0))).iterdir())
     assert export.read().count() == 0
 
 

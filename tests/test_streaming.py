@@ -13,10 +13,11 @@ from starblend.operators.joins import Facts
 from starblend.queries import sentiment, streams
 from starblend.sources.files import Journal
 from starblend.sources.inputs import Inputs
+from starblend.sources.tables import StoredTable
 from starblend.streaming import recommender, reviews
 from starblend.streaming.feeds import read_feed, table_feed
 from tests.brute_force import assert_same_rows
-from tests.made_up_shop import write_table
+from tests.made_up_shop import odd_shop, write_table
 
 
 def scrambled_feed(shop, name, folder):
@@ -25,7 +26,7 @@ def scrambled_feed(shop, name, folder):
     random.Random(5).shuffle(rows)
     for part in range(3):
         write_table(folder / f"{part}.parquet", name, rows[part::3])
-    return read_feed(shop.spark, str(folder), table.schema, files_per_batch=1)
+    return read_feed(shop.spark, str(folder), table.schema, batch_bytes=1)
 
 
 def run_with_stops(make_job, monkeypatch):
@@ -141,12 +142,25 @@ def test_live_factors_predict_later_reviews_for_more_users(sample, tmp_path):
     assert live.rmse < 0.95 * live.baseline_rmse
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_followed(odd, tmp_path):
+@pytest.mark.parametrize("at_first", [1, 2, 4])
+def test_a_stream_follows_its_table_whatever_the_number_of_files(odd, tmp_path, at_first):
     rows = Inputs(odd.spark, odd.folder).table("reviews").collect()
     data, output = tmp_path / "data", tmp_path / "output"
-    for parts in (range(3), range(3, 4), ()):
+    for parts in (range(at_first), range(at_first, 5), ()):
         for part in parts:
-            write_table(data / "reviews.parquet" / f"{part}.parquet", "reviews", rows[part::4])
+            write_table(data / "reviews.parquet" / f"{part}.parquet", "reviews", rows[part::5])
         table = streams.stream_product_ratings(odd.spark, str(data), str(output))
     assert_same_rows(table.collect(), odd.sql(streams.PRODUCT_RATINGS_SQL))
-    assert not list(output.glob("feed-*"))
+    assert odd.spark.read.parquet(f"{output}/feed-*").isEmpty() == (at_first == 4)
+
+
+def test_a_single_file_comes_in_several_batches(odd, tmp_path):
+    streams.stream_product_ratings(odd.spark, odd.folder, str(tmp_path))
+    assert len(StoredTable(odd.spark, f"{tmp_path}/product_ratings").parts()) == 3
+
+
+def test_a_resumed_stream_keeps_the_models_that_it_began_with(odd, tmp_path):
+    folder, output = odd_shop(tmp_path / "data"), f"{tmp_path}/output"
+    before = streams.stream_factor_updates(odd.spark, folder, output).collect()
+    write_table(tmp_path / "data" / "reviews.parquet", "reviews", [(1, "u1", "p1", 1.0, "other")])
+    assert_same_rows(streams.stream_factor_updates(odd.spark, folder, output).collect(), before)
