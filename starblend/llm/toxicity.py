@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.llm.arrays import Ragged, bounds_of, run_bounds
+from starblend.llm.arrays import Ragged, bounds_of, ranges, run_bounds
 from starblend.llm.corpus import SampleSize, text_function, texts_of, training_sample
 from starblend.llm.linear import LinearModel, SparseRows, cross_entropy
 from starblend.llm.words import WHITESPACE_AND_PUNCTUATION, Words, text_bytes
@@ -40,11 +41,16 @@ _MIN_EVIDENCE = 7.0
 _MIN_RATE_RATIO = 15.0
 # zstandard stores very short inputs as they are. Compressible padding makes it look for matches.
 _PADDING = bytes(32)
+_SHIFT_PER_PLACE = 7
 
 
 @dataclass(frozen=True)
 class _Spelled:
-    """Texts as rows of places in a list of their distinct words, each between blanks."""
+    """Texts as rows of places in a list of their distinct words, each between blanks.
+
+    Every byte of a spelling is shifted by its place in the word. So the beginning of a word is not
+    matched by the middle of a harmless one, and the other way round.
+    """
 
     texts: Ragged
     spellings: list[bytes]
@@ -57,9 +63,12 @@ class _Spelled:
         encoded = pa.array(hashes.values).dictionary_encode()
         places, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
         example[places] = np.arange(len(places))
-        spans = zip(words.starts.values[example].tolist(), words.ends[example].tolist())
-        folded = words.folded.tobytes()
-        spellings = [b" %b " % folded[start:end] for start, end in spans]
+        starts = words.starts.values[example]
+        lengths = words.ends[example] - starts + 2
+        letters = Ragged(np.pad(words.folded, 1)[ranges(starts, lengths)], bounds_of(lengths))
+        letters.values[letters.bounds[:-1]] = letters.values[letters.bounds[1:] - 1] = ord(" ")
+        shifted = (letters.values + _SHIFT_PER_PLACE * letters.positions()).astype("u1").tobytes()
+        spellings = [shifted[start:end] for start, end in pairwise(letters.bounds.tolist())]
         return cls(Ragged(places, hashes.bounds), spellings, hashes)
 
 
@@ -177,15 +186,15 @@ def _train(spelled: _Spelled, is_toxic: np.ndarray, used: np.ndarray) -> Diction
 def _telling_words(spelled: _Spelled, is_toxic: np.ndarray, used: np.ndarray) -> np.ndarray:
     """For each distinct word, whether it begins in a way that is typical of toxic documents."""
     texts = spelled.texts.where(spelled.texts.per_value(used))
-    telling, rows = np.zeros(len(spelled.spellings), bool), texts.rows()
+    mentions = np.sort(texts.rows() << 32 | texts.values)
+    rows, words = np.divmod(mentions[run_bounds(mentions)[:-1]], 2**32)
+    telling, in_toxic = np.zeros(len(spelled.spellings), bool), is_toxic[rows]
+    holders = [np.bincount(words, side, len(telling)) for side in (in_toxic, ~in_toxic)]
+    share = (in_toxic.sum() + 1) / (len(words) + 2)
     for length in _STEM_BYTES:
         beginnings = pa.array([word[: length + 1] for word in spelled.spellings], pa.binary())
         stem_of = beginnings.dictionary_encode().indices.to_numpy()
-        pairs = np.sort(rows << 32 | stem_of[texts.values])
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        stems, in_toxic = pairs & 0xFFFFFFFF, is_toxic[pairs >> 32]
-        toxic, ordinary = (np.bincount(stems, side, len(telling)) for side in (in_toxic, ~in_toxic))
-        share = (toxic.sum() + 1) / (len(pairs) + 2)
+        toxic, ordinary = (np.bincount(stem_of, side) for side in holders)
         evidence = sum(
             count * np.log(np.maximum(count, 1) / np.maximum(toxic + ordinary, 1) / expected)
             for count, expected in ((toxic, share), (ordinary, 1 - share))
