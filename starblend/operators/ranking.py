@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from starblend.functions.numeric import array_literal
 from starblend.sources.scratch import materialize
@@ -56,6 +57,12 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
     return top_per_group(rows, group, order, 1).drop("rank")
 
 
+def smallest(value: Column, count: int) -> Column:
+    """Aggregate: the ``count`` smallest values in order. Its state is bounded, also in a stream."""
+    # Spark 4.1 has this aggregate, but does not list it among the public functions.
+    return InternalFunction.collect_top_k(value, count, True)
+
+
 def in_rank_order(value: Column | str) -> Column:
     """Aggregate: the values of a top-k group as an array, ordered by ``rank``."""
     value = F.col(value) if isinstance(value, str) else value

@@ -9,7 +9,7 @@ from starblend.analytics.catalog import base_reviews
 from starblend.functions.ratings import enhanced_rating, is_positive, sentiment_label
 from starblend.models.matrix import PAIR
 from starblend.models.sentiment import SentimentModel
-from starblend.operators.ranking import top_per_group
+from starblend.operators.ranking import smallest
 from starblend.settings import MIN_ACTIVE_REVIEWS
 from starblend.sources.inputs import is_complete
 from starblend.sources.scratch import materialize
@@ -83,29 +83,22 @@ def user_activity_job(
 ) -> StreamJob:
     """Keep each user's review count and the review with which they became active, if any.
 
-    A user's state is their count and their ``min_reviews`` earliest reviews. Each batch is cut down
-    to the same before its shuffle, so the busiest account costs no more than any other.
+    A user's state is their count and their ``min_reviews`` earliest reviews. A task cuts its rows
+    down to the same before the shuffle, so the busiest account costs no more than any other.
     """
-    table = KeyedTable(feed.sparkSession, path, ["user_id"])
     # Sorts the oldest review first and undated ones last.
     entry = F.struct(F.isnull("reviewed_at").alias("undated"), "reviewed_at", "review_id")
-
-    def update(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("user_id").agg(F.count("*").alias("review_count"))
-        first_few = top_per_group(batch, ["user_id"], [entry], min_reviews)
-        entries = first_few.select("user_id", F.array(entry).alias("earliest"))
-        pieces = counts.unionByName(entries, allowMissingColumns=True)
-        if table.exists():
-            pieces = pieces.unionByName(table.read_keys(counts).select(*pieces.columns))
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, min_reviews)
-        deciding = F.get("earliest", min_reviews - 1)
-        return (
-            pieces.groupBy("user_id")
-            .agg(F.sum("review_count").alias("review_count"), earliest.alias("earliest"))
-            .withColumn("is_active", deciding.isNotNull())
-            .withColumn("activating_review_id", deciding["review_id"])
-            .withColumn("active_since", deciding["reviewed_at"])
+    deciding = F.get(smallest(entry, min_reviews), min_reviews - 1).alias("deciding")
+    users = (
+        feed.where(is_complete())
+        .groupBy("user_id")
+        .agg(F.count("*").alias("review_count"), deciding)
+        .select(
+            "user_id",
+            "review_count",
+            F.isnotnull("deciding").alias("is_active"),
+            F.col("deciding.review_id").alias("activating_review_id"),
+            F.col("deciding.reviewed_at").alias("active_since"),
         )
-
-    reviews = feed.where(is_complete()).select("user_id", "review_id", "reviewed_at")
-    return StreamJob(reviews, table, update)
+    )
+    return StreamJob(users, KeyedTable(feed.sparkSession, path, ["user_id"]))

@@ -71,7 +71,7 @@ def test_running_totals_survive_stops(odd, tmp_path, monkeypatch, name, job, sta
 def test_user_activity_survives_stops(odd, tmp_path, monkeypatch):
     feed, path = scrambled_feed(odd, "reviews", tmp_path / "feed"), f"{tmp_path}/table"
     table = run_with_stops(lambda: reviews.user_activity_job(feed, path), monkeypatch)
-    active = table.where("is_active").drop("earliest", "is_active")
+    active = table.where("is_active").drop("is_active")
     assert_same_rows(active.collect(), odd.sql(streams.THIRD_REVIEWS_SQL))
 
 
