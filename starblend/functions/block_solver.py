@@ -78,10 +78,11 @@ def solve_block(
     return _messages(addresses, own, contents)
 
 
-def read_vectors(inbox: pa.Table, rank: int, reg_param: float) -> pa.Table:
-    """The ``index`` and ``factors`` of each target in some messages."""
+def read_vectors(inbox: pa.Table, rank: int, reg_param: float, side: str) -> pa.Table:
+    """The ``index`` and ``factors`` of each target in some messages from one ``side``."""
     ids, vectors = _received(inbox, rank, reg_param)
-    return pa.table({"index": ids, "factors": as_lists(np.full(len(ids), rank), vectors.ravel())})
+    factors = as_lists(np.full(len(ids), rank), vectors.ravel())
+    return pa.table({"index": ids, "factors": factors, "side": pa.repeat(side, len(ids))})
 
 
 def _messages(addresses: np.ndarray, sender: int, contents: list[tuple]) -> pa.Table:

@@ -4,7 +4,8 @@ Each side of the matrix is cut into blocks once and cached. Half an iteration is
 carries only vectors: every block receives those of its partners, solves its own and sends them on.
 A row or column with too many entries is split over several blocks. These send partial sums, which
 each receiver adds up before it solves, so the result is that of plain alternating least squares
-whatever the number of blocks.
+whatever the number of blocks. A matrix that is too small to divide is one block, whose messages
+need no shuffle.
 """
 
 from __future__ import annotations
@@ -25,19 +26,18 @@ from starblend.functions.block_solver import (
     read_vectors,
     solve_block,
 )
-from starblend.operators.layout import small_table
 from starblend.session import task_count
 from starblend.settings import FactorSettings
-from starblend.sources.scratch import Scratch
+from starblend.sources.scratch import Scratch, materialize
 
 LEFT, RIGHT = "left", "right"
 # Below the first size a block costs more to schedule than to solve; above the second it is too big.
-MIN_BLOCK_ENTRIES = 20_000
+MIN_BLOCK_ENTRIES = 100_000
 MAX_BLOCK_ENTRIES = 2_000_000
 
 # Messages are stored this often, which bounds both the plan and what a lost executor costs.
 _ITERATIONS_PER_STORE = 5
-_VECTOR = "index int, factors array<double>"
+_VECTOR = "index int, factors array<double>, side string"
 
 
 def factorize(
@@ -50,9 +50,8 @@ def factorize(
             ``start`` vector. A pair may be observed many times.
         blocks: Blocks per side; by default enough to use the cluster and to bound their size.
     """
-    rank, reg_param = settings.rank, settings.reg_param
-    spark = _without_replanning(observations.sparkSession)
-    with Scratch(spark) as scratch, Scratch(spark) as progress:
+    spark = observations.sparkSession
+    with Scratch(spark) as scratch:
         entries = observations.groupBy(LEFT, RIGHT).agg(
             F.count("*").alias("count"),
             F.sum("value").alias("total"),
@@ -60,39 +59,65 @@ def factorize(
         )
         entries = scratch.store(entries, "matrix-entries")
         size = entries.count()
-        if not size:
-            return small_table(observations.sparkSession, [], f"{_VECTOR}, side string")
         useful = min(task_count(spark), size // MIN_BLOCK_ENTRIES)
-        blocks = blocks or max(2, useful, math.ceil(size / MAX_BLOCK_ENTRIES))
+        blocks = blocks or max(1, useful, math.ceil(size / MAX_BLOCK_ENTRIES))
         placed = _with_blocks(entries, blocks, piece=size // (2 * blocks) + 1)
 
-        def half_step(side: DataFrame, inbox: DataFrame, last: bool = False) -> DataFrame:
-            def solve(block: pa.Table, messages: pa.Table) -> pa.Table:
-                return solve_block(block, messages, rank, reg_param, blocks, last)
+        starts = placed.select(f"{LEFT}_block", RIGHT, "start").toDF("block", "partner", "start")
+        messages = starts.distinct().groupBy("block").applyInArrow(first_message, MESSAGE)
+        parts = (_packed(placed, LEFT), _packed(placed, RIGHT), messages)
+        if blocks == 1:
+            return materialize(_iterate_in_place(*parts, settings), "factors")
+        return _iterate(*parts, settings, blocks)
+
+
+def _iterate(
+    left: DataFrame, right: DataFrame, messages: DataFrame, settings: FactorSettings, blocks: int
+) -> DataFrame:
+    """Pass messages between the blocks of both sides, and store the final vectors."""
+    rank, reg_param = settings.rank, settings.reg_param
 
-            delivered = inbox.repartition(blocks, "block").groupBy("block")
-            return side.groupBy("block").cogroup(delivered).applyInArrow(solve, MESSAGE)
+    def half_step(side: DataFrame, inbox: DataFrame, last: bool = False) -> DataFrame:
+        def solve(block: pa.Table, received: pa.Table) -> pa.Table:
+            return solve_block(block, received, rank, reg_param, blocks, last)
 
-        def vectors(name: str, side: DataFrame, inbox: DataFrame) -> DataFrame:
-            def read(messages: pa.Table) -> pa.Table:
-                return read_vectors(messages, rank, reg_param)
+        delivered = inbox.repartition(blocks, "block").groupBy("block")
+        return side.groupBy("block").cogroup(delivered).applyInArrow(solve, MESSAGE)
 
-            at_home = half_step(side, inbox, last=True).groupBy("block")
-            solved = at_home.applyInArrow(read, _VECTOR)
-            return solved.withColumn("side", F.lit(name))
+    def vectors(name: str, side: DataFrame, inbox: DataFrame) -> DataFrame:
+        def read(received: pa.Table) -> pa.Table:
+            return read_vectors(received, rank, reg_param, name)
 
-        starts = placed.select(f"{LEFT}_block", RIGHT, "start").toDF("block", "partner", "start")
-        messages = starts.distinct().groupBy("block").applyInArrow(first_message, MESSAGE)
-        with _pinned(placed, LEFT, blocks) as left, _pinned(placed, RIGHT, blocks) as right:
+        return half_step(side, inbox, last=True).groupBy("block").applyInArrow(read, _VECTOR)
+
+    lasting, session = Scratch(left.sparkSession), _without_replanning(left.sparkSession)
+    with Scratch(session) as scratch, Scratch(session) as progress:
+        left, right, messages = (scratch.store(part, "blocks") for part in (left, right, messages))
+        with _pinned(left, blocks) as left, _pinned(right, blocks) as right:
             for remaining in range(settings.max_iter - 1, 0, -1):
                 messages = half_step(right, half_step(left, messages))
                 if remaining % _ITERATIONS_PER_STORE == 1:
                     messages = progress.store(messages, "factor-messages")
                     progress.release(keep=1)
             rights = vectors(RIGHT, right, half_step(left, messages))
-            both = vectors(LEFT, left, messages).unionByName(rights)
-            # The result outlives this block and belongs to the caller's session.
-            return Scratch(observations.sparkSession).store(both, "factors")
+            return lasting.store(vectors(LEFT, left, messages).unionByName(rights), "factors")
+
+
+def _iterate_in_place(
+    left: DataFrame, right: DataFrame, messages: DataFrame, settings: FactorSettings
+) -> DataFrame:
+    """Take the same steps where each side is a single block, in the task that holds both."""
+    rank, reg_param, iterations = settings.rank, settings.reg_param, settings.max_iter
+
+    def iterate(sides: pa.Table, received: pa.Table) -> pa.Table:
+        latest = {}
+        for name in (LEFT, RIGHT) * iterations:
+            block = sides.slice(sides["side"].index(name).as_py(), 1)
+            latest[name] = received = solve_block(block, received, rank, reg_param, 1, last=False)
+        return pa.concat_tables(read_vectors(latest[n], rank, reg_param, n) for n in latest)
+
+    both = left.withColumn("side", F.lit(LEFT)).union(right.withColumn("side", F.lit(RIGHT)))
+    return both.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(iterate, _VECTOR)
 
 
 def _without_replanning(spark: SparkSession) -> SparkSession:
@@ -117,9 +142,8 @@ def _with_blocks(entries: DataFrame, blocks: int, piece: int) -> DataFrame:
     return placed
 
 
-@contextmanager
-def _pinned(placed: DataFrame, side: str, blocks: int) -> Iterator[DataFrame]:
-    """One side's blocks, cached where their messages arrive. A lost one is packed again."""
+def _packed(placed: DataFrame, side: str) -> DataFrame:
+    """One row per block of a side."""
     other = RIGHT if side == LEFT else LEFT
     entries = placed.select(
         F.col(f"{side}_block").alias("block"),
@@ -130,7 +154,12 @@ def _pinned(placed: DataFrame, side: str, blocks: int) -> Iterator[DataFrame]:
         "count",
         "total",
     )
-    packed = entries.groupBy("block").applyInArrow(pack_block, "block int, packed binary")
+    return entries.groupBy("block").applyInArrow(pack_block, "block int, packed binary")
+
+
+@contextmanager
+def _pinned(packed: DataFrame, blocks: int) -> Iterator[DataFrame]:
+    """Stored blocks, cached where their messages arrive. A lost one is read again."""
     pinned = packed.repartition(blocks, "block").sortWithinPartitions("block")
     try:
         # Spark plans with a cache's partitioning only once the cache is filled.

@@ -18,6 +18,7 @@ from starblend.operators import alternating
 from starblend.operators.joins import Facts
 from starblend.plans import experiments
 from starblend.queries import recommender
+from starblend.session import in_parallel
 from starblend.sources.tables import StoredTable
 from tests.brute_force import assert_same_rows, ridge_non_negative, rmse
 
@@ -118,8 +119,11 @@ def test_factors_are_those_of_plain_als_in_any_layout(odd):
     for _ in range(30):
         products = solve("parent_asin", "user_id", users)
         users = solve("user_id", "parent_asin", products)
-    in_pieces = fit_factors(run.training_ratings.repartition(5), run.mappings, blocks=8)
-    for model in (run.model, in_pieces):
+
+    def fit(blocks):
+        return fit_factors(run.training_ratings.repartition(blocks), run.mappings, blocks=blocks)
+
+    for model in (run.model, *in_parallel(odd.spark, fit, (2, 5))):
         assert_same_rows(model.users.collect(), users.items(), tolerance=1e-7)
         assert_same_rows(model.products.collect(), products.items(), tolerance=1e-7)
 
