@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from starblend.session import planned_bytes
 
-# By default Spark cuts files into no smaller pieces than this.
-MIN_SPLIT_BYTES = 4 * 2**20
 # With fewer rows than this, a task of an iterative fit costs more to schedule than to run.
 MIN_TRAINING_ROWS = 30_000
 
@@ -30,7 +28,8 @@ def small_table(
 def spread(scan: DataFrame, key: str = "review_id") -> DataFrame:
     """Give every core a share of a scan too small to split well. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if planned_bytes(scan) > cores * MIN_SPLIT_BYTES else scan.repartition(cores, key)
+    smallest_split = scan.sparkSession._jconf.filesOpenCostInBytes()
+    return scan if planned_bytes(scan) > cores * smallest_split else scan.repartition(cores, key)
 
 
 def computed_once(value: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrameWriter
 
 from starblend import FactorSettings, Run, RunSettings, SentimentSettings, cli, run_end_to_end
 from starblend.models import sentiment
-from starblend.operators import layout
 from starblend.plans.run import StagedRun
 from starblend.queries import runs
 from starblend.session import overridden
@@ -134,10 +133,11 @@ def test_texts_are_written_once_and_never_shuffled(odd, tmp_path, monkeypatch, c
         rows.explain("formatted")
         return fit(estimator, rows)
 
-    monkeypatch.setattr(layout, "MIN_SPLIT_BYTES", 0)
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_write)
     monkeypatch.setattr(sentiment.LogisticRegression, "fit", explain_fit)
-    assert StagedRun(odd.spark, odd.folder, str(tmp_path), BRIEF).scored.count() == len(odd.reviews)
+    with overridden(odd.spark, {"spark.sql.files.openCostInBytes": "1"}):
+        scored = StagedRun(odd.spark, odd.folder, str(tmp_path), BRIEF).scored
+    assert scored.count() == len(odd.reviews)
     plans = capsys.readouterr().out
     assert "text:string" in plans and "features" in plans and "Exchange" not in plans
     files = (path for path in tmp_path.rglob("*.parquet") if "text" in pq.read_schema(path).names)
