@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,15 @@ def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> Data
     edges = graph.store(_simple(edges))
     levels = []
     while True:
-        leaders = materialize(_choose_leaders(edges, len(levels), chunk_size), "leaders")
-        levels.append(leaders)
+        # Full chunks contract the most, and a single one leaves nothing for another pass.
+        chunk_count = max(1, math.ceil(edges.count() / chunk_size))
+        leaders = _choose_leaders(edges.coalesce(chunk_count), len(levels), chunk_size)
+        levels.append(leaders := materialize(leaders, "leaders"))
+        if chunk_count == 1:
+            break
         ends = {end: leaders.toDF(end, f"{end}_root") for end in ("a", "b")}
         merged = lookup(edges, ends, row_key=["a", "b"]).select("a_root", "b_root")
         edges = graph.store(_simple(merged))
-        if edges.isEmpty():
-            break
 
     labels = IterationState(edges.sparkSession, "component-roots")
     roots = levels.pop()
