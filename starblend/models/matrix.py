@@ -48,7 +48,7 @@ def review_counts(reviews: DataFrame) -> DataFrame:
 
 
 def _dense_index(position: Column) -> Column:
-    """MLlib takes 32-bit indexes, so a larger one is an error whatever the ANSI setting."""
+    """Indexes have 32 bits, so a larger one is an error whatever the ANSI setting."""
     too_many = F.raise_error("there are more users or products than 32-bit indexes")
     return F.coalesce(position.try_cast("int"), too_many).alias("dense_index")
 
