@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,11 +29,11 @@ class SparseRows:
         return cls(rows, columns, matrix[rows, columns], matrix.shape)
 
     @classmethod
-    def stacked(cls, parts: Sequence[SparseRows]) -> SparseRows:
+    def stacked(cls, parts: Iterable[SparseRows]) -> SparseRows:
         """Matrices of one width below one another, with a single entry per cell."""
-        height, width = 0, parts[0].shape[1]
-        entries = []
+        height, entries = 0, []
         for part in parts:
+            width = part.shape[1]
             cells, places = np.unique(part.rows * width + part.columns, return_inverse=True)
             values = np.bincount(places, part.values, len(cells))
             entries.append((cells // width + height, cells % width, values))

@@ -35,6 +35,8 @@ KEEP_FROM = 0.5
 TRAINING_SAMPLE = SampleSize(documents=2000, total_bytes=4 * 2**20)
 
 _PENALTY = 0.1
+# Features are many times larger than their text until repeated entries have been added up.
+_TRAINING_PORTION_BYTES = 2**18
 _EM_ITERATIONS = 200
 # Before any evidence a rule counts as right in 7 of 10 votes, which settles which class is which.
 _PRIOR_RIGHT, _PRIOR_VOTES = 7.0, 10.0
@@ -115,7 +117,8 @@ class QualityModel:
             sample = training_sample(documents, examples, size)
 
         texts, good = sample["text"].combine_chunks(), sample["good"].to_numpy()
-        parts = [hashed_features(texts[part]) for part in [slice(0), *text_portions(texts)]]
+        portions = [slice(0), *text_portions(texts, _TRAINING_PORTION_BYTES)]
+        parts = (hashed_features(texts[portion]) for portion in portions)
         targets = np.stack([1 - good, good], axis=1)
         return cls(labels, LinearModel.fit(SparseRows.stacked(parts), targets, _PENALTY))
 

@@ -24,9 +24,9 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 64
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a column of texts into slices that are small enough to work on."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
