@@ -7,6 +7,7 @@ That interval of spans is a *compact window*; see Feng and Deng, "Allign" (SIGMO
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +27,13 @@ _SPANS_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class Windows:
-    """The compact windows of some stretches under one hash function, in text order.
+    """The intervals of spans that share a signature in some stretches, in text order.
 
     Attributes:
         rows: The stretch of each window.
-        centres: Where its minimum stands among the values of all stretches.
+        centres: A place that all its spans hold, counted over the values of all stretches.
         n_spans: How many consecutive spans it stands for. Together these are all spans.
-        signatures: The min-hash that those spans share.
+        signatures: The hash that those spans share.
     """
 
     rows: np.ndarray
@@ -66,20 +67,42 @@ def _descend(stretches: Ragged, hashes: np.ndarray, ties: np.ndarray, span: int)
     return Windows(rows, centres, n_spans, hashes[centres])
 
 
+def span_starts(stretches: Ragged, span: int) -> Ragged:
+    """For each stretch, where its spans begin among the values of all stretches."""
+    n_spans = np.maximum(stretches.lengths() - span + 1, 0)
+    return Ragged(ranges(stretches.bounds[:-1], n_spans), bounds_of(n_spans))
+
+
+def intersect(band: Sequence[Windows]) -> Windows:
+    """The intervals of spans that share their min-hashes under all of several hash functions."""
+    ends = [np.cumsum(windows.n_spans) for windows in band]
+    cuts = np.unique(np.concatenate(ends))
+    owners = [np.searchsorted(each, cuts) for each in ends]
+    signatures = np.sum([windows.signatures[own] for windows, own in zip(band, owners)], axis=0)
+    rows, centres = band[0].rows[owners[0]], band[0].centres[owners[0]]
+    return Windows(rows, centres, np.diff(cuts, prepend=0), signatures)
+
+
+def whole_spans(stretches: Ragged, span: int) -> Windows:
+    """Each span as a window of its own, whose signature only equal spans share."""
+    starts, hashes = span_starts(stretches, span), stretches.ngrams(span).values
+    return Windows(starts.rows(), starts.values, np.ones_like(starts.values), hashes)
+
+
 def matching_runs(
     copies: Ragged, sources: Ragged, span: int, n_hashes: int, min_hashes: int, min_percent: int
 ) -> dict[str, np.ndarray]:
     """Compare each stretch with the source in the same row, and give the runs of similar spans.
 
     The windows of both are joined on their signatures. A span whose windows find a partner under
-    ``min_hashes`` functions is verified against the source span at their median offset.
+    ``min_hashes`` functions is verified against an equal span of the source, or else against the
+    one at their median offset.
 
     Returns:
         Per run: its ``row``, the places of its ``first`` and ``last`` span, of the ``first_source``
         and ``last_source`` span, and its lowest Jaccard ``similarity``.
     """
-    n_spans = np.maximum(copies.lengths() - span + 1, 0)
-    spans = Ragged(ranges(copies.bounds[:-1], n_spans), bounds_of(n_spans))
+    spans = span_starts(copies, span)
     offsets = np.empty((n_hashes, len(spans.values)), np.int32)
     sides = (compact_windows(side, span, n_hashes) for side in (copies, sources))
     for function, (own, theirs) in enumerate(zip(*sides)):
@@ -92,11 +115,14 @@ def matching_runs(
     median = np.sort(offsets.T[chosen], axis=1)[np.arange(len(chosen)), votes[chosen] // 2]
     rows, starts = spans.rows()[chosen], spans.values[chosen]
     facing = np.clip(starts + median, sources.bounds[rows], sources.bounds[rows + 1] - span)
+    source_spans = whole_spans(sources, span)
+    twins = _partners(whole_spans(copies, span), source_spans)[chosen]
+    facing = np.where(twins >= 0, source_spans.centres[twins], facing)
 
     common, union = _overlaps(copies.values, starts, sources.values, facing, span)
     similar = 100 * common >= min_percent * union
     rows, starts, facing = rows[similar], starts[similar], facing[similar]
-    runs = Ragged(rows, run_bounds(starts - np.arange(len(starts))))
+    runs = Ragged(rows, run_bounds(rows, starts - np.arange(len(starts))))
     starts, facing = starts - copies.bounds[rows], facing - sources.bounds[rows]
     return {
         "row": rows[runs.bounds[:-1]],

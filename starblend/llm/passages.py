@@ -6,15 +6,17 @@
    with the first stretch that posted each. A passage with a million copies gives a million pairs.
 3. For each pair, an interval join of the windows finds the spans that agree under enough hash
    functions, and their Jaccard similarity is verified.
+4. The first holder of a min-hash may hold only a fragment of a span, and so hide its true source.
+   The spans that met an earlier holder in vain go through steps 2 and 3 again, among themselves,
+   posting what a fragment cannot supply: bands of min-hashes, and the hash of each whole span.
 
-So every reported passage is a true match. One can be missed by chance: a single span at exactly
-the threshold about once in 250 times, and any span whose min-hashes all occur first in documents
-that hold only a part of it.
+So every reported passage is a true match, and of the documents that hold one and the same span, at
+most one keeps it. Only an inexact match can be missed, by the chance that all min-hashing has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.arrays import Ragged, bounds_of, list_lengths, portions, ranges, run_bounds
-from starblend.llm.compact_windows import MAX_STRETCH, compact_windows, matching_runs
+from starblend.llm.compact_windows import (
+    MAX_STRETCH,
+    Windows,
+    compact_windows,
+    intersect,
+    matching_runs,
+    span_starts,
+    whole_spans,
+)
 from starblend.llm.corpus import map_texts, stored_steps, texts_of
 from starblend.llm.ngram_counts import CountedNgrams, Ngrams, WordBlocks
 from starblend.llm.words import Words, text_bytes
@@ -33,6 +43,7 @@ from starblend.sources.scratch import Scratch, materialize
 _SPANS_PER_STRETCH = 1024
 _SHINGLES_AT_ONCE = 100_000
 _STRETCH = ("doc_id", "start")
+_STRETCH_SCHEMA = "doc_id bigint, start bigint, shingles array<bigint>"
 _SOURCE = ("source_doc_id", "source_start")
 _PASSAGE_FIELDS = (
     "start bigint, end bigint, source_doc_id bigint, source_start bigint, source_end bigint, "
@@ -50,6 +61,7 @@ class PassageSettings:
         min_percent: Two spans match if their shingle sets have at least this Jaccard similarity.
         n_hashes: The number of min-hash functions.
         min_hashes: Under how many of them two spans must agree to be verified.
+        band_hashes: How many of them form a band in the second search.
     """
 
     min_words: int = 50
@@ -57,6 +69,7 @@ class PassageSettings:
     min_percent: int = 80
     n_hashes: int = 12
     min_hashes: int = 6
+    band_hashes: int = 4
 
     def __post_init__(self) -> None:
         require_count("min_words", self.min_words, high=MAX_STRETCH - _SPANS_PER_STRETCH)
@@ -64,6 +77,7 @@ class PassageSettings:
         require_count("min_percent", self.min_percent, high=100)
         require_count("n_hashes", self.n_hashes)
         require_count("min_hashes", self.min_hashes, high=self.n_hashes)
+        require_count("band_hashes", self.band_hashes)
 
     @property
     def span(self) -> int:
@@ -71,6 +85,9 @@ class PassageSettings:
         return self.min_words - self.shingle_words + 1
 
 
+_Signer = Callable[[Ragged, PassageSettings], list[Windows]]
+
+
 def find_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
@@ -87,11 +104,10 @@ def find_repeated_passages(
     with stored_steps(documents.sparkSession) as scratch:
         stretches = scratch.store(_shared_stretches(documents, settings, scratch), "stretches")
         scratch.release(keep=1)
-        with Scratch(documents.sparkSession) as index:
-            pairs = scratch.store(_pairs(stretches, settings, index), "stretch-pairs")
-        for side in ("source_", ""):
-            pairs = _with_shingles(pairs, stretches, side, settings.span)
-        return materialize(_verified(pairs, settings).distinct(), "repeated-passages")
+        pairs, found = _search(stretches, _min_hashes, settings, scratch)
+        rest = scratch.store(_unmatched(stretches, pairs, found, settings), "unmatched-stretches")
+        _, hidden = _search(rest, _bands_and_spans, settings, scratch)
+        return materialize(found.union(hidden).drop("stretch"), "repeated-passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -147,23 +163,56 @@ def _shared_stretches(
 
     def cut(doc_ids: np.ndarray, counted: CountedNgrams) -> pa.RecordBatch:
         grams = counted.grams
-        n_spans = np.maximum(grams.lengths() - span + 1, 0)
-        starts = ranges(grams.bounds[:-1], n_spans)
+        starts = span_starts(grams, span).values
         unshared = bounds_of(counted.is_first & (counted.total == counted.own))
         lacking = unshared[starts + span] - unshared[starts]
         starts = starts[100 * (span - lacking) >= settings.min_percent * span]
-
-        runs = Ragged(starts, run_bounds(starts - np.arange(len(starts))))
-        pieces = run_bounds(runs.rows(), runs.positions() // _SPANS_PER_STRETCH)
-        first, lengths = starts[pieces[:-1]], np.diff(pieces) + span - 1
-        rows = np.searchsorted(grams.bounds, first, "right") - 1
-        shingles = Ragged(grams.values[ranges(first, lengths)], bounds_of(lengths)).to_arrow()
-        columns = [doc_ids[rows], first - grams.bounds[rows], shingles]
-        return pa.record_batch(columns, [*_STRETCH, "shingles"])
+        return _stretches(doc_ids, np.zeros_like(doc_ids), grams, starts, span)
 
     blocks, shingles = WordBlocks(documents, scratch), Ngrams(settings.shingle_words)
-    schema = "doc_id bigint, start bigint, shingles array<bigint>"
-    return blocks.map_counted({shingles: blocks.own_counts(shingles)}, cut, schema)
+    return blocks.map_counted({shingles: blocks.own_counts(shingles)}, cut, _STRETCH_SCHEMA)
+
+
+def _unmatched(
+    stretches: DataFrame, pairs: DataFrame, found: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The stretches that met an earlier holder, cut down to the spans that found no match."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches, "shingles"):
+            shingles, passages = Ragged.of_hashes(rows["shingles"]), rows["passages"].flatten()
+            doc_ids, offsets = (rows[name].to_numpy() for name in _STRETCH)
+            owners = np.repeat(np.arange(len(rows)), list_lengths(rows["passages"]))
+            first, end = (
+                np.minimum(places.to_numpy() - offsets[owners], shingles.lengths()[owners])
+                for places in passages.flatten()
+            )
+            matched = np.zeros(len(shingles.values), bool)
+            matched[ranges(shingles.bounds[owners] + first, end - first)] = True
+            starts = span_starts(shingles, settings.span).values
+            yield _stretches(doc_ids, offsets, shingles, starts[~matched[starts]], settings.span)
+
+    spans = F.struct("start", (F.col("end") - settings.min_words + 1).alias("end")).alias("spans")
+    outcomes = (
+        found.select("doc_id", F.col("stretch").alias("start"), spans)
+        .unionByName(pairs.select(*_STRETCH), allowMissingColumns=True)
+        .groupBy(*_STRETCH)
+        .agg(F.collect_list("spans").alias("passages"))
+    )
+    return stretches.join(outcomes, list(_STRETCH)).mapInArrow(cut, _STRETCH_SCHEMA)
+
+
+def _stretches(
+    doc_ids: np.ndarray, offsets: np.ndarray, texts: Ragged, starts: np.ndarray, span: int
+) -> pa.RecordBatch:
+    """The stretches under the spans at ``starts``, in texts that begin at these word offsets."""
+    rows = np.searchsorted(texts.bounds, starts, "right") - 1
+    runs = Ragged(starts, run_bounds(rows, starts - np.arange(len(starts))))
+    pieces = run_bounds(runs.rows(), runs.positions() // _SPANS_PER_STRETCH)
+    rows, first, lengths = rows[pieces[:-1]], starts[pieces[:-1]], np.diff(pieces) + span - 1
+    shingles = Ragged(texts.values[ranges(first, lengths)], bounds_of(lengths)).to_arrow()
+    columns = [doc_ids[rows], offsets[rows] + first - texts.bounds[rows], shingles]
+    return pa.record_batch(columns, [*_STRETCH, "shingles"])
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
@@ -172,13 +221,37 @@ def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[p
         yield from (batch[part] for part in portions(weights, _SHINGLES_AT_ONCE))
 
 
-def _pairs(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
-    """Each stretch with the first holders of its min-hashes, and where in both those stand."""
+def _min_hashes(shingles: Ragged, settings: PassageSettings) -> list[Windows]:
+    return compact_windows(shingles, settings.span, settings.n_hashes)
+
+
+def _bands_and_spans(shingles: Ragged, settings: PassageSettings) -> list[Windows]:
+    windows, width = _min_hashes(shingles, settings), settings.band_hashes
+    bands = (windows[first : first + width] for first in range(0, len(windows), width))
+    return [*map(intersect, bands), whole_spans(shingles, settings.span)]
+
+
+def _search(
+    stretches: DataFrame, signer: _Signer, settings: PassageSettings, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of stretches that collide, and the verified passages with their ``stretch``."""
+    with Scratch(scratch.spark) as index:
+        pairs = scratch.store(_pairs(stretches, signer, settings, index), "stretch-pairs")
+    candidates = pairs.where("source_doc_id < doc_id").withColumn("stretch", F.col("start"))
+    for side in ("source_", ""):
+        candidates = _with_shingles(candidates, stretches, side, settings.span)
+    return pairs, scratch.store(_verified(candidates, settings).distinct(), "verified-passages")
+
+
+def _pairs(
+    stretches: DataFrame, signer: _Signer, settings: PassageSettings, scratch: Scratch
+) -> DataFrame:
+    """Each stretch with the first holders of its signatures, and where in both those stand."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
             shingles = Ragged.of_hashes(rows["shingles"])
-            windows = compact_windows(shingles, settings.span, settings.n_hashes)
+            windows = signer(shingles, settings)
             centres = np.concatenate([each.centres for each in windows])
             signatures = np.concatenate([each.signatures for each in windows])
             order = np.argsort(centres)
@@ -200,7 +273,8 @@ def _pairs(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) ->
         for side in ("", "source_")
         for name, extreme in (("low", F.min), ("high", F.max))
     )
-    collisions = posted.join(firsts, "signature").where("source_doc_id < doc_id")
+    is_later = F.array(*_SOURCE, "source_place") < F.array(*_STRETCH, "place")
+    collisions = posted.join(firsts, "signature").where(is_later)
     return collisions.groupBy(*_STRETCH, *_SOURCE).agg(*extents)
 
 
@@ -231,6 +305,7 @@ def _verified(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": doc_id,
+                    "stretch": rows["stretch"].take(runs["row"]),
                     "start": start + runs["first"],
                     "end": start + runs["last"] + settings.min_words,
                     "source_doc_id": source_id,
@@ -240,4 +315,4 @@ def _verified(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
                 }
             )
 
-    return pairs.mapInArrow(verify, f"doc_id bigint, {_PASSAGE_FIELDS}")
+    return pairs.mapInArrow(verify, f"doc_id bigint, stretch bigint, {_PASSAGE_FIELDS}")

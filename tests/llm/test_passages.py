@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from starblend.llm import queries
 from starblend.llm.arrays import Ragged, bounds_of, mix
 from starblend.llm.compact_windows import compact_windows
-from starblend.llm.passages import find_repeated_passages, remove_passages
+from starblend.llm.passages import PassageSettings, find_repeated_passages, remove_passages
 from tests.brute_force import assert_same_rows
 from tests.llm.made_up_corpus import (
     documents,
@@ -90,6 +90,42 @@ def test_found_passages_are_the_spans_that_match_an_earlier_document(spark, with
     assert_same_rows([(*row[:3], row.kept_text) for row in found], expected)
 
 
+def removed_words(passages):
+    removed = {}
+    for one in passages.collect():
+        removed.setdefault(one.doc_id, set()).update(range(one.start, one.end))
+    return removed
+
+
+def test_earlier_fragments_do_not_hide_a_repeat(spark):
+    passage = made_up_words(random.Random(8), 90)
+    fragments = [passage[start : start + 30] for start in range(0, 61, 20)]
+    edited = [*passage[:45], "changed", *passage[46:]]
+    texts = [*fragments, passage, passage[20:70], edited, passage]
+    table = documents(spark, list(enumerate(map(" ".join, texts))))
+    removed = removed_words(find_repeated_passages(table))
+    assert removed.keys() == {5, 6, 7}
+    assert removed[5] == set(range(50)) and removed[7] == set(range(90))
+    assert len(removed[6]) >= 80
+
+
+@pytest.mark.parametrize("shingle_words", [2, 12])
+def test_no_span_stays_in_two_documents_of_a_tiny_vocabulary(spark, shingle_words):
+    rng = random.Random(3)
+    rows = [(n, " ".join(rng.choices("ab", k=rng.randint(5, 90)))) for n in range(60)]
+    exactly = PassageSettings(min_words=12, shingle_words=shingle_words, min_percent=100)
+    passages = find_repeated_passages(documents(spark, rows), exactly).collect()
+    matched = {(one.doc_id, start) for one in passages for start in range(one.start, one.end - 11)}
+    spans = {
+        (doc_id, start): span
+        for doc_id, text in rows
+        for start, span in enumerate(ngrams(words_of(text), 12))
+    }
+    assert matched and matched <= spans.keys()
+    staying = {(span, place[0]) for place, span in spans.items() if place not in matched}
+    assert len(staying) == len(dict(staying))
+
+
 def test_exact_repeats_in_realistic_documents_are_removed(spark, data_dir, sql):
     found = {row.doc_id: row for row in queries.deduplicated_passages(spark, data_dir).collect()}
     seen, repeated, missed = set(), 0, 0
@@ -100,7 +136,7 @@ def test_exact_repeats_in_realistic_documents_are_removed(spark, data_dir, sql):
         assert cut or not words
         repeated, missed = repeated + len(words), missed + len(words - cut)
         seen.update(spans)
-    assert repeated > 10_000 and missed <= 0.002 * repeated
+    assert repeated > 10_000 and missed == 0
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]], ids=["no rows", "short"])
