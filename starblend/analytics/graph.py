@@ -18,7 +18,7 @@ from starblend.models.matrix import (
 from starblend.operators.components import connected_components
 from starblend.operators.joins import lookup
 from starblend.settings import require_count
-from starblend.sources.scratch import IterationState, materialize
+from starblend.sources.scratch import IterationState, materialize, stores_only_result
 
 MIN_RATINGS = 3
 # Ordinary data settles in fewer passes than this and never pays for the search.
@@ -81,6 +81,7 @@ def _drop_chains(ratings: DataFrame, min_ratings: int) -> DataFrame:
     return lookup(ratings, dropped, "left_anti").select(*ratings.columns)
 
 
+@stores_only_result
 def rating_components(reviews: DataFrame) -> DataFrame:
     """Every user and product with its connected component, named by its smallest user id."""
     links = materialize(reviews.select(*PAIR).distinct(), "links")

@@ -92,7 +92,7 @@ def recommend_approximately(
     """
     require_count("scouts", scouts)
     shortlist = _favourites(model, history, count, scouts, depth, miss_rate)
-    lists = materialize(best_matches(model.users, shortlist, history.select(*PAIR), count), "lists")
+    lists = best_matches(model.users, shortlist, history.select(*PAIR), count)
     is_full = F.size("matches") == count
     exhausted = lists.where(~is_full).select(F.col("query_id").alias("user_id"))
     if not exhausted.isEmpty():

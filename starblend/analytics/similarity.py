@@ -17,7 +17,7 @@ from starblend.operators.ranking import top_per_group
 from starblend.operators.set_similarity import similar_sets
 from starblend.operators.vector_search import best_matches
 from starblend.settings import DEFAULT_LIST_LENGTH, MIN_ACTIVE_REVIEWS
-from starblend.sources.scratch import materialize
+from starblend.sources.scratch import materialize, stores_only_result
 
 NEIGHBORS = 10
 # Factors are trained in single precision, so cosines closer than this count as equal.
@@ -32,6 +32,7 @@ def mean_ratings(reviews: DataFrame) -> DataFrame:
     return materialize(means, "mean-ratings")
 
 
+@stores_only_result
 def neighbors_by_ratings(ratings: DataFrame, count: int = NEIGHBORS) -> DataFrame:
     """Each product's nearest by cosine of ``mean_ratings``, among those sharing two users."""
     norms = (

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from starblend.models.matrix import PAIR, PRODUCT, USER, as_kind, by_entity
 from starblend.operators.joins import Facts, PinnedFacts, lookup
 from starblend.reporting import logger, report
-from starblend.sources.scratch import IterationState, materialize
+from starblend.sources.scratch import IterationState, materialize, stores_only_result
 
 MAX_ITERATIONS = 1000
 
 
+@stores_only_result
 def fit_biases(reviews: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8) -> DataFrame:
     """Every user and product with its ``review_count`` and ``adjusted_rating``: mean plus bias.
 

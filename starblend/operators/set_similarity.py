@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from starblend.functions.numeric import floor_log2
 from starblend.operators.cooccurrence import meetings
 from starblend.operators.joins import join_members, lookup
-from starblend.sources.scratch import materialize
+from starblend.sources.scratch import materialize, stores_only_result
 
 # Common elements that at least one class receives: two to meet on and two to discard.
 _COMMON_PER_CLASS = 4
 
 
+@stores_only_result
 def similar_sets(elements: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets of at least ``min_size`` elements with at least this Jaccard similarity.
 

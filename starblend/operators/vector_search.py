@@ -30,7 +30,7 @@ from starblend.operators.joins import lookup
 from starblend.operators.ranking import in_rank_order, random_rows, top_per_group
 from starblend.session import task_count
 from starblend.settings import require_count
-from starblend.sources.scratch import materialize
+from starblend.sources.scratch import materialize, stores_only_result
 
 MATCHES = "array<struct<id: string, score: double>>"
 
@@ -69,7 +69,7 @@ def best_matches(
         excluded: Two columns: query id and item id of pairs that must not match. Rows may repeat.
 
     Returns:
-        One row per query: ``query_id`` and ``matches``, an array of (id, score), best first.
+        One stored row per query: ``query_id`` and ``matches``, an array of (id, score), best first.
     """
     require_count("k", k)
     queries = queries.toDF("query_id", "vector")
@@ -93,6 +93,7 @@ def explode_matches(matches: DataFrame, query: str, item: str, score: str) -> Da
     )
 
 
+@stores_only_result
 def _search_among_copies(
     queries: DataFrame,
     items: DataFrame,
@@ -130,9 +131,20 @@ def _search(
 ) -> DataFrame:
     if item_count <= limits.head:
         return _search_head(queries, items, excluded, k).drop("vector")
+    return _search_head_and_tail(queries, items, excluded, k, limits, item_count)
 
+
+@stores_only_result
+def _search_head_and_tail(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    limits: SearchLimits,
+    item_count: int,
+) -> DataFrame:
     head, tail = _split_by_length(items, limits.head / item_count)
-    so_far = materialize(_search_head(queries, head, excluded, k), "head-matches")
+    so_far = _search_head(queries, head, excluded, k)
     cone_count = min(limits.cones, math.ceil((item_count - limits.head) / limits.cone))
     cones = _build_cones(tail, cone_count, limits.block)
     visits = materialize(_plan_visits(so_far, cones, k), "cone-visits")
@@ -169,12 +181,16 @@ def _search_head(queries: DataFrame, head: DataFrame, excluded: DataFrame, k: in
         .groupBy("query_id")
         .agg(F.collect_list("id").alias("excluded"))
     )
-    return (
+    found = (
         queries.repartition(task_count(spark), "query_id")
         .join(barred, "query_id", "left")
         .withColumn("floor", F.lit(-math.inf))
         .mapInArrow(search, f"query_id string, vector array<double>, matches {MATCHES}")
     )
+    try:
+        return materialize(found, "head-matches")
+    finally:
+        shared_head.destroy()
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from starblend.plans.run import Run
 from starblend.queries.sql_parts import COMPLETE, ENTITIES
 from starblend.reporting import report
 from starblend.sources.inputs import Inputs
-from starblend.sources.scratch import materialize
+from starblend.sources.scratch import Scratch, materialize, stores_only_result
 
 
 def dense_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,10 @@ FROM complete
 
 def filter_sparse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop users with fewer than three ratings, and then such products, once each."""
-    ratings = Inputs(spark, data_dir).ratings()
-    kept = materialize(graph.drop_sparse(ratings), "frequent-ratings")
-    report("sparse filter", ratings_before=ratings.count(), ratings_after=kept.count())
+    with Scratch(spark) as scratch:
+        ratings = scratch.store(Inputs(spark, data_dir).reviews().drop("text"), "ratings")
+        kept = materialize(graph.drop_sparse(ratings), "frequent-ratings")
+        report("sparse filter", ratings_before=ratings.count(), ratings_after=kept.count())
     return kept
 
 
@@ -66,6 +67,7 @@ FROM of_frequent_users QUALIFY count(*) OVER (PARTITION BY parent_asin) >= 3
 """
 
 
+@stores_only_result
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dropping sparse users and products until all that remain have three ratings."""
     return graph.dense_core(Inputs(spark, data_dir).ratings())

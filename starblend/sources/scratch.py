@@ -7,13 +7,20 @@ and gives the planner a true size in place of an estimate.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starblend.reporting import report
 from starblend.sources.files import Location, unique_name
 
+Arguments = ParamSpec("Arguments")
+
 _scratch_roots: dict[str, str] = {}
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,8 +49,8 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_scratch_root(spark)}/{unique_name(label)}"
+    """An unused path that lasts as long as the application, or the ``stores_only_result`` job."""
+    return f"{_steps_folder.get() or _scratch_root(spark)}/{unique_name(label)}"
 
 
 def output_path(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -63,6 +70,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, label))
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    folder = Location(spark, own_path)
+    folder.fs.delete(folder.path, True)
+
+
+def stores_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result and then remove all the tables that it wrote on the way.
+
+    The job takes a DataFrame or a session, and must keep none of its tables in a lasting object.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        given = (*args, *kwargs.values())
+        source = next(each for each in given if isinstance(each, (DataFrame, SparkSession)))
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        result, steps = scratch_path(spark, "result"), scratch_path(spark, "steps")
+        outer = _steps_folder.set(steps)
+        try:
+            return _write_and_read(spark, job(*args, **kwargs), result)
+        finally:
+            _steps_folder.reset(outer)
+            _remove(spark, steps)
+
+    return run
+
+
 class Scratch:
     """The intermediate tables of one job, as a context manager that removes them at its end.
 
@@ -87,8 +121,7 @@ class Scratch:
     def release(self, keep: int = 0) -> None:
         """Remove the tables written so far, except for the newest ``keep``."""
         while len(self._written) > keep:
-            oldest = Location(self.spark, self._written.pop(0))
-            oldest.fs.delete(oldest.path, True)
+            _remove(self.spark, self._written.pop(0))
 
 
 class IterationState:
