@@ -21,6 +21,7 @@ MAX_STRETCH = 2**_PLACE_BITS
 _PLACE_MASK = np.uint64(MAX_STRETCH - 1)
 _HASH_MASK = np.uint64(2**64 - MAX_STRETCH**2)
 
+_INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 2**64))
 _NO_OFFSET = np.iinfo(np.int32).max
 _SPANS_AT_ONCE = 8192
 
@@ -85,7 +86,11 @@ def intersect(band: Sequence[Windows]) -> Windows:
 
 def whole_spans(stretches: Ragged, span: int) -> Windows:
     """Each span as a window of its own, whose signature only equal spans share."""
-    starts, hashes = span_starts(stretches, span), stretches.ngrams(span).values
+    starts, size = span_starts(stretches, span), len(stretches.values)
+    # A polynomial hash, as the difference of two prefix sums divided by the power at its start.
+    powers, inverses = (np.cumprod(np.full(size, base)) for base in (HASH_BASE, _INVERSE_BASE))
+    sums = np.append(np.uint64(0), np.cumsum(mix(stretches.values) * powers))
+    hashes = (sums[starts.values + span] - sums[starts.values]) * inverses[starts.values]
     return Windows(starts.rows(), starts.values, np.ones_like(starts.values), hashes)
 
 
@@ -106,7 +111,7 @@ def matching_runs(
     offsets = np.empty((n_hashes, len(spans.values)), np.int32)
     sides = (compact_windows(side, span, n_hashes) for side in (copies, sources))
     for function, (own, theirs) in enumerate(zip(*sides)):
-        partners = _partners(own, theirs)
+        partners = _partners(own.rows, own.signatures, theirs)
         offset = np.where(partners >= 0, theirs.centres[partners] - own.centres, _NO_OFFSET)
         offsets[function] = np.repeat(offset, own.n_spans)
 
@@ -115,11 +120,16 @@ def matching_runs(
     median = np.sort(offsets.T[chosen], axis=1)[np.arange(len(chosen)), votes[chosen] // 2]
     rows, starts = spans.rows()[chosen], spans.values[chosen]
     facing = np.clip(starts + median, sources.bounds[rows], sources.bounds[rows + 1] - span)
-    source_spans = whole_spans(sources, span)
-    twins = _partners(whole_spans(copies, span), source_spans)[chosen]
-    facing = np.where(twins >= 0, source_spans.centres[twins], facing)
 
-    common, union = _overlaps(copies.values, starts, sources.values, facing, span)
+    hashes, offered = whole_spans(copies, span).signatures[chosen], whole_spans(sources, span)
+    unequal = hashes != offered.signatures[np.searchsorted(offered.centres, facing)]
+    # Where shingles repeat, the median can point past an equal span.
+    astray = np.flatnonzero(unequal & (votes[chosen] == n_hashes))
+    twins = _partners(rows[astray], hashes[astray], offered)
+    facing[astray] = np.where(twins >= 0, offered.centres[twins], facing[astray])
+
+    common, union = sizes = np.ones((2, len(starts)), np.int64)
+    sizes[:, unequal] = _overlaps(copies, starts[unequal], sources, facing[unequal], span)
     similar = 100 * common >= min_percent * union
     rows, starts, facing = rows[similar], starts[similar], facing[similar]
     runs = Ragged(rows, run_bounds(rows, starts - np.arange(len(starts))))
@@ -134,33 +144,33 @@ def matching_runs(
     }
 
 
-def _partners(own: Windows, theirs: Windows) -> np.ndarray:
+def _partners(rows: np.ndarray, signatures: np.ndarray, theirs: Windows) -> np.ndarray:
     """The window of equal row and signature, or -1. The n-th of several takes the n-th or last."""
-    wanted, offered = (w.signatures + w.rows.view(np.uint64) * HASH_BASE for w in (own, theirs))
+    wanted = signatures + rows.view(np.uint64) * HASH_BASE
+    asked = np.flatnonzero(np.isin(theirs.rows, rows))
+    offered = theirs.signatures[asked] + theirs.rows[asked].view(np.uint64) * HASH_BASE
     own_order, their_order = np.argsort(wanted, kind="stable"), np.argsort(offered, kind="stable")
     wanted, offered = wanted[own_order], offered[their_order]
     first = find(offered, wanted)
     repeat = Ragged(wanted, run_bounds(wanted)).positions()
     chosen = np.minimum(first + repeat, np.searchsorted(offered, wanted, "right") - 1)
     partners = np.empty(len(wanted), np.int64)
-    partners[own_order] = np.where(first >= 0, their_order[chosen], -1)
+    partners[own_order] = np.append(asked[their_order], -1)[np.where(first >= 0, chosen, -1)]
     return partners
 
 
 def _overlaps(
-    own: np.ndarray, starts: np.ndarray, theirs: np.ndarray, facing: np.ndarray, span: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Intersection and union of the shingle sets of pairs of spans; 1 and 1 for equal spans."""
-    common, union = np.ones((2, len(starts)), np.int64)
+    own: Ragged, starts: np.ndarray, theirs: Ragged, facing: np.ndarray, span: int
+) -> np.ndarray:
+    """The sizes of the intersection and the union of the shingle sets of pairs of spans."""
+    common, union = sizes = np.empty((2, len(starts)), np.int64)
     for first in range(0, len(starts), _SPANS_AT_ONCE):
         part = slice(first, first + _SPANS_AT_ONCE)
-        left = sliding_window_view(own, span)[starts[part]]
-        right = sliding_window_view(theirs, span)[facing[part]]
-        unequal = np.flatnonzero((left != right).any(axis=1))
-        left, right = left[unequal], right[unequal]
-        union[part][unequal] = together = _distinct(np.hstack([left, right]))
-        common[part][unequal] = _distinct(left) + _distinct(right) - together
-    return common, union
+        left = sliding_window_view(own.values, span)[starts[part]]
+        right = sliding_window_view(theirs.values, span)[facing[part]]
+        union[part] = _distinct(np.hstack([left, right]))
+        common[part] = _distinct(left) + _distinct(right) - union[part]
+    return sizes
 
 
 def _distinct(rows: np.ndarray) -> np.ndarray:
