@@ -7,8 +7,8 @@ and gives the planner a true size in place of an estimate.
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable
-from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
 
@@ -20,7 +20,8 @@ from starblend.sources.files import Location, unique_name
 Arguments = ParamSpec("Arguments")
 
 _scratch_roots: dict[str, str] = {}
-_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+# The folders of each thread's running jobs. Tasks get this code by value, so it must pickle.
+_steps_folders: dict[int, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +51,8 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application, or the ``stores_only_result`` job."""
-    return f"{_steps_folder.get() or _scratch_root(spark)}/{unique_name(label)}"
+    running = _steps_folders.get(threading.get_ident())
+    return f"{running[-1] if running else _scratch_root(spark)}/{unique_name(label)}"
 
 
 def output_path(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -87,11 +89,12 @@ def stores_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Argument
         source = next(each for each in given if isinstance(each, (DataFrame, SparkSession)))
         spark = source.sparkSession if isinstance(source, DataFrame) else source
         result, steps = scratch_path(spark, "result"), scratch_path(spark, "steps")
-        outer = _steps_folder.set(steps)
+        running = _steps_folders.setdefault(threading.get_ident(), [])
+        running.append(steps)
         try:
             return _write_and_read(spark, job(*args, **kwargs), result)
         finally:
-            _steps_folder.reset(outer)
+            running.pop()
             _remove(spark, steps)
 
     return run

@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from starblend.queries import matrix
 from starblend.sources.scratch import IterationState, materialize, scratch_path, stores_only_result
@@ -23,6 +24,10 @@ def doubled(rows):
     return materialize(once.union(once), "twice")
 
 
+def test_code_that_refers_to_scratch_tables_can_be_sent_to_tasks():
+    assert callable(cloudpickle.loads(cloudpickle.dumps(materialize)))
+
+
 def test_nested_jobs_leave_only_the_outer_result(spark, new_tables):
     @stores_only_result
     def fourfold(rows):
