@@ -7,7 +7,6 @@ That interval of spans is a *compact window*; see Feng and Deng, "Allign" (SIGMO
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,16 +73,6 @@ def span_starts(stretches: Ragged, span: int) -> Ragged:
     return Ragged(ranges(stretches.bounds[:-1], n_spans), bounds_of(n_spans))
 
 
-def intersect(band: Sequence[Windows]) -> Windows:
-    """The intervals of spans that share their min-hashes under all of several hash functions."""
-    ends = [np.cumsum(windows.n_spans) for windows in band]
-    cuts = np.unique(np.concatenate(ends))
-    owners = [np.searchsorted(each, cuts) for each in ends]
-    signatures = np.sum([windows.signatures[own] for windows, own in zip(band, owners)], axis=0)
-    rows, centres = band[0].rows[owners[0]], band[0].centres[owners[0]]
-    return Windows(rows, centres, np.diff(cuts, prepend=0), signatures)
-
-
 def whole_spans(stretches: Ragged, span: int) -> Windows:
     """Each span as a window of its own, whose signature only equal spans share."""
     starts, size = span_starts(stretches, span), len(stretches.values)
@@ -129,7 +118,7 @@ def matching_runs(
     facing[astray] = np.where(twins >= 0, offered.centres[twins], facing[astray])
 
     common, union = sizes = np.ones((2, len(starts)), np.int64)
-    sizes[:, unequal] = _overlaps(copies, starts[unequal], sources, facing[unequal], span)
+    sizes[:, unequal] = overlaps(copies, starts[unequal], sources, facing[unequal], span)
     similar = 100 * common >= min_percent * union
     rows, starts, facing = rows[similar], starts[similar], facing[similar]
     runs = Ragged(rows, run_bounds(rows, starts - np.arange(len(starts))))
@@ -159,7 +148,7 @@ def _partners(rows: np.ndarray, signatures: np.ndarray, theirs: Windows) -> np.n
     return partners
 
 
-def _overlaps(
+def overlaps(
     own: Ragged, starts: np.ndarray, theirs: Ragged, facing: np.ndarray, span: int
 ) -> np.ndarray:
     """The sizes of the intersection and the union of the shingle sets of pairs of spans."""

@@ -6,17 +6,16 @@
    with the first stretch that posted each. A passage with a million copies gives a million pairs.
 3. For each pair, an interval join of the windows finds the spans that agree under enough hash
    functions, and their Jaccard similarity is verified.
-4. The first holder of a min-hash may hold only a fragment of a span, and so hide its true source.
-   The spans that met an earlier holder in vain go through steps 2 and 3 again, among themselves,
-   posting what a fragment cannot supply: bands of min-hashes, and the hash of each whole span.
+4. That settles most copies cheaply, but a first holder may be a fragment or another variant, and so
+   hide the true source. All spans that are still unmatched are joined exactly with all earlier
+   spans, matched ones included (see ``span_join``).
 
-So every reported passage is a true match, and of the documents that hold one and the same span, at
-most one keeps it. Only an inexact match can be missed, by the chance that all min-hashing has.
+So a span is reported if, and only if, it matches a span of an earlier document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.arrays import Ragged, bounds_of, list_lengths, portions, ranges, run_bounds
-from starblend.llm.compact_windows import (
-    MAX_STRETCH,
-    Windows,
-    compact_windows,
-    intersect,
-    matching_runs,
-    span_starts,
-    whole_spans,
-)
+from starblend.llm.compact_windows import MAX_STRETCH, compact_windows, matching_runs, span_starts
 from starblend.llm.corpus import map_texts, stored_steps, texts_of
 from starblend.llm.ngram_counts import CountedNgrams, Ngrams, WordBlocks
+from starblend.llm.span_join import join_spans
 from starblend.llm.words import Words, text_bytes
 from starblend.settings import require_count
 from starblend.sources.scratch import Scratch, materialize
@@ -43,7 +35,7 @@ from starblend.sources.scratch import Scratch, materialize
 _SPANS_PER_STRETCH = 1024
 _SHINGLES_AT_ONCE = 100_000
 _STRETCH = ("doc_id", "start")
-_STRETCH_SCHEMA = "doc_id bigint, start bigint, shingles array<bigint>"
+_STRETCH_SCHEMA = "doc_id bigint, start bigint, shingles array<bigint>, counts array<bigint>"
 _SOURCE = ("source_doc_id", "source_start")
 _PASSAGE_FIELDS = (
     "start bigint, end bigint, source_doc_id bigint, source_start bigint, source_end bigint, "
@@ -53,7 +45,7 @@ _PASSAGE_FIELDS = (
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """What counts as a repeat, and how thoroughly it is looked for.
+    """What counts as a repeat, and how the min-hash search before the exact join works.
 
     Attributes:
         min_words: The length of a span. A passage is a run of overlapping spans that match.
@@ -61,7 +53,6 @@ class PassageSettings:
         min_percent: Two spans match if their shingle sets have at least this Jaccard similarity.
         n_hashes: The number of min-hash functions.
         min_hashes: Under how many of them two spans must agree to be verified.
-        band_hashes: How many of them form a band in the second search.
     """
 
     min_words: int = 50
@@ -69,7 +60,6 @@ class PassageSettings:
     min_percent: int = 80
     n_hashes: int = 12
     min_hashes: int = 6
-    band_hashes: int = 4
 
     def __post_init__(self) -> None:
         require_count("min_words", self.min_words, high=MAX_STRETCH - _SPANS_PER_STRETCH)
@@ -77,7 +67,6 @@ class PassageSettings:
         require_count("min_percent", self.min_percent, high=100)
         require_count("n_hashes", self.n_hashes)
         require_count("min_hashes", self.min_hashes, high=self.n_hashes)
-        require_count("band_hashes", self.band_hashes)
 
     @property
     def span(self) -> int:
@@ -85,9 +74,6 @@ class PassageSettings:
         return self.min_words - self.shingle_words + 1
 
 
-_Signer = Callable[[Ragged, PassageSettings], list[Windows]]
-
-
 def find_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
@@ -102,12 +88,18 @@ def find_repeated_passages(
         source, and the lowest ``similarity`` of a span. Passages of several sources may overlap.
     """
     with stored_steps(documents.sparkSession) as scratch:
-        stretches = scratch.store(_shared_stretches(documents, settings, scratch), "stretches")
+        stretches = _numbered(_shared_stretches(documents, settings, scratch), scratch)
         scratch.release(keep=1)
-        pairs, found = _search(stretches, _min_hashes, settings, scratch)
-        rest = scratch.store(_unmatched(stretches, pairs, found, settings), "unmatched-stretches")
-        _, hidden = _search(rest, _bands_and_spans, settings, scratch)
-        return materialize(found.union(hidden).drop("stretch"), "repeated-passages")
+        found = _search(stretches.select(*_STRETCH, "shingles"), settings, scratch)
+        rest = _numbered(_unmatched(stretches, found, settings), scratch)
+        hidden = join_spans(rest, stretches, settings.span, settings.min_percent, scratch).select(
+            *("doc_id", "source_doc_id", "similarity"),
+            F.col("first").alias("start"),
+            (F.col("last") + settings.min_words).alias("end"),
+            F.col("first_source").alias("source_start"),
+            (F.col("last_source") + settings.min_words).alias("source_end"),
+        )
+        return materialize(found.drop("stretch").unionByName(hidden), "repeated-passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -167,16 +159,20 @@ def _shared_stretches(
         unshared = bounds_of(counted.is_first & (counted.total == counted.own))
         lacking = unshared[starts + span] - unshared[starts]
         starts = starts[100 * (span - lacking) >= settings.min_percent * span]
-        return _stretches(doc_ids, np.zeros_like(doc_ids), grams, starts, span)
+        return _stretches(doc_ids, np.zeros_like(doc_ids), grams, counted.total, starts, span)
 
     blocks, shingles = WordBlocks(documents, scratch), Ngrams(settings.shingle_words)
     return blocks.map_counted({shingles: blocks.own_counts(shingles)}, cut, _STRETCH_SCHEMA)
 
 
-def _unmatched(
-    stretches: DataFrame, pairs: DataFrame, found: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """The stretches that met an earlier holder, cut down to the spans that found no match."""
+def _numbered(stretches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store stretches under a ``stretch_id``, as rows that share an id can also share a start."""
+    numbered = stretches.withColumn("stretch_id", F.monotonically_increasing_id())
+    return scratch.store(numbered, "stretches")
+
+
+def _unmatched(stretches: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The stretches, cut down to the spans that have no match yet."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
@@ -190,29 +186,35 @@ def _unmatched(
             matched = np.zeros(len(shingles.values), bool)
             matched[ranges(shingles.bounds[owners] + first, end - first)] = True
             starts = span_starts(shingles, settings.span).values
-            yield _stretches(doc_ids, offsets, shingles, starts[~matched[starts]], settings.span)
+            starts, counts = starts[~matched[starts]], rows["counts"].flatten().to_numpy()
+            yield _stretches(doc_ids, offsets, shingles, counts, starts, settings.span)
 
     spans = F.struct("start", (F.col("end") - settings.min_words + 1).alias("end")).alias("spans")
     outcomes = (
         found.select("doc_id", F.col("stretch").alias("start"), spans)
-        .unionByName(pairs.select(*_STRETCH), allowMissingColumns=True)
         .groupBy(*_STRETCH)
         .agg(F.collect_list("spans").alias("passages"))
     )
-    return stretches.join(outcomes, list(_STRETCH)).mapInArrow(cut, _STRETCH_SCHEMA)
+    return stretches.join(outcomes, list(_STRETCH), "left").mapInArrow(cut, _STRETCH_SCHEMA)
 
 
 def _stretches(
-    doc_ids: np.ndarray, offsets: np.ndarray, texts: Ragged, starts: np.ndarray, span: int
+    doc_ids: np.ndarray,
+    offsets: np.ndarray,
+    texts: Ragged,
+    counts: np.ndarray,
+    starts: np.ndarray,
+    span: int,
 ) -> pa.RecordBatch:
     """The stretches under the spans at ``starts``, in texts that begin at these word offsets."""
     rows = np.searchsorted(texts.bounds, starts, "right") - 1
     runs = Ragged(starts, run_bounds(rows, starts - np.arange(len(starts))))
     pieces = run_bounds(runs.rows(), runs.positions() // _SPANS_PER_STRETCH)
     rows, first, lengths = rows[pieces[:-1]], starts[pieces[:-1]], np.diff(pieces) + span - 1
-    shingles = Ragged(texts.values[ranges(first, lengths)], bounds_of(lengths)).to_arrow()
-    columns = [doc_ids[rows], offsets[rows] + first - texts.bounds[rows], shingles]
-    return pa.record_batch(columns, [*_STRETCH, "shingles"])
+    places, bounds = ranges(first, lengths), bounds_of(lengths)
+    lists = (Ragged(each[places], bounds).to_arrow() for each in (texts.values, counts))
+    columns = [doc_ids[rows], offsets[rows] + first - texts.bounds[rows], *lists]
+    return pa.record_batch(columns, [*_STRETCH, "shingles", "counts"])
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
@@ -221,37 +223,23 @@ def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[p
         yield from (batch[part] for part in portions(weights, _SHINGLES_AT_ONCE))
 
 
-def _min_hashes(shingles: Ragged, settings: PassageSettings) -> list[Windows]:
-    return compact_windows(shingles, settings.span, settings.n_hashes)
-
-
-def _bands_and_spans(shingles: Ragged, settings: PassageSettings) -> list[Windows]:
-    windows, width = _min_hashes(shingles, settings), settings.band_hashes
-    bands = (windows[first : first + width] for first in range(0, len(windows), width))
-    return [*map(intersect, bands), whole_spans(shingles, settings.span)]
-
-
-def _search(
-    stretches: DataFrame, signer: _Signer, settings: PassageSettings, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The pairs of stretches that collide, and the verified passages with their ``stretch``."""
+def _search(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
+    """The passages that match the first holder of a min-hash, with their ``stretch``."""
     with Scratch(scratch.spark) as index:
-        pairs = scratch.store(_pairs(stretches, signer, settings, index), "stretch-pairs")
+        pairs = scratch.store(_pairs(stretches, settings, index), "stretch-pairs")
     candidates = pairs.where("source_doc_id < doc_id").withColumn("stretch", F.col("start"))
     for side in ("source_", ""):
         candidates = _with_shingles(candidates, stretches, side, settings.span)
-    return pairs, scratch.store(_verified(candidates, settings).distinct(), "verified-passages")
+    return scratch.store(_verified(candidates, settings).distinct(), "verified-passages")
 
 
-def _pairs(
-    stretches: DataFrame, signer: _Signer, settings: PassageSettings, scratch: Scratch
-) -> DataFrame:
+def _pairs(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) -> DataFrame:
     """Each stretch with the first holders of its signatures, and where in both those stand."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
             shingles = Ragged.of_hashes(rows["shingles"])
-            windows = signer(shingles, settings)
+            windows = compact_windows(shingles, settings.span, settings.n_hashes)
             centres = np.concatenate([each.centres for each in windows])
             signatures = np.concatenate([each.signatures for each in windows])
             order = np.argsort(centres)

@@ -126,6 +126,55 @@ def test_no_span_stays_in_two_documents_of_a_tiny_vocabulary(spark, shingle_word
     assert len(staying) == len(dict(staying))
 
 
+def assert_exactly_the_matching_spans(spark, rows, chosen):
+    places, sets, codes = [], [], {}
+    for doc_id, text in rows:
+        shingles = ngrams(words_of(text), chosen.shingle_words)
+        for start, span in enumerate(ngrams(shingles, chosen.span)):
+            places.append((doc_id, start))
+            sets.append([codes.setdefault(shingle, len(codes)) for shingle in span])
+    members = np.zeros((len(sets), len(codes)), np.float32)
+    np.put_along_axis(members, np.array(sets), 1, axis=1)
+    (doc_ids, starts), sizes = np.array(places).T, members.sum(axis=1)
+    sources = {}
+    for first in range(0, len(sets), 1000):
+        for span, common in enumerate(members[first : first + 1000] @ members.T, first):
+            similar = 100 * common >= chosen.min_percent * (sizes + sizes[span] - common)
+            if len(earlier := np.flatnonzero(similar & (doc_ids < doc_ids[span]))):
+                sources[places[span]] = earlier
+
+    found = [
+        ((one.doc_id, start), one)
+        for one in find_repeated_passages(documents(spark, rows), chosen).collect()
+        for start in range(one.start, one.end - chosen.min_words + 1)
+    ]
+    matched = {place for place, _ in found}
+    assert len(matched) == len(sources) > 0
+    assert matched == sources.keys()
+    for place, one in found:
+        theirs = starts[sources[place][doc_ids[sources[place]] == one.source_doc_id]]
+        assert any((one.source_start <= theirs) & (theirs + chosen.min_words <= one.source_end))
+
+
+def test_every_variant_in_a_crowd_meets_its_source(spark):
+    rng = random.Random(11)
+    # A notice that is made up for the test, with three blanks that each take one of 60 values.
+    notice, rows = made_up_words(rng, 60), []
+    for doc_id in range(1000):
+        for blank in (16, 29, 42):
+            notice[blank] = f"value{rng.randrange(60)}"
+        rows.append((doc_id, " ".join(notice)))
+    assert_exactly_the_matching_spans(spark, rows, PassageSettings())
+
+
+def test_spans_of_unequal_sets_match_across_tiles(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr("starblend.llm.span_join.TILE_PIECES", 16)
+    rng = random.Random(12)
+    rows = [(n, " ".join(rng.choices("abc", (5, 2, 1), k=rng.randint(5, 70)))) for n in range(80)]
+    loosely = PassageSettings(min_words=16, shingle_words=3, min_percent=70)
+    assert_exactly_the_matching_spans(spark, rows, loosely)
+
+
 def test_exact_repeats_in_realistic_documents_are_removed(spark, data_dir, sql):
     found = {row.doc_id: row for row in queries.deduplicated_passages(spark, data_dir).collect()}
     seen, repeated, missed = set(), 0, 0
