@@ -4,8 +4,7 @@ Each side of the matrix is cut into blocks once and cached. Half an iteration is
 carries only vectors: every block receives those of its partners, solves its own and sends them on.
 A row or column with too many entries is split over several blocks. These send partial sums, which
 each receiver adds up before it solves, so the result is that of plain alternating least squares
-whatever the number of blocks. A matrix that is too small to divide is one block, whose messages
-need no shuffle.
+whatever the number of blocks.
 """
 
 from __future__ import annotations
@@ -48,7 +47,8 @@ def factorize(
     Args:
         observations: The int indexes ``left`` and ``right``, a ``value``, and the right one's
             ``start`` vector. A pair may be observed many times.
-        blocks: Blocks per side; by default enough to use the cluster and to bound their size.
+        blocks: Blocks per side; by default at least two, and enough to use the cluster and to
+            bound their size.
     """
     spark = observations.sparkSession
     with Scratch(spark) as scratch:
@@ -60,15 +60,12 @@ def factorize(
         entries = scratch.store(entries, "matrix-entries")
         size = entries.count()
         useful = min(task_count(spark), size // MIN_BLOCK_ENTRIES)
-        blocks = blocks or max(1, useful, math.ceil(size / MAX_BLOCK_ENTRIES))
+        blocks = blocks or max(2, useful, math.ceil(size / MAX_BLOCK_ENTRIES))
         placed = _with_blocks(entries, blocks, piece=size // (2 * blocks) + 1)
 
         starts = placed.select(f"{LEFT}_block", RIGHT, "start").toDF("block", "partner", "start")
         messages = starts.distinct().groupBy("block").applyInArrow(first_message, MESSAGE)
-        parts = (_packed(placed, LEFT), _packed(placed, RIGHT), messages)
-        if blocks == 1:
-            return materialize(_iterate_in_place(*parts, settings), "factors")
-        return _iterate(*parts, settings, blocks)
+        return _iterate(_packed(placed, LEFT), _packed(placed, RIGHT), messages, settings, blocks)
 
 
 def _iterate(
@@ -103,23 +100,6 @@ def _iterate(
             return lasting.store(vectors(LEFT, left, messages).unionByName(rights), "factors")
 
 
-def _iterate_in_place(
-    left: DataFrame, right: DataFrame, messages: DataFrame, settings: FactorSettings
-) -> DataFrame:
-    """Take the same steps where each side is a single block, in the task that holds both."""
-    rank, reg_param, iterations = settings.rank, settings.reg_param, settings.max_iter
-
-    def iterate(sides: pa.Table, received: pa.Table) -> pa.Table:
-        latest = {}
-        for name in (LEFT, RIGHT) * iterations:
-            block = sides.slice(sides["side"].index(name).as_py(), 1)
-            latest[name] = received = solve_block(block, received, rank, reg_param, 1, last=False)
-        return pa.concat_tables(read_vectors(latest[n], rank, reg_param, n) for n in latest)
-
-    both = left.withColumn("side", F.lit(LEFT)).union(right.withColumn("side", F.lit(RIGHT)))
-    return both.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(iterate, _VECTOR)
-
-
 def _without_replanning(spark: SparkSession) -> SparkSession:
     """A session for the loop, whose layout is fixed: planning anew at each step only costs time."""
     session = spark.newSession()

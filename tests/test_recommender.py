@@ -128,6 +128,20 @@ def test_factors_are_those_of_plain_als_in_any_layout(odd):
         assert_same_rows(model.products.collect(), products.items(), tolerance=1e-7)
 
 
+def test_a_small_matrix_is_divided_like_a_large_one(spark, monkeypatch):
+    iterate, blocks = alternating._iterate, []
+
+    def watched(left, right, *rest):
+        blocks.extend([left.count(), right.count()])
+        return iterate(left, right, *rest)
+
+    monkeypatch.setattr(alternating, "_iterate", watched)
+    ends = ("int(id % 20) AS left", "int(id % 21) AS right")
+    observations = spark.range(100).selectExpr(*ends, "3D AS value", "array(1D, 0.5D) AS start")
+    assert alternating.factorize(observations, FactorSettings(rank=2, max_iter=2)).count() == 41
+    assert blocks == [2, 2]
+
+
 def test_a_dominant_row_and_column_are_spread_over_blocks(spark):
     ends = ("int(IF(id % 3 = 0, 0, id)) AS left", "int(IF(id % 3 = 1, 0, id)) AS right")
     placed = alternating._with_blocks(spark.range(60_000).selectExpr(*ends), 30, piece=1000)
