@@ -7,6 +7,8 @@ import pytest
 
 from starblend import FactorSettings
 from starblend.functions import block_solver
+from starblend.models import factorization
+from starblend.models.tuning import parameter_grid, run_trials
 from starblend.operators import alternating
 from starblend.session import overridden
 from starblend.sources import scratch
@@ -74,3 +76,18 @@ def test_a_message_is_smaller_than_its_vectors_and_loses_no_bit():
     read_ids, read_vectors = next(block_solver._received([message], 5, 0.2))
     assert (read_ids == ids).all() and read_vectors.tobytes() == vectors.tobytes()
     assert sum(map(len, message[2:])) < 0.9 * vectors.nbytes
+
+
+def test_a_longer_trial_goes_on_from_a_shorter_one(odd, monkeypatch):
+    run, iterations = odd.run(), []
+    grid = parameter_grid(ranks=(2,), max_iters=(3, 2), reg_params=(0.2,))
+    (alone,) = run_trials(run.training_ratings, run.mappings, grid[:1])
+
+    def watched(observations, settings, *rest):
+        iterations.append(settings.max_iter)
+        return alternating.factorize(observations, settings, *rest)
+
+    monkeypatch.setattr(factorization, "factorize", watched)
+    longer, shorter = run_trials(run.training_ratings, run.mappings, grid)
+    assert iterations == [2, 1] and (longer.settings, shorter.settings) == grid
+    assert longer.validation_rmse == pytest.approx(alone.validation_rmse, rel=1e-12)
