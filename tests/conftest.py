@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -78,3 +80,20 @@ def reported(caplog):
         return [r.figures for r in caplog.records if getattr(r, "subject", None) == subject][-1]
 
     return figures
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Gives the size of the shuffle files that have appeared since it was last asked."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs())
+    sizes = {}
+
+    def added() -> int:
+        before = sum(sizes.values())
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.values()) - before
+
+    added()
+    return added

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from starblend.operators.components import connected_components
 from starblend.operators.cooccurrence import meetings, repeated_cooccurrences
 from starblend.operators.histogram import histogram
-from starblend.operators.joins import PinnedFacts, join_members, lookup
+from starblend.operators.joins import Facts, PinnedFacts, join_members, lookup
 from starblend.operators.ranking import nth_smallest, top_per_group, with_position
 from starblend.operators.set_similarity import similar_sets
 from starblend.operators.unseen import first_unseen
-from starblend.session import overridden
+from starblend.session import overridden, task_count
 from tests import brute_force
 from tests.brute_force import assert_same_rows
 
@@ -193,3 +194,10 @@ def test_similar_sets_miss_no_pair_at_any_size(spark, threshold, min_size):
 def test_similar_sets_refuse_a_threshold_that_one_shared_element_meets(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(spark.range(1), 0.1, 2)
+
+
+def test_hot_keys_are_found_without_shuffling_the_other_keys(spark, shuffled_bytes):
+    rows = spark.range(210_000).selectExpr("IF(id % 3 = 0, 'hot', md5(string(id))) AS key")
+    found = Facts(rows)._hot("key").collect()
+    assert found == [("hot", math.ceil(task_count(spark) / 3))]
+    assert shuffled_bytes() < 500_000
