@@ -1,8 +1,10 @@
 """What training writes to disk, and that writing less leaves the model as it is."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from starblend import FactorSettings
@@ -91,3 +93,11 @@ def test_a_longer_trial_goes_on_from_a_shorter_one(odd, monkeypatch):
     longer, shorter = run_trials(run.training_ratings, run.mappings, grid)
     assert iterations == [2, 1] and (longer.settings, shorter.settings) == grid
     assert longer.validation_rmse == pytest.approx(alone.validation_rmse, rel=1e-12)
+
+
+def test_the_tables_of_a_run_are_stored_compactly(odd):
+    run = odd.run()
+    for table in (run.scored, run.mappings, run.ratings):
+        files = [pq.read_metadata(urlparse(file).path) for file in table.inputFiles()]
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
