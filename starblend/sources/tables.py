@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from starblend.session import planned_bytes
 from starblend.sources.files import Journal, unique_name
 
+MAX_BROADCAST_KEYS = 3_000_000
+
 
 class StoredTable:
     """A table that can be replaced or appended to.
@@ -141,8 +143,17 @@ class KeyedTable(StoredTable):
         return self._newest(upserts).unionByName(base.join(changed, self.key, "left_anti"))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return self.read().join(keys.select(*self.key), self.key, "left_semi")
+        """The stored rows whose key occurs in ``keys``, which are read more than once.
+
+        Unless there are too many keys to broadcast their hashes, other rows are not shuffled.
+        """
+        keys, parts = keys.select(*self.key), self._scans()
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            types = parts[0].schema
+            digest = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in self.key))
+            wanted = F.broadcast(keys.select(digest.alias("_digest")))
+            parts = [part.join(wanted, digest == F.col("_digest"), "left_semi") for part in parts]
+        return self._newest(parts).join(keys, self.key, "left_semi")
 
     def _merge_parts(self) -> None:
         base, *upserts = self._scans()

@@ -60,7 +60,10 @@ def factor_updates_job(feed: DataFrame, run: Run, path: str) -> StreamJob:
 
 def _trained_state(run: Run) -> DataFrame:
     """The run's factors beside the normal equations of its training ratings."""
-    training = Facts(run.training_ratings)
-    users = as_kind(run.model.equations(USER, training), USER)
-    products = as_kind(run.model.equations(PRODUCT, training), PRODUCT)
-    return users.unionByName(products).join(run.model.to_table(), ENTITY)
+    model, training = run.model, Facts(run.training_ratings)
+    # The equations are already partitioned by their own id column, so they join without a shuffle.
+    users, products = (
+        as_kind(model.equations(kind, training).join(model.vectors(kind), column), kind)
+        for kind, column in zip((USER, PRODUCT), PAIR)
+    )
+    return users.unionByName(products)

@@ -204,3 +204,12 @@ def test_a_loop_keeps_only_its_last_two_states(spark):
     states = IterationState(spark, "probe")
     files = [states.store(spark.range(1, numPartitions=1)).inputFiles()[0] for _ in range(4)]
     assert [Path(f.removeprefix("file:")).exists() for f in files] == [False, False, True, True]
+
+
+def test_reading_keys_shuffles_no_other_rows(spark, tmp_path, without_broadcasts, shuffled_bytes):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100_000).selectExpr("id", "IF(id < 3, 'old', md5(string(id))) AS v"))
+    table.upsert(spark.range(2, 4).selectExpr("id", "'new' AS v"))
+    keys = spark.createDataFrame([(1,), (2,), (2,), (-1,), (None,)], "id int")
+    assert sorted(table.read_keys(keys).collect()) == [(1, "old"), (2, "new")]
+    assert shuffled_bytes() < 100_000
