@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starblend.functions.kernels import ItemBlock, solve_non_negative
+from starblend.operators import vector_search
 from starblend.operators.layout import small_table
 from starblend.operators.vector_search import SearchLimits, best_matches
 from tests import brute_force
@@ -124,3 +125,14 @@ def test_a_huge_group_of_equal_items_is_not_scored_for_every_query(spark):
     excluded = items.where("id < 'i200000'").selectExpr("'7'", "id")
     found = best_matches(queries, items, excluded, 2).groupBy("matches.id").count().collect()
     assert_same_rows(found, [(["i000000", "i000001"], 49_999), (["i200000", "i200001"], 1)])
+
+
+def test_visits_to_cones_are_shuffled_once(spark, without_broadcasts, shuffled_bytes):
+    vector = "transform(sequence(1, 100), n -> xxhash64(id, n) / 1e19) AS vector"
+    items = spark.range(20).selectExpr("string(id) AS id", vector)
+    cones = vector_search._build_cones(items, 1, 5000)
+    visit = ("string(id) AS query_id", vector, "-100D AS floor", "0L AS cone")
+    visits, excluded = spark.range(3000).selectExpr(*visit), items.selectExpr("id query_id", "id")
+    found = vector_search._search_cones(visits, cones, excluded, 1, 5000).collect()
+    assert len(found) == 3000 and all(query != match.id for query, (match,) in found)
+    assert shuffled_bytes() < 1.5 * 3000 * 100 * 8
