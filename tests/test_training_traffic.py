@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starblend import FactorSettings
 from starblend.functions import block_solver
@@ -101,3 +102,12 @@ def test_the_tables_of_a_run_are_stored_compactly(odd):
         files = [pq.read_metadata(urlparse(file).path) for file in table.inputFiles()]
         codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
         assert codecs == {"ZSTD"}
+
+
+def test_the_summary_counts_rated_pairs_without_shuffling_their_ids(odd, shuffled_bytes):
+    expected, run = odd.run().summary.first().matrix_sparsity, odd.run()
+    long_id = F.expr("concat_ws('', transform(sequence(1, 1000), n -> md5(concat(user_id, n))))")
+    run.ratings = run.ratings.withColumn("user_id", long_id)
+    shuffled_bytes()
+    assert run.summary.first().matrix_sparsity == expected
+    assert shuffled_bytes() < 300_000
