@@ -136,3 +136,12 @@ def test_visits_to_cones_are_shuffled_once(spark, without_broadcasts, shuffled_b
     found = vector_search._search_cones(visits, cones, excluded, 1, 5000).collect()
     assert len(found) == 3000 and all(query != match.id for query, (match,) in found)
     assert shuffled_bytes() < 1.5 * 3000 * 100 * 8
+
+
+def test_copies_do_not_make_unrelated_exclusions_travel(spark, shuffled_bytes):
+    items = spark.range(10).selectExpr("string(id)", "array(1D, 2D)")
+    queries = spark.range(1).selectExpr("'q'", "array(1D, 1D)")
+    excluded = spark.range(200_000).selectExpr("'q'", "IF(id = 0, '0', md5(string(id)))")
+    found = best_matches(queries, items, excluded, 1, SearchLimits(copies=2)).collect()
+    assert_same_rows(found, [("q", [("1", 3.0)])])
+    assert shuffled_bytes() < 100_000
