@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starblend import FactorSettings
+from starblend import FactorSettings, Run, RunSettings, SentimentSettings
 from starblend.functions import block_solver
 from starblend.models import factorization
 from starblend.models.tuning import parameter_grid, run_trials
-from starblend.operators import alternating
+from starblend.operators import alternating, delivery
 from starblend.session import overridden
 from starblend.sources import scratch
 
@@ -111,3 +111,58 @@ def test_the_summary_counts_rated_pairs_without_shuffling_their_ids(odd, shuffle
     shuffled_bytes()
     assert run.summary.first().matrix_sparsity == expected
     assert shuffled_bytes() < 300_000
+
+
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """The path, rows and file footers of each intermediate table, read before it is removed."""
+    write, tables = scratch._write_and_read, []
+
+    def watched(spark, rows, path, *rest):
+        stored = write(spark, rows, path, *rest)
+        files = [urlparse(file).path for file in stored.inputFiles()]
+        tables.append((path, pq.read_table(files), [pq.read_metadata(file) for file in files]))
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", watched)
+    return tables
+
+
+def test_a_vector_is_written_once_for_all_its_inboxes(observations, stored_tables, monkeypatch):
+    monkeypatch.setattr(alternating, "_inbox_count", lambda *given: 4)
+    alternating.factorize(observations, FactorSettings(rank=2, max_iter=2), blocks=5)
+    steps = [table for path, *table in stored_tables if "factor-messages" in path]
+    sent = [len(block_solver.read_vectors(rows, 2, 0.2, "either")) for rows, _ in steps]
+    assert sent == [1000, 300, 1000, 300]
+    assert all(file.num_row_groups == file.num_rows for _, files in steps for file in files)
+
+
+def test_several_groups_of_inboxes_give_exactly_the_same_factors(observations, monkeypatch):
+    def fit(inboxes):
+        monkeypatch.setattr(alternating, "_inbox_count", lambda *given: inboxes)
+        factors = alternating.factorize(observations, FactorSettings(rank=2, max_iter=2), blocks=9)
+        return sorted(factors.collect())
+
+    assert fit(8) == fit(9)
+
+
+def test_a_stopped_fit_goes_on_from_its_last_whole_checkpoint(odd, tmp_path, monkeypatch):
+    factors = (FactorSettings(rank=2, max_iter=6),)
+    settings = RunSettings(sentiment=SentimentSettings(max_iter=3), factors=factors)
+    send, steps = delivery.ShuffleDelivery.send, []
+
+    def failing_once(*arguments, **options):
+        steps.append(None)
+        if len(steps) == 7:
+            raise InterruptedError
+        return send(*arguments, **options)
+
+    monkeypatch.setattr(alternating, "_ITERATIONS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(delivery.ShuffleDelivery, "send", failing_once)
+    with pytest.raises(InterruptedError):
+        Run(odd.spark, odd.folder, str(tmp_path), settings).model_info()
+    run = Run(odd.spark, odd.folder, str(tmp_path), settings)
+    resumed = sorted(run.model.to_table().collect())
+    assert len(steps) == 7 + 2 * (6 - 2)
+    unbroken = factorization.fit_factors(run.training_ratings, run.mappings, *factors)
+    assert resumed == sorted(unbroken.to_table().collect())
