@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starblend.analytics import recommendations, serving
 from starblend.analytics.catalog import product_titles, with_display_title
-from starblend.operators.joins import lookup
+from starblend.operators.joins import lookup, sieved
 from starblend.operators.layout import spread
 from starblend.plans.run import Run
 from starblend.queries.sql_parts import COMPLETE, DISPLAY_TITLE, TITLES
@@ -28,8 +28,9 @@ def serve_recommendation_requests(
 
 
 def _known_requesters(inputs: Inputs, history: DataFrame) -> DataFrame:
-    asking = inputs.table("rec_requests", "user_id").distinct()
-    return asking.join(history.select("user_id").distinct(), "user_id", "left_semi")
+    asking = inputs.table("rec_requests", "user_id")
+    known = sieved(history.select("user_id"), asking, "user_id")
+    return asking.distinct().join(known.distinct(), "user_id", "left_semi")
 
 
 def showcase_sample_users(

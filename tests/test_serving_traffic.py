@@ -1,11 +1,14 @@
 """What the jobs that use a trained model shuffle when no table is small enough to broadcast."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from starblend import FactorSettings
 from starblend.models.factorization import FactorModel
-from starblend.operators.joins import Facts
+from starblend.operators.joins import Facts, sieved
+from starblend.queries import recommendations as queries
 from starblend.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -49,3 +52,17 @@ def test_predictions_do_not_shuffle_a_user_vector_with_every_rating(history, shu
     predictions = predicted.select("prediction")
     assert sum(row.prediction > 0 for row in predictions.collect()) == 20_000
     assert shuffled_bytes() < 9_500_000
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    table = spark.range(200_000).selectExpr("id % 100000 AS key")
+    wanted = spark.range(-5000, 5000).selectExpr("int(nullif(id, -1)) AS key")
+    kept = [key for (key,) in sieved(table, wanted, "key").collect()]
+    assert sorted(key for key in kept if key < 5000) == sorted([*range(5000)] * 2)
+    assert len(kept) < 10_100
+
+
+def test_only_the_users_who_ask_are_looked_up(history, passes):
+    asking = history.where("review_id < 20").selectExpr("IF(review_id < 5, '?', user_id) user_id")
+    known = queries._known_requesters(SimpleNamespace(table=lambda *names: asking), history)
+    assert len(known.collect()) == 15 and passes() < 0.2
