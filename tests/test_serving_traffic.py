@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starblend import FactorSettings
+from starblend.analytics import recommendations
 from starblend.models.factorization import FactorModel
 from starblend.operators.joins import Facts, sieved
 from starblend.queries import recommendations as queries
@@ -66,3 +67,17 @@ def test_only_the_users_who_ask_are_looked_up(history, passes):
     asking = history.where("review_id < 20").selectExpr("IF(review_id < 5, '?', user_id) user_id")
     known = queries._known_requesters(SimpleNamespace(table=lambda *names: asking), history)
     assert len(known.collect()) == 15 and passes() < 0.2
+
+
+@pytest.fixture(scope="module")
+def offered(history):
+    """A model of ten users, and an offer to each of every product that one of them has rated."""
+    model = random_model(history.where("user_index < 10"))
+    pairs = model.users.select("user_id").crossJoin(model.products.select("parent_asin"))
+    return model, materialize(pairs.withColumn("placement", F.lit("home")).coalesce(1), "offers")
+
+
+def test_reranking_shuffles_only_the_history_of_offered_pairs(history, offered, passes):
+    model, offers = offered
+    ranked = recommendations.rerank_offers(model, offers, history, count=200)
+    assert len(ranked.collect()) == offers.count() - 40 and passes() < 0.2
