@@ -10,6 +10,7 @@ from starblend.analytics import recommendations
 from starblend.models.factorization import FactorModel
 from starblend.operators.joins import Facts, sieved
 from starblend.queries import recommendations as queries
+from starblend.queries import recommender
 from starblend.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
@@ -81,3 +82,11 @@ def test_reranking_shuffles_only_the_history_of_offered_pairs(history, offered,
     model, offers = offered
     ranked = recommendations.rerank_offers(model, offers, history, count=200)
     assert len(ranked.collect()) == offers.count() - 40 and passes() < 0.2
+
+
+def test_errors_by_activity_are_grouped_without_the_ids(spark, history, passes, monkeypatch):
+    predicted = history.withColumns({"enhanced_rating": F.lit(4.0), "prediction": F.lit(3.5)})
+    run = SimpleNamespace(test_predictions=predicted, training_ratings=history)
+    monkeypatch.setattr(recommender, "Run", lambda *given: run)
+    bands = recommender.recommender_error_by_activity(spark, "data")
+    assert ("user", 4, 20_000, 0.5) in bands.collect() and passes() < 0.5
