@@ -90,3 +90,8 @@ def test_errors_by_activity_are_grouped_without_the_ids(spark, history, passes,
     monkeypatch.setattr(recommender, "Run", lambda *given: run)
     bands = recommender.recommender_error_by_activity(spark, "data")
     assert ("user", 4, 20_000, 0.5) in bands.collect() and passes() < 0.5
+
+
+def test_scoring_offers_shuffles_only_their_history(history, offered, passes):
+    scored = recommendations.score_offers(*offered, history)
+    assert sum(row.already_reviewed for row in scored.collect()) == 40 and passes() < 0.2
