@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starblend import FactorSettings
-from starblend.analytics import recommendations
+from starblend.analytics import list_quality, recommendations
 from starblend.models.factorization import FactorModel
 from starblend.operators.joins import Facts, sieved
 from starblend.queries import recommendations as queries
@@ -95,3 +95,9 @@ def test_errors_by_activity_are_grouped_without_the_ids(spark, history, passes,
 def test_scoring_offers_shuffles_only_their_history(history, offered, passes):
     scored = recommendations.score_offers(*offered, history)
     assert sum(row.already_reviewed for row in scored.collect()) == 40 and passes() < 0.2
+
+
+def test_later_likes_shuffle_only_their_history(history, offered, passes):
+    later = offered[1].withColumn("rating", F.lit(5.0))
+    liked = list_quality.later_likes(history, later)
+    assert len(liked.collect()) == later.count() - 40 and passes() < 0.2
