@@ -166,3 +166,9 @@ def test_a_stopped_fit_goes_on_from_its_last_whole_checkpoint(odd, tmp_path, mon
     assert len(steps) == 7 + 2 * (6 - 2)
     unbroken = factorization.fit_factors(run.training_ratings, run.mappings, *factors)
     assert resumed == sorted(unbroken.to_table().collect())
+
+
+def test_the_entries_and_blocks_of_a_fit_are_stored_compactly(observations, stored_tables):
+    alternating.factorize(observations, FactorSettings(rank=2, max_iter=1))
+    files = [file for _, _, files in stored_tables[:3] for file in files if file.num_rows]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
