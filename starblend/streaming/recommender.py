@@ -9,7 +9,7 @@ from starblend.analytics.serving import answer_requests
 from starblend.functions.numeric import is_finite
 from starblend.models.factorization import FactorModel
 from starblend.models.matrix import ENTITY, PAIR, PRODUCT, USER, as_kind, of_kind, review_counts
-from starblend.operators.joins import Facts
+from starblend.operators.joins import Facts, sieved
 from starblend.operators.least_squares import add_equations, non_negative_solution
 from starblend.plans.run import Run
 from starblend.sources.inputs import is_complete
@@ -22,7 +22,11 @@ def answers_job(requests: DataFrame, lists: DataFrame, path: str) -> StreamJob:
     """Append one answer per request from prepared ``serving_lists``; a retry adds none."""
     table = StoredTable(requests.sparkSession, path)
     first_tries = requests.dropDuplicates(["request_id"])
-    return StreamJob(first_tries, table, lambda batch: answer_requests(batch, lists))
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return answer_requests(batch, sieved(lists, batch, "user_id"))
+
+    return StreamJob(first_tries, table, answer)
 
 
 def factor_updates_job(feed: DataFrame, run: Run, path: str) -> StreamJob:

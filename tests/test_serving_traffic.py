@@ -12,6 +12,7 @@ from starblend.operators.joins import Facts, sieved
 from starblend.queries import recommendations as queries
 from starblend.queries import recommender
 from starblend.sources.scratch import materialize
+from starblend.streaming.recommender import answers_job
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -101,3 +102,14 @@ def test_later_likes_shuffle_only_their_history(history, offered, passes):
     later = offered[1].withColumn("rating", F.lit(5.0))
     liked = list_quality.later_likes(history, later)
     assert len(liked.collect()) == later.count() - 40 and passes() < 0.2
+
+
+def test_a_batch_of_requests_shuffles_only_the_lists_of_its_users(spark, history, passes, tmp_path):
+    firsts = history.where("review_id < 5000")
+    lists = firsts.selectExpr("user_id", "array(struct(parent_asin id, rating score)) matches")
+    columns = ("review_id AS request_id", "user_id", "1 AS num_recommendations")
+    requests = history.where("review_id < 10").selectExpr(*columns)
+    requests.write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema(requests.schema).parquet(f"{tmp_path}/feed")
+    answers = answers_job(feed, lists, f"{tmp_path}/answers").catch_up()
+    assert [row.status for row in answers.collect()] == ["ok"] * 10 and passes() < 0.1
