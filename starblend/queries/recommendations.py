@@ -163,7 +163,8 @@ def product_audiences(spark: SparkSession, data_dir: str, run_dir: str | None =
 def fold_in_new_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Recommend to users who first appear in the new reviews, without retraining."""
     run = Run(spark, data_dir, run_dir)
-    known = {"user_id": run.scored.select("user_id").distinct()}
-    arrivals = run.score_new(spread(run.inputs.deliveries()))
+    deliveries = run.inputs.deliveries()
+    known = {"user_id": sieved(run.scored.select("user_id"), deliveries, "user_id").distinct()}
+    arrivals = run.score_new(spread(deliveries))
     ratings = lookup(arrivals, known, "left_anti", costly=True)
     return recommendations.fold_in(run.model, materialize(ratings, "newcomer-ratings"))

@@ -113,3 +113,14 @@ def test_a_batch_of_requests_shuffles_only_the_lists_of_its_users(spark, history
     feed = spark.readStream.schema(requests.schema).parquet(f"{tmp_path}/feed")
     answers = answers_job(feed, lists, f"{tmp_path}/answers").catch_up()
     assert [row.status for row in answers.collect()] == ["ok"] * 10 and passes() < 0.1
+
+
+def test_newcomers_are_told_apart_without_shuffling_all_users(spark, history, passes, monkeypatch):
+    user_id = F.expr("IF(review_id < 5, 'newcomer', user_id)")
+    arrivals = history.where("review_id < 20").withColumn("user_id", user_id)
+    inputs = SimpleNamespace(deliveries=lambda: arrivals)
+    run = SimpleNamespace(inputs=inputs, scored=history, score_new=lambda rows: rows, model=None)
+    monkeypatch.setattr(queries, "Run", lambda *given: run)
+    monkeypatch.setattr(recommendations, "fold_in", lambda model, ratings: ratings)
+    ratings = queries.fold_in_new_users(spark, "data")
+    assert [row.user_id for row in ratings.collect()] == ["newcomer"] * 5 and passes() < 0.2
