@@ -124,3 +124,10 @@ def test_newcomers_are_told_apart_without_shuffling_all_users(spark, history, pa
     monkeypatch.setattr(recommendations, "fold_in", lambda model, ratings: ratings)
     ratings = queries.fold_in_new_users(spark, "data")
     assert [row.user_id for row in ratings.collect()] == ["newcomer"] * 5 and passes() < 0.2
+
+
+def test_a_search_shuffles_the_reviewed_pairs_once(history, offered, passes):
+    model = offered[0].with_vectors("product", random_model(history).products)
+    passes()
+    lists = recommendations.recommend(model, model.users.select("user_id"), history, count=200)
+    assert len(lists.collect()) == 10 * 196 and passes() < 1.3
