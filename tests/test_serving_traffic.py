@@ -131,3 +131,8 @@ def test_a_search_shuffles_the_reviewed_pairs_once(history, offered, passes):
     passes()
     lists = recommendations.recommend(model, model.users.select("user_id"), history, count=200)
     assert len(lists.collect()) == 10 * 196 and passes() < 1.3
+
+
+def test_popular_lists_shuffle_only_the_history_of_their_users(history, offered, passes):
+    lists = recommendations.most_reviewed(offered[0].users.select("user_id"), history, count=200)
+    assert len(lists.collect()) == 10 * 196 and passes() < 0.2
