@@ -38,6 +38,22 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def hash_order(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The stable order of hashes by their group, a whole number from 0, and then by value.
+
+    Sorting numbers is several times faster than sorting places by them, so each place is packed
+    under its group and the leading bits of its hash. Those nearly always decide.
+    """
+    group_bits = np.uint64(int(groups.max(initial=1)).bit_length())
+    place_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    leading = groups.astype(np.uint64) << (np.uint64(64) - group_bits) | hashes >> group_bits
+    keys = np.sort(leading & ~place_mask | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & place_mask).view(np.int64)
+    ordered, steps = hashes[order], np.diff(groups[order])
+    misplaced = (steps < 0) | (steps == 0) & (ordered[1:] < ordered[:-1])
+    return np.lexsort((hashes, groups)) if misplaced.any() else order
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The first place of each wanted value among the sorted keys, or -1."""
     if not len(keys):
@@ -68,6 +84,15 @@ class Ragged:
         values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         return cls(values, bounds_of(list_lengths(lists)))
 
+    @classmethod
+    def of_packed(cls, packed: pa.BinaryArray, kind: type = np.uint64) -> Ragged:
+        """An Arrow column made by ``packed``, whose numbers are of this kind."""
+        packed = packed.cast(pa.large_binary())
+        _, offsets, data = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+        values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
+        return cls(values, (offsets - offsets[0]) // values.itemsize)
+
     @classmethod
     def by_row(cls, values: np.ndarray, rows: np.ndarray, count: int) -> Ragged:
         """``count`` rows, from values whose row numbers are given and ascend."""
@@ -122,6 +147,12 @@ class Ragged:
             whole[self.bounds[1:][self.lengths() > 0] - 1] = True
         return Ragged(ending, self.bounds).where(whole)
 
+    def packed(self) -> pa.BinaryArray:
+        """The rows as a binary column, which Spark copies whole instead of number by number."""
+        offsets = pa.py_buffer((self.bounds * self.values.itemsize).astype(np.int64))
+        buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as a list column, with hashes as the signed numbers that Spark knows."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values

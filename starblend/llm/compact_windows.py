@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from starblend.llm.arrays import HASH_BASE, Ragged, bounds_of, find, mix, ranges, run_bounds
@@ -47,24 +48,40 @@ def compact_windows(stretches: Ragged, span: int, n_hashes: int) -> list[Windows
     places = stretches.positions().astype(np.uint64)
     ties = (mix(places) & _PLACE_MASK) << np.uint64(_PLACE_BITS) | places
     multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
-    return [_descend(stretches, stretches.values * factor, ties, span) for factor in multipliers]
-
-
-def _descend(stretches: Ragged, hashes: np.ndarray, ties: np.ndarray, span: int) -> Windows:
-    """Build the Cartesian trees of all stretches together, one level at a time."""
-    keys = np.append(hashes & _HASH_MASK | ties, np.uint64(0))
-    subtrees = np.array([np.arange(len(stretches)), stretches.bounds[:-1], stretches.bounds[1:]])
-    nodes = [np.empty((3, 0), np.int64)]
-    while (subtrees := subtrees[:, subtrees[2] - subtrees[1] >= span]).size:
-        rows, left, right = subtrees
-        minima = np.minimum.reduceat(keys, subtrees[1:].T.ravel())[::2]
-        centres = stretches.bounds[rows] + (minima & _PLACE_MASK).view(np.int64)
+    keys, windows = np.zeros(len(ties) + 1, np.uint64), []
+    for factor in multipliers:
+        np.multiply(stretches.values, factor, out=keys[:-1])
+        keys &= _HASH_MASK
+        keys[:-1] |= ties
+        rows, centres, n_spans = _descend(stretches.bounds, keys, span)
+        windows.append(Windows(rows, centres, n_spans, stretches.values[centres] * factor))
+    return windows
+
+
+def _descend(bounds: np.ndarray, keys: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """Build the Cartesian trees of all stretches together, one level at a time.
+
+    Gives the row, the centre and the number of spans of each node, in text order.
+    """
+    rows, left, right = np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]
+    nodes, owners = [rows[:0]], [rows[:0]]
+    while len(wide := np.flatnonzero(right - left >= span)):
+        rows, left, right = rows[wide], left[wide], right[wide]
+        minima = np.minimum.reduceat(keys, _in_turn(left, right))[::2]
+        centres = bounds[rows] + (minima & _PLACE_MASK).view(np.int64)
         n_spans = np.minimum(centres, right - span) - np.maximum(left, centres - span + 1) + 1
-        nodes.append([rows, centres, n_spans])
-        subtrees = np.stack([[rows, left, centres], [rows, centres + 1, right]], 2).reshape(3, -1)
-    nodes = np.hstack(nodes)
-    rows, centres, n_spans = nodes[:, np.argsort(nodes[1])]
-    return Windows(rows, centres, n_spans, hashes[centres])
+        nodes.append(centres << 32 | n_spans)
+        owners.append(rows)
+        rows, left, right = rows.repeat(2), _in_turn(left, centres + 1), _in_turn(centres, right)
+    nodes = np.sort(np.concatenate(nodes))
+    sizes = np.bincount(np.concatenate(owners))
+    return np.repeat(np.arange(len(sizes)), sizes), nodes >> 32, nodes & 0xFFFFFFFF
+
+
+def _in_turn(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def span_starts(stretches: Ragged, span: int) -> Ragged:
@@ -90,12 +107,35 @@ def matching_runs(
 
     The windows of both are joined on their signatures. A span whose windows find a partner under
     ``min_hashes`` functions is verified against an equal span of the source, or else against the
-    one at their median offset.
+    one at their median offset. A stretch that equals its source is one run as it stands.
 
     Returns:
         Per run: its ``row``, the places of its ``first`` and ``last`` span, of the ``first_source``
         and ``last_source`` span, and its lowest Jaccard ``similarity``.
     """
+    equal, lengths = _equal_rows(copies, sources), copies.lengths()
+    others = (_emptied(side, equal) for side in (copies, sources))
+    runs = _joined_runs(*others, span, n_hashes, min_hashes, min_percent)
+    rows = np.flatnonzero(equal & (lengths >= span))
+    first, last = np.zeros_like(rows), lengths[rows] - span
+    whole = (rows, first, last, first, last, np.ones(len(rows)))
+    return {name: np.append(runs[name], column) for name, column in zip(runs, whole)}
+
+
+def _equal_rows(own: Ragged, theirs: Ragged) -> np.ndarray:
+    alike = own.lengths() == theirs.lengths()
+    own, theirs = _emptied(own, ~alike), _emptied(theirs, ~alike)
+    return alike & (own.sum(own.values != theirs.values) == 0)
+
+
+def _emptied(stretches: Ragged, rows: np.ndarray) -> Ragged:
+    kept = stretches.values[stretches.per_value(~rows)]
+    return Ragged(kept, bounds_of(stretches.lengths() * ~rows))
+
+
+def _joined_runs(
+    copies: Ragged, sources: Ragged, span: int, n_hashes: int, min_hashes: int, min_percent: int
+) -> dict[str, np.ndarray]:
     spans = span_starts(copies, span)
     offsets = np.empty((n_hashes, len(spans.values)), np.int32)
     sides = (compact_windows(side, span, n_hashes) for side in (copies, sources))
@@ -118,7 +158,8 @@ def matching_runs(
     facing[astray] = np.where(twins >= 0, offered.centres[twins], facing[astray])
 
     common, union = sizes = np.ones((2, len(starts)), np.int64)
-    sizes[:, unequal] = overlaps(copies, starts[unequal], sources, facing[unequal], span)
+    codes = shingle_codes(np.append(copies.values, sources.values))
+    sizes[:, unequal] = overlaps(codes, starts[unequal], len(copies.values) + facing[unequal], span)
     similar = 100 * common >= min_percent * union
     rows, starts, facing = rows[similar], starts[similar], facing[similar]
     runs = Ragged(rows, run_bounds(rows, starts - np.arange(len(starts))))
@@ -136,7 +177,8 @@ def matching_runs(
 def _partners(rows: np.ndarray, signatures: np.ndarray, theirs: Windows) -> np.ndarray:
     """The window of equal row and signature, or -1. The n-th of several takes the n-th or last."""
     wanted = signatures + rows.view(np.uint64) * HASH_BASE
-    asked = np.flatnonzero(np.isin(theirs.rows, rows))
+    asks = np.bincount(rows, minlength=theirs.rows.max(initial=0) + 1) > 0
+    asked = np.flatnonzero(asks[theirs.rows])
     offered = theirs.signatures[asked] + theirs.rows[asked].view(np.uint64) * HASH_BASE
     own_order, their_order = np.argsort(wanted, kind="stable"), np.argsort(offered, kind="stable")
     wanted, offered = wanted[own_order], offered[their_order]
@@ -148,20 +190,23 @@ def _partners(rows: np.ndarray, signatures: np.ndarray, theirs: Windows) -> np.n
     return partners
 
 
-def overlaps(
-    own: Ragged, starts: np.ndarray, theirs: Ragged, facing: np.ndarray, span: int
-) -> np.ndarray:
-    """The sizes of the intersection and the union of the shingle sets of pairs of spans."""
+def shingle_codes(shingles: np.ndarray) -> np.ndarray:
+    """32-bit numbers from 0 that are equal where the shingles are, and sort much faster."""
+    return pa.array(shingles).dictionary_encode().indices.to_numpy()
+
+
+def overlaps(codes: np.ndarray, starts: np.ndarray, facing: np.ndarray, span: int) -> np.ndarray:
+    """The sizes of the intersection and the union of pairs of spans of ``shingle_codes``."""
     common, union = sizes = np.empty((2, len(starts)), np.int64)
+    pairs = np.stack([starts, facing], axis=1)
     for first in range(0, len(starts), _SPANS_AT_ONCE):
         part = slice(first, first + _SPANS_AT_ONCE)
-        left = sliding_window_view(own.values, span)[starts[part]]
-        right = sliding_window_view(theirs.values, span)[facing[part]]
-        union[part] = _distinct(np.hstack([left, right]))
-        common[part] = _distinct(left) + _distinct(right) - union[part]
+        both = sliding_window_view(codes, span)[pairs[part]].reshape(-1, 2 * span)
+        # The lowest bit tells the side, so neighbours that differ only there are a shared shingle.
+        both <<= 1
+        both[:, span:] |= 1
+        both.sort(axis=1)
+        steps = both[:, 1:] ^ both[:, :-1]
+        common[part] = (steps == 1).sum(axis=1, dtype=np.int16)
+        union[part] = 1 + (steps > 1).sum(axis=1, dtype=np.int16)
     return sizes
-
-
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)

@@ -27,7 +27,7 @@ from starblend.llm.arrays import Ragged, bounds_of, list_lengths, portions, rang
 from starblend.llm.compact_windows import MAX_STRETCH, compact_windows, matching_runs, span_starts
 from starblend.llm.corpus import map_texts, stored_steps, texts_of
 from starblend.llm.ngram_counts import CountedNgrams, Ngrams, WordBlocks
-from starblend.llm.span_join import join_spans
+from starblend.llm.span_join import join_spans, shingles_between
 from starblend.llm.words import Words, text_bytes
 from starblend.settings import require_count
 from starblend.sources.scratch import Scratch, materialize
@@ -35,7 +35,7 @@ from starblend.sources.scratch import Scratch, materialize
 _SPANS_PER_STRETCH = 1024
 _SHINGLES_AT_ONCE = 100_000
 _STRETCH = ("doc_id", "start")
-_STRETCH_SCHEMA = "doc_id bigint, start bigint, shingles array<bigint>, counts array<bigint>"
+_STRETCH_SCHEMA = "doc_id bigint, start bigint, shingles binary, counts binary"
 _SOURCE = ("source_doc_id", "source_start")
 _PASSAGE_FIELDS = (
     "start bigint, end bigint, source_doc_id bigint, source_start bigint, source_end bigint, "
@@ -176,7 +176,7 @@ def _unmatched(stretches: DataFrame, found: DataFrame, settings: PassageSettings
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
-            shingles, passages = Ragged.of_hashes(rows["shingles"]), rows["passages"].flatten()
+            shingles, passages = Ragged.of_packed(rows["shingles"]), rows["passages"].flatten()
             doc_ids, offsets = (rows[name].to_numpy() for name in _STRETCH)
             owners = np.repeat(np.arange(len(rows)), list_lengths(rows["passages"]))
             first, end = (
@@ -186,7 +186,8 @@ def _unmatched(stretches: DataFrame, found: DataFrame, settings: PassageSettings
             matched = np.zeros(len(shingles.values), bool)
             matched[ranges(shingles.bounds[owners] + first, end - first)] = True
             starts = span_starts(shingles, settings.span).values
-            starts, counts = starts[~matched[starts]], rows["counts"].flatten().to_numpy()
+            starts = starts[~matched[starts]]
+            counts = Ragged.of_packed(rows["counts"], np.int32).values
             yield _stretches(doc_ids, offsets, shingles, counts, starts, settings.span)
 
     spans = F.struct("start", (F.col("end") - settings.min_words + 1).alias("end")).alias("spans")
@@ -212,14 +213,16 @@ def _stretches(
     pieces = run_bounds(runs.rows(), runs.positions() // _SPANS_PER_STRETCH)
     rows, first, lengths = rows[pieces[:-1]], starts[pieces[:-1]], np.diff(pieces) + span - 1
     places, bounds = ranges(first, lengths), bounds_of(lengths)
-    lists = (Ragged(each[places], bounds).to_arrow() for each in (texts.values, counts))
+    # Counts only put shingles in order, and any one order finds all matches.
+    counts = np.minimum(counts[places], np.iinfo(np.int32).max).astype(np.int32)
+    lists = (Ragged(each, bounds).packed() for each in (texts.values[places], counts))
     columns = [doc_ids[rows], offsets[rows] + first - texts.bounds[rows], *lists]
     return pa.record_batch(columns, [*_STRETCH, "shingles", "counts"])
 
 
 def _in_portions(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        weights = sum(list_lengths(batch[column]) for column in columns)
+        weights = sum(Ragged.of_packed(batch[column]).lengths() for column in columns)
         yield from (batch[part] for part in portions(weights, _SHINGLES_AT_ONCE))
 
 
@@ -238,7 +241,7 @@ def _pairs(stretches: DataFrame, settings: PassageSettings, scratch: Scratch) ->
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles"):
-            shingles = Ragged.of_hashes(rows["shingles"])
+            shingles = Ragged.of_packed(rows["shingles"])
             windows = compact_windows(shingles, settings.span, settings.n_hashes)
             centres = np.concatenate([each.centres for each in windows])
             signatures = np.concatenate([each.signatures for each in windows])
@@ -275,7 +278,7 @@ def _with_shingles(pairs: DataFrame, stretches: DataFrame, side: str, span: int)
     doc_id, start, shingles = (side + name for name in stretches.columns)
     margin = span + F.col("high") - F.col("low")
     first, last = F.greatest(F.col(f"{side}low") - margin, F.lit(0)), F.col(f"{side}high") + margin
-    part = F.slice(shingles, (first + 1).cast("int"), (last - first + 1).cast("int"))
+    part = shingles_between(shingles, first, last + 1)
     joined = pairs.join(stretches.toDF(doc_id, start, shingles), [doc_id, start])
     return joined.withColumns({start: F.col(start) + first, shingles: part})
 
@@ -285,7 +288,7 @@ def _verified(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, "shingles", "source_shingles"):
-            sides = (Ragged.of_hashes(rows[name]) for name in ("shingles", "source_shingles"))
+            sides = (Ragged.of_packed(rows[name]) for name in ("shingles", "source_shingles"))
             runs = matching_runs(*sides, *limits)
             doc_id, start, source_id, source_start = (
                 rows[name].to_numpy()[runs["row"]] for name in (*_STRETCH, *_SOURCE)

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starblend.llm.arrays import Ragged, bounds_of, find, list_lengths, portions, ranges, run_bounds
-from starblend.llm.compact_windows import overlaps, span_starts
+from starblend.llm.arrays import Ragged, bounds_of, find, hash_order, portions, ranges, run_bounds
+from starblend.llm.compact_windows import overlaps, shingle_codes, span_starts
 from starblend.sources.scratch import Scratch
 
 # Pieces of each side in a tile, and pieces that a task holds at once, both on average.
@@ -28,7 +28,6 @@ TILE_PIECES = 2048
 _BUCKET_PIECES = 10_000
 _SHINGLES_AT_ONCE = 100_000
 _CELLS_AT_ONCE = 1_000_000
-_LAST = np.iinfo(np.int32).max
 _POSTING_SCHEMA = (
     "stretch_id bigint, doc_id bigint, signature bigint, place int, first int, end int, "
     "size int, reach int"
@@ -45,7 +44,7 @@ def join_spans(
     """The runs of ``asking`` spans that match a ``holding`` span of a document with a smaller id.
 
     Both are stored stretches: a unique ``stretch_id``, ``doc_id``, ``start``, the ``shingles`` and
-    their ``counts`` in the corpus.
+    their ``counts`` in the corpus. Those two are packed, in 64 and in 32 bits.
 
     Returns:
         Per run: ``doc_id``, where its ``first`` and ``last`` span start, the ``source_doc_id``,
@@ -71,10 +70,16 @@ def join_spans(
     return _merged(grouped.applyInArrow(match, _RUN_SCHEMA))
 
 
+def shingles_between(packed: str, first: Column, end: Column) -> Column:
+    """The packed shingles from place ``first`` up to ``end``, or as far as there are any."""
+    return F.substring(packed, (8 * first + 1).cast("int"), (8 * (end - first)).cast("int"))
+
+
 def _postings(stretches: DataFrame, span: int, min_percent: int) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(list_lengths(batch["shingles"]) * span, _CELLS_AT_ONCE):
+            lengths = Ragged.of_packed(batch["shingles"]).lengths()
+            for part in portions(lengths * span, _CELLS_AT_ONCE):
                 yield _prefixes(batch[part], span, min_percent)
 
     return stretches.mapInArrow(post, _POSTING_SCHEMA)
@@ -86,21 +91,28 @@ def _prefixes(stretches: pa.RecordBatch, span: int, min_percent: int) -> pa.Reco
     ``size`` is the fewest distinct shingles in one of those spans. ``reach`` is the most that a
     match can have if this is the rarest shingle that the two share.
     """
-    shingles = Ragged.of_hashes(stretches["shingles"])
+    shingles = Ragged.of_packed(stretches["shingles"])
     values, starts = shingles.values, span_starts(shingles, span).values
-    order = np.lexsort((values, stretches["counts"].flatten().to_numpy()))
-    ranks, previous = np.full((2, len(order)), -1, np.int32)
+    counts = Ragged.of_packed(stretches["counts"], np.int32).values
+    order = hash_order(values, counts)
+    kind = np.int16 if len(order) < 2**15 else np.int32
+    ranks, previous = np.full((2, len(order)), -1, kind)
     ranks[order] = np.arange(len(order))
     previous[order[1:]] = np.where(values[order[1:]] == values[order[:-1]], order[:-1], -1)
 
-    repeated = sliding_window_view(previous, span)[starts] >= starts[:, None]
-    ranked = np.sort(np.where(repeated, _LAST, sliding_window_view(ranks, span)[starts]), axis=1)
+    repeated = sliding_window_view(previous, span)[starts] >= starts.astype(kind)[:, None]
+    ranked = sliding_window_view(ranks, span)[starts]
+    ranked[repeated] = np.iinfo(kind).max
+    ranked.sort(axis=1)
     sizes = span - np.count_nonzero(repeated, axis=1)
     lengths = sizes * (100 - min_percent) // 100 + 1
-    spans, rarer = np.repeat(np.arange(len(starts)), lengths), ranges(0, lengths)
-    places, starts, sizes = order[ranked[spans, rarer]], starts[spans], sizes[spans]
+    rarer = ranges(0, lengths)
+    places = order.take(ranked.take(np.arange(0, ranked.size, span).repeat(lengths) + rarer))
+    starts, sizes = starts.repeat(lengths), sizes.repeat(lengths)
     reach = (sizes - rarer) * (100 + min_percent) // min_percent - sizes
     posted = np.flatnonzero(np.bincount(places))
+    # A shingle that occurs only once takes its place in a prefix, but can meet no partner.
+    posted = posted[counts[posted] > 1]
     rows = shingles.rows()[posted]
 
     def extreme(operation: np.ufunc, per_entry: np.ndarray) -> np.ndarray:
@@ -144,7 +156,7 @@ def _pieces(postings: DataFrame, stretches: DataFrame) -> DataFrame:
         *("signature", "doc_id", "stretch", "size", "reach"),
         (F.col("stretch") + F.col("first")).alias("start"),
         (F.col("place") - F.col("first")).alias("place"),
-        F.slice("shingles", F.col("first") + 1, F.col("end") - F.col("first")).alias("shingles"),
+        shingles_between("shingles", F.col("first"), F.col("end")).alias("shingles"),
     )
 
 
@@ -170,10 +182,10 @@ class _Tiles:
         order = ("tile", "doc_id", "holds", "start", "place")
         pieces = pieces.sort_by([(name, "ascending") for name in order])
         self.span, self.min_percent = span, min_percent
-        self.texts = Ragged.of_hashes(pieces["shingles"].combine_chunks())
+        self.texts = Ragged.of_packed(pieces["shingles"].combine_chunks())
         self.of = {name: pieces[name].to_numpy() for name in (*order, "stretch", "size", "reach")}
         self.rows, self.lengths = self.texts.rows(), self.texts.lengths()
-        self.codes = pa.array(self.texts.values).dictionary_encode().indices.to_numpy()
+        self.codes = shingle_codes(self.texts.values)
         self.held = np.sort((self.rows << 32 | self.codes)[self.of["holds"][self.rows]])
         self.source, self.similarity = np.full(len(self.rows), -1), np.zeros(len(self.rows))
 
@@ -243,7 +255,7 @@ class _Tiles:
             self._verify(offered.per_value(starts[part]), offered.values)
 
     def _verify(self, starts: np.ndarray, facing: np.ndarray) -> None:
-        common, union = overlaps(self.texts, starts, self.texts, facing, self.span)
+        common, union = overlaps(self.codes, starts, facing, self.span)
         similar = np.flatnonzero(100 * common >= self.min_percent * union)
         chosen = similar[np.unique(starts[similar], return_index=True)[1]]
         self.source[starts[chosen]] = facing[chosen]

@@ -2,13 +2,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starblend.llm import queries
-from starblend.llm.arrays import Ragged, bounds_of, mix
-from starblend.llm.compact_windows import compact_windows
+from starblend.llm import queries, span_join
+from starblend.llm.arrays import Ragged, bounds_of, hash_order, mix
+from starblend.llm.compact_windows import compact_windows, matching_runs, overlaps, shingle_codes
 from starblend.llm.passages import PassageSettings, find_repeated_passages, remove_passages
 from tests.brute_force import assert_same_rows
 from tests.llm.made_up_corpus import (
@@ -193,3 +194,50 @@ def test_without_spans_nothing_is_removed(spark, rows):
     table = documents(spark, rows)
     found = remove_passages(table, find_repeated_passages(table)).collect()
     assert_same_rows(found, [(n, len(words_of(text)), 0, [], text or "") for n, text in rows])
+
+
+@settings(deadline=None, database=None)
+@given(shingles=st.lists(st.integers(0, 9), min_size=8, max_size=20), span=st.integers(1, 8))
+def test_overlaps_are_those_of_the_sets(shingles, span):
+    sets = [set(gram) for gram in ngrams(shingles, span)]
+    starts, facing = np.indices((len(sets), len(sets))).reshape(2, -1)
+    sizes = overlaps(shingle_codes(mix(np.array(shingles, np.uint64))), starts, facing, span)
+    expected = [[len(own & theirs), len(own | theirs)] for own in sets for theirs in sets]
+    assert sizes.T.tolist() == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 2**64 - 1), st.sampled_from([0, 1, 2, 2**62]))))
+def test_hashes_are_ordered_even_if_their_leading_bits_agree(pairs):
+    hashes, groups = np.array(pairs, np.uint64).reshape(-1, 2).T
+    for each in (hashes, mix(hashes)):
+        assert list(hash_order(each, groups.astype(np.int64))) == list(np.lexsort((each, groups)))
+
+
+def test_no_windows_are_built_for_a_stretch_that_equals_its_source(monkeypatch):
+    values, bounds, built = mix(np.arange(200, dtype=np.uint64)), np.array([0, 120, 200]), []
+    changed = np.append(values[:-1], np.uint64(7))
+
+    def watched(stretches, *rest):
+        built.append(len(stretches.values))
+        return compact_windows(stretches, *rest)
+
+    monkeypatch.setattr("starblend.llm.compact_windows.compact_windows", watched)
+    runs = matching_runs(Ragged(values, bounds), Ragged(changed, bounds), 46, 12, 6, 80)
+    assert sorted(zip(*runs.values())) == [(0, 0, 74, 0, 74, 1.0), (1, 0, 34, 0, 34, 45 / 47)]
+    assert built == [80, 80]
+
+
+def test_a_shingle_that_occurs_once_is_not_posted():
+    shingles, counts = np.arange(10).tobytes(), np.array([1, 1] + [2] * 8, np.int32).tobytes()
+    stretch = {"stretch_id": 0, "doc_id": 0, "shingles": shingles, "counts": counts}
+    posted = span_join._prefixes(pa.RecordBatch.from_pylist([stretch]), 10, 80)
+    assert posted["signature"].to_pylist() == [2]
+
+
+@settings(deadline=None, database=None)
+@given(rows=st.lists(st.lists(st.integers(0, 2**64 - 1))), skipped=st.integers(0, 3))
+def test_packed_rows_are_read_back_from_any_slice(rows, skipped):
+    bounds = bounds_of(np.array([len(row) for row in rows], int))
+    read = Ragged.of_packed(Ragged(np.array(sum(rows, []), np.uint64), bounds).packed()[skipped:])
+    assert [read[row].tolist() for row in range(len(read))] == rows[skipped:]
