@@ -9,6 +9,7 @@ from starblend import FactorSettings
 from starblend.analytics import list_quality, recommendations
 from starblend.models.factorization import FactorModel
 from starblend.operators.joins import Facts, sieved
+from starblend.operators.vector_search import best_matches
 from starblend.queries import recommendations as queries
 from starblend.queries import recommender
 from starblend.sources.scratch import materialize
@@ -136,3 +137,28 @@ def test_a_search_shuffles_the_reviewed_pairs_once(history, offered, passes):
 def test_popular_lists_shuffle_only_the_history_of_their_users(history, offered, passes):
     lists = recommendations.most_reviewed(offered[0].users.select("user_id"), history, count=200)
     assert len(lists.collect()) == 10 * 196 and passes() < 0.2
+
+
+def test_scouts_shuffle_only_their_own_vectors_and_history(history, passes):
+    model = random_model(history)
+    passes()
+    favourites = recommendations._favourites(model, history, 5, scouts=10, depth=4, miss_rate=1)
+    assert len(favourites.collect()) >= 20 and passes() < 0.2
+
+
+def test_a_short_list_is_filled_without_shuffling_everyone_again(history, passes, monkeypatch):
+    rare = history.where("review_id = 0").withColumn("parent_asin", F.lit("rare"))
+    reviews = history.unionByName(rare)
+    model = random_model(reviews)
+    shortlist = model.products.where("parent_asin = 'rare'")
+    monkeypatch.setattr(recommendations, "_favourites", lambda *given: shortlist)
+    passes()
+    rows = recommendations.recommend_approximately(model, reviews, count=1).collect()
+    assert [row.user_id for row in rows if row.product_id != "rare"] == [rare.first().user_id]
+    assert len(rows) == 5000 and passes() < 0.5
+
+
+def test_a_search_of_few_items_does_not_store_the_query_vectors(spark, history, offered):
+    model, reviewed = offered[0], history.select("user_id", "parent_asin")
+    matches = best_matches(model.users, model.products, reviewed, 5)
+    assert spark.read.parquet(*matches.inputFiles()).columns == ["query_id", "matches"]
