@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starblend import FactorSettings
 from starblend.analytics import list_quality, recommendations
 from starblend.models.factorization import FactorModel
+from starblend.models.matrix import USER, as_kind
 from starblend.operators.joins import Facts, sieved
 from starblend.operators.vector_search import best_matches
 from starblend.queries import recommendations as queries
@@ -162,3 +163,14 @@ def test_a_search_of_few_items_does_not_store_the_query_vectors(spark, history,
     model, reviewed = offered[0], history.select("user_id", "parent_asin")
     matches = best_matches(model.users, model.products, reviewed, 5)
     assert spark.read.parquet(*matches.inputFiles()).columns == ["query_id", "matches"]
+
+
+def test_segments_count_reviews_without_shuffling_an_id_for_each(
+    spark, history, offered, passes, monkeypatch
+):
+    users = history.where("review_id < 5000").selectExpr("user_id", "user_index AS dense_index")
+    ratings = history.unionByName(history)
+    run = SimpleNamespace(ratings=ratings, mappings=as_kind(users, USER), model=offered[0])
+    monkeypatch.setattr(recommender, "Run", lambda *given: run)
+    rows = recommender.user_taste_segments(spark, "data").collect()
+    assert [row.review_count for row in rows] == [8] * 10 and passes() < 1
